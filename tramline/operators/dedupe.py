@@ -33,10 +33,12 @@ def repeated_rows(raw: DataFrame, key: Sequence[str], file: str) -> DataFrame:
     winner_row_num.
     """
     groups = [*GROUP, *key]
-    winners = raw.groupBy(*groups).agg(F.min("row_num").alias("winner_row_num"))
-    cond = [raw[c].eqNullSafe(winners[c]) for c in groups]
-    key_text = F.concat_ws("|", *[F.coalesce(raw[c], F.lit("")) for c in key])
+    renamed = {c: f"_w_{i}" for i, c in enumerate(groups)}
+    winners = (raw.groupBy(*groups).agg(F.min("row_num").alias("winner_row_num"))
+               .select(*[F.col(c).alias(renamed[c]) for c in groups], "winner_row_num"))
+    cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in groups]
+    key_text = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in key])
     return (raw.join(winners, cond, "inner")
-            .where(raw["row_num"] > winners["winner_row_num"])
-            .select(raw["feed_path"], F.lit(file).alias("file"), raw["row_num"],
-                    key_text.alias("key_text"), winners["winner_row_num"]))
+            .where(F.col("row_num") > F.col("winner_row_num"))
+            .select("feed_path", F.lit(file).alias("file"), "row_num",
+                    key_text.alias("key_text"), "winner_row_num"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramline.operators import board, timetable
+from tramline.operators import board, feeds, geometry, timetable
+from tramline.operators.dedupe import first_rows
 from tramline.plans.workspace import Workspace
 from tramline.sources.catalog import FILES
 
@@ -67,6 +68,56 @@ class Timetable:
     def active(self, start: str, end: str) -> DataFrame:
         return timetable.active_services(self.services(), self.raw("calendar_dates"), start, end)
 
+    def deduped(self, file: str) -> DataFrame:
+        """Raw rows of a file after first-row-wins on its key."""
+        return first_rows(self.raw(file), FILES[file].key)
+
+    def points(self) -> DataFrame:
+        return self.ws.staged("typed/shape_points",
+                              lambda: geometry.counted_shape_points(self.raw("shapes")), ("feed_path",))
+
+    def shape_lines(self) -> DataFrame:
+        return self.ws.staged("lines/shapes", lambda: geometry.shape_lines(self.points()))
+
+    def stop_lines(self) -> DataFrame:
+        return self.ws.staged("lines/stop_lines", lambda: geometry.stop_lines(
+            self.stop_times(), self.stops(), self.trips()))
+
+    def trip_lines(self) -> DataFrame:
+        return self.ws.staged("lines/trips", lambda: geometry.trip_lines(
+            self.trips(), self.shape_lines(), self.stop_lines()))
+
+    def route_lines(self) -> DataFrame:
+        return self.ws.staged("lines/routes", lambda: geometry.route_lines(
+            self.routes(), self.trips(keep_row_num=True), self.shape_lines(), self.stop_lines()))
+
+    def classified_transfers(self) -> DataFrame:
+        return self.ws.staged("typed/transfers", lambda: feeds.classify_transfers(
+            self.deduped("transfers"), self.stops()), ("feed_path",))
+
+    def raw_bundle(self) -> dict[str, DataFrame]:
+        return {file: self.raw(file) for file in FILES}
+
+    def kept_bundle(self) -> dict[str, DataFrame]:
+        """Kept rows of every file, as an import leaves them."""
+        return {
+            "agency": self.deduped("agency"),
+            "stops": self.stops(),
+            "routes": self.routes(),
+            "calendar": self.classified_calendar().where(F.col("reject_reason").isNull()),
+            "calendar_dates": self.deduped("calendar_dates"),
+            "shapes": self.deduped("shapes"),
+            "trips": self.trips(),
+            "stop_times": self.stop_times(),
+            "transfers": self.classified_transfers().where(F.col("reject_reason").isNull()),
+        }
+
+    def rejected(self) -> dict[str, DataFrame]:
+        """Deduplicated rows of the files that can refuse rows, with ``reject_reason``."""
+        return {"stops": self.classified_stops(), "trips": self.classified_trips(),
+                "stop_times": self.classified_stop_times(), "calendar": self.classified_calendar(),
+                "transfers": self.classified_transfers()}
+
 
 def typed_stops_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed stops: first row per feed and stop id, coordinates parsed, parents resolved."""
@@ -158,3 +209,4 @@ def newest_rows_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def station_links_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stops linked to their parent stations."""
     return board.station_links(Timetable.of(spark, source_dir).stops())
+
