@@ -312,7 +312,7 @@ def regression_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def delay_requests(updates: DataFrame) -> DataFrame:
     """Scoring requests from reports: the live delay truncated to whole minutes."""
     return (history.with_direction(updates)
-            .select(*realtime.UPDATE_KEY, "direction",
+            .select(*realtime.UPDATE_KEY, "timestamp", "direction",
                     (F.col("arrival") / 60).cast("int").cast("double").alias("request_minutes")))
 
 
@@ -328,18 +328,19 @@ def predict_delays(requests: DataFrame, profile: DataFrame, means: DataFrame, mo
     j = req.join(prof, history._match_condition(req, prof))
     day = parse_gtfs_date(F.col("start_date"))
     j = j.where(day.isNotNull() & F.coalesce(F.get(F.col("p_service_days"), F.weekday(day)), F.lit(False)))
-    best = j.groupBy(*realtime.UPDATE_KEY, "_rid", "direction", "request_minutes").agg(F.min(F.struct(
+    best = j.groupBy(*realtime.UPDATE_KEY, "timestamp", "_rid", "direction", "request_minutes").agg(F.min(F.struct(
         "p_trip_id", "p_arrival_time", "p_departure_time", "p_shape_dist_traveled", "p_shape_dist_between",
         "p_lat", "p_lon", "p_direction_angle")).alias("p"))
-    rows = best.select(*realtime.UPDATE_KEY, "_rid", "direction", F.col("request_minutes").alias("arrival_req"),
-                       F.col("p.p_arrival_time").alias("arrival_time"), "start_time",
+    rows = best.select(*realtime.UPDATE_KEY, "timestamp", "_rid", "direction",
+                       F.col("request_minutes").alias("arrival_req"),
+                       F.col("p.p_arrival_time").alias("arrival_time"),
                        F.col("p.p_shape_dist_traveled").alias("shape_dist_traveled"),
                        F.col("p.p_shape_dist_between").alias("shape_dist_between"),
                        F.col("p.p_lat").alias("lat"), F.col("p.p_lon").alias("lon"),
                        F.col("p.p_direction_angle").alias("direction_angle"))
     rows = history.arrival_parts(rows)
     scored_in = (rows.join(means, history.HISTORY_KEYS, "inner")
-                 .withColumn("arrival", F.col("arrival_req")).drop("departure"))
+                 .withColumn("arrival", F.col("arrival_req")).drop("departure", "arr_minute", "arr_second"))
     scored = model.transform(scored_in).select("_rid", F.col("prediction").alias("predicted_minutes"))
     return (req.join(scored, "_rid", "left")
             .select("route_id", "stop_id", "stop_sequence", "start_date", "start_time", "timestamp",
