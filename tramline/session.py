@@ -11,6 +11,7 @@ themselves before building the session.
 from __future__ import annotations
 
 import hashlib
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -56,7 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def code_version() -> str:
+    """Digest of the library's source, so tables staged by other code are never reused."""
+    h = hashlib.sha1()
+    for path in sorted(Path(__file__).parent.rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()[:10]
+
+
 def stage_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder for tables staged from the raw tables in ``source_dir``."""
+    """Folder for tables staged from the raw tables in ``source_dir`` by this code."""
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tramline-stage/{digest}"
+    return f"{checkpoint_root(spark)}/tramline-stage/{digest}-{code_version()}"
