@@ -1,8 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``NAME.sql`` file computes the result of the job of the same name directly
-from the raw tables, registered as views under their table names.  The tests
-compare every such job with its SQL.
+from the raw tables, registered as views under their table names.  Files
+whose first line is ``-- with typed tables`` build on the common table
+expressions of ``_typed_tables.sql``, which derive the typed timetable tables
+independently of the Spark code.  The tests compare every job with its SQL.
 """
 
 from __future__ import annotations
@@ -10,7 +12,16 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_MARKER = "-- with typed tables"
+
+
+def _expand(text: str) -> str:
+    if text.startswith(_MARKER):
+        prelude = (_HERE / "_typed_tables.sql").read_text()
+        return prelude + "\n" + text[len(_MARKER):].lstrip("\n")
+    return text
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Query name to self-contained DuckDB SQL."""
+    return {p.stem: _expand(p.read_text()) for p in sorted(_HERE.glob("*.sql")) if not p.stem.startswith("_")}
