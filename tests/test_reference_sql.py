@@ -1,5 +1,7 @@
 """Every job that has reference SQL returns exactly what the SQL returns."""
 
+import os
+
 import pytest
 
 from tramline.plans import delays, feeds, realtime, streams, timetable
@@ -19,7 +21,14 @@ def job(name):
     raise KeyError(name)
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, sf_small, name):
-    expected = duckdb_result(sf_small, SQL[name])
-    assert_same(job(name)(spark, sf_small), expected)
+def test_job_matches_reference_sql(spark, name, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    expected = duckdb_result(path, SQL[name])
+    assert_same(job(name)(spark, path), expected)

@@ -158,16 +158,17 @@ def stop_search(stops: DataFrame, name: str | None = "oak", zone_id: str | None
 
 
 def table_page(df: DataFrame, order: list[str], page: int = 1, size: int = 25) -> DataFrame:
-    """Page ``page`` (1-based) of ``df`` sorted by ``order``, with positions and the total.
+    """Page ``page`` (1-based) of ``df`` sorted by ``order`` (nulls last), with positions and the total.
 
     The page is a top-k with an offset, so each partition keeps only its first
     page*size rows; the total is a scalar subquery.
     """
     start = (page - 1) * size
+    keys = [F.col(c).asc_nulls_last() for c in order]
     total = df.select(F.count(F.lit(1)).alias("total")).scalar()
-    rows = df.orderBy(*order).offset(start).limit(size)
+    rows = df.orderBy(*keys).offset(start).limit(size)
     numbered = rows.withColumn(
-        "position", (F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("long"))
+        "position", (F.row_number().over(Window.orderBy(*keys)) + F.lit(start)).cast("long"))
     return numbered.withColumn("total", total)
 
 
