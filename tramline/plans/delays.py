@@ -310,39 +310,53 @@ def regression_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delay_requests(updates: DataFrame) -> DataFrame:
-    """Scoring requests from reports: the live delay truncated to whole minutes."""
+    """Scoring requests from reports: the live delay truncated to whole minutes.
+
+    ``request_id`` hashes the report's key, which is unique per report.
+    """
     return (history.with_direction(updates)
-            .select(*realtime.UPDATE_KEY, "timestamp", "direction",
+            .select(F.xxhash64(*[F.col(c) for c in realtime.UPDATE_KEY]).alias("request_id"),
+                    *realtime.UPDATE_KEY, "timestamp", "direction",
                     (F.col("arrival") / 60).cast("int").cast("double").alias("request_minutes")))
 
 
-def predict_delays(requests: DataFrame, profile: DataFrame, means: DataFrame, model: PipelineModel) -> DataFrame:
-    """Score requests; every request gets one row, with nulls when a lookup misses.
+def score_requests(requests: DataFrame, profile: DataFrame, means: DataFrame, model: PipelineModel) -> DataFrame:
+    """Predicted delay of each request that passes every lookup: request_id, predicted_minutes.
 
     Requests are matched to the profile as observations are (the smallest
     timetable trip wins), take the arrival's weekday and hour, inner-join the
-    historical means and are scored; the result is joined back.
+    historical means and are scored.
     """
-    req = requests.withColumn("_rid", F.xxhash64(*[F.col(c) for c in realtime.UPDATE_KEY]))
     prof = history._profile_side(profile)
-    j = req.join(prof, history._match_condition(req, prof))
+    j = requests.join(prof, history._match_condition(requests, prof))
     day = parse_gtfs_date(F.col("start_date"))
     j = j.where(day.isNotNull() & F.coalesce(F.get(F.col("p_service_days"), F.weekday(day)), F.lit(False)))
-    best = j.groupBy(*realtime.UPDATE_KEY, "timestamp", "_rid", "direction", "request_minutes").agg(F.min(F.struct(
-        "p_trip_id", "p_arrival_time", "p_departure_time", "p_shape_dist_traveled", "p_shape_dist_between",
-        "p_lat", "p_lon", "p_direction_angle")).alias("p"))
-    rows = best.select(*realtime.UPDATE_KEY, "timestamp", "_rid", "direction",
-                       F.col("request_minutes").alias("arrival_req"),
-                       F.col("p.p_arrival_time").alias("arrival_time"),
-                       F.col("p.p_shape_dist_traveled").alias("shape_dist_traveled"),
-                       F.col("p.p_shape_dist_between").alias("shape_dist_between"),
-                       F.col("p.p_lat").alias("lat"), F.col("p.p_lon").alias("lon"),
-                       F.col("p.p_direction_angle").alias("direction_angle"))
-    rows = history.arrival_parts(rows)
-    scored_in = (rows.join(means, history.HISTORY_KEYS, "inner")
-                 .withColumn("arrival", F.col("arrival_req")).drop("departure", "arr_minute", "arr_second"))
-    scored = model.transform(scored_in).select("_rid", F.col("prediction").alias("predicted_minutes"))
-    return (req.join(scored, "_rid", "left")
+    best = j.groupBy("request_id").agg(F.min(F.struct(
+        "p_trip_id", "p_arrival_time", "p_shape_dist_traveled", "p_shape_dist_between", "p_lat", "p_lon",
+        "p_direction_angle", "route_id", "stop_id", "stop_sequence", "direction", "start_date", "start_time",
+        "timestamp", "request_minutes")).alias("p"))
+    rows = best.select(
+        "request_id", F.col("p.route_id").alias("route_id"), F.col("p.stop_id").alias("stop_id"),
+        F.col("p.stop_sequence").alias("stop_sequence"), F.col("p.direction").alias("direction"),
+        F.col("p.start_date").alias("start_date"), F.col("p.start_time").alias("start_time"),
+        F.col("p.timestamp").alias("timestamp"), F.col("p.request_minutes").alias("arrival"),
+        F.col("p.p_arrival_time").alias("arrival_time"),
+        F.col("p.p_shape_dist_traveled").alias("shape_dist_traveled"),
+        F.col("p.p_shape_dist_between").alias("shape_dist_between"),
+        F.col("p.p_lat").alias("lat"), F.col("p.p_lon").alias("lon"),
+        F.col("p.p_direction_angle").alias("direction_angle"))
+    rows = history.arrival_parts(rows).drop("arr_minute", "arr_second")
+    scored_in = rows.join(means, history.HISTORY_KEYS, "inner")
+    return model.transform(scored_in).select("request_id", F.col("prediction").alias("predicted_minutes"))
+
+
+def predict_delays(requests: DataFrame, profile: DataFrame, means: DataFrame, model: PipelineModel) -> DataFrame:
+    """One row per request with its predicted minutes and whole minutes in seconds (half to even).
+
+    A request that misses any lookup gets nulls.
+    """
+    scored = score_requests(requests, profile, means, model)
+    return (requests.join(scored, "request_id", "left")
             .select("route_id", "stop_id", "stop_sequence", "start_date", "start_time", "timestamp",
                     "predicted_minutes",
                     (F.bround("predicted_minutes", 0) * 60).cast("bigint").alias("predicted_seconds")))
@@ -353,3 +367,48 @@ def predict_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delays.of(spark, source_dir)
     model = d.delay_model()
     return predict_delays(delay_requests(d.rt.updates()), d.profile(), d.training_history(), model)
+
+
+def board_requests(live: DataFrame, trip_updates: DataFrame, profile: DataFrame, as_of_utc, as_of_local) -> DataFrame:
+    """Scoring requests for board rows that a realtime trip matches.
+
+    Each realtime trip of the snapshot is matched, by the trip-id rules,
+    only against the trips on each stop's board, and takes the first such row
+    in board order (departure time, trip id, stop sequence).
+    """
+    rt_keys = trip_updates.select(realtime.trip_match_key(F.col("trip_id")).alias("k")).where(
+        F.col("k").isNotNull()).distinct()
+    keyed = live.withColumn("k", realtime.trip_match_key(F.col("trip_id")))
+    firsts = (keyed.join(rt_keys, "k").groupBy("feed_path", "stop_id", "k")
+              .agg(F.min(F.struct("departure_time", "trip_id", "stop_sequence")).alias("f"))
+              .select("feed_path", "stop_id", F.col("f.trip_id").alias("trip_id"),
+                      F.col("f.stop_sequence").alias("stop_sequence")).distinct())
+    starts = profile.select("feed_path", "trip_id", F.col("stop_sequence").cast("int").alias("stop_sequence"),
+                            "start_time")
+    rows = (live.join(firsts, ["feed_path", "stop_id", "trip_id", "stop_sequence"], "left_semi")
+            .join(starts, ["feed_path", "trip_id", "stop_sequence"], "left"))
+    return rows.select(
+        F.xxhash64("feed_path", "trip_id", "stop_sequence").alias("request_id"), "feed_path", "trip_id",
+        "route_id", "stop_id", "stop_sequence",
+        F.when(F.col("direction_id").isin("0", "1"), F.col("direction_id").cast("int")).alias("direction"),
+        F.lit(as_of_local.strftime("%Y%m%d")).alias("start_date"), "start_time",
+        F.timestamp_seconds(F.lit(int(as_of_utc))).alias("timestamp"),
+        (F.col("arrival_delay") / 60).cast("int").cast("double").alias("request_minutes"))
+
+
+def predicted_departure_board_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The live board with both the realtime delay and the model's predicted delay."""
+    from tramline.plans.realtime import live_departure_board_job, local_wall_clock
+    d = Delays.of(spark, source_dir)
+    header = d.rt.latest_header_time()
+    as_of_local = local_wall_clock(header)
+    live = live_departure_board_job(spark, source_dir, as_of_local.isoformat(sep=" "))
+    trip_updates = realtime.latest_trip_updates(d.rt.parsed())
+    requests = board_requests(live, trip_updates, d.profile(), header, as_of_local)
+    scored = score_requests(requests, d.profile(), d.training_history(), d.delay_model())
+    predicted = requests.join(scored, "request_id").select(
+        "feed_path", "trip_id", "stop_sequence",
+        (F.bround("predicted_minutes", 0) * 60).cast("bigint").alias("predicted_delay"))
+    return (live.join(predicted, ["feed_path", "trip_id", "stop_sequence"], "left")
+            .select("feed_path", "stop_id", "departure_time", "route_id", "stop_sequence", "trip_id",
+                    "arrival_delay", "departure_delay", "predicted_delay"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import calendar as _calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,17 +45,17 @@ class Realtime:
         """Distinct delay reports with timetable route ids (the update history)."""
         return self.ws.staged("realtime/updates", lambda: realtime.update_history(self.flat(), self.route_lookup()))
 
-    def latest_header_time(self):
+    def latest_header_time(self) -> int | None:
+        """Header time, in epoch seconds, of the accepted snapshot with the highest id."""
         row = (realtime.accepted(self.parsed()).orderBy(F.col("snapshot_id").desc())
-               .select("header_time").limit(1).collect())
-        return row[0][0] if row else None
+               .select(F.unix_timestamp("header_time").alias("t")).limit(1).collect())
+        return int(row[0][0]) if row else None
 
 
-def local_wall_clock(instant_utc: dt.datetime, zone: str = LOCAL_ZONE) -> dt.datetime:
-    """UTC instant as naive local wall-clock time, whole seconds."""
+def local_wall_clock(epoch_seconds: int, zone: str = LOCAL_ZONE) -> dt.datetime:
+    """An instant (epoch seconds) as naive local wall-clock time, whole seconds."""
     from zoneinfo import ZoneInfo
-    aware = instant_utc.replace(tzinfo=dt.timezone.utc) if instant_utc.tzinfo is None else instant_utc
-    return aware.astimezone(ZoneInfo(zone)).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.fromtimestamp(int(epoch_seconds), ZoneInfo(zone)).replace(tzinfo=None, microsecond=0)
 
 
 def snapshot_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:

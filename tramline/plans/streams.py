@@ -62,7 +62,7 @@ def stream_departure_board_job(spark: SparkSession, source_dir: str, source_path
     stop_times, trips, routes = tt.stop_times(), tt.trips(), tt.routes()
 
     def build(chosen: DataFrame, parsed: DataFrame) -> DataFrame:
-        header = chosen.select("header_time").first()[0]
+        header = chosen.select(F.unix_timestamp("header_time")).first()[0]
         instant = local_wall_clock(header)
         day = instant.date().isoformat()
         b = board.departure_board(stop_times, trips, routes, tt.active(day, day), instant)
