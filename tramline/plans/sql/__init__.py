@@ -1,10 +1,12 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``NAME.sql`` file computes the result of the job of the same name directly
-from the raw tables, registered as views under their table names.  Files
-whose first line is ``-- with typed tables`` build on the common table
-expressions of ``_typed_tables.sql``, which derive the typed timetable tables
-independently of the Spark code.  The tests compare every job with its SQL.
+from the raw tables, registered as views under their table names.  A file may
+start with lines ``-- with typed tables`` or ``-- with realtime tables``; it then
+builds on the common table expressions of ``_typed_tables.sql`` or
+``_realtime_tables.sql``, which derive the typed timetable tables and the
+parsed, matched realtime reports independently of the Spark code.  The tests
+compare every job with its SQL.
 """
 
 from __future__ import annotations
@@ -12,14 +14,17 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_MARKER = "-- with typed tables"
+_PRELUDES = {"-- with typed tables": "_typed_tables.sql", "-- with realtime tables": "_realtime_tables.sql"}
 
 
 def _expand(text: str) -> str:
-    if text.startswith(_MARKER):
-        prelude = (_HERE / "_typed_tables.sql").read_text()
-        return prelude + "\n" + text[len(_MARKER):].lstrip("\n")
-    return text
+    used = []
+    lines = text.splitlines()
+    while lines and lines[0].strip() in _PRELUDES:
+        used.append((_HERE / _PRELUDES[lines.pop(0).strip()]).read_text().rstrip())
+    if not used:
+        return text
+    return "WITH\n" + ",\n".join(used) + "\n" + "\n".join(lines)
 
 
 def reference_sql() -> dict[str, str]:

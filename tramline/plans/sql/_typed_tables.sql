@@ -1,5 +1,4 @@
 -- Typed timetable tables, derived directly from the raw tables.
-WITH
 stops_first AS (
   SELECT * FROM gtfs_stops
   QUALIFY row_number() OVER (PARTITION BY feed_path, stop_id ORDER BY row_num) = 1
