@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 RAW_TABLES = ["gtfs_agency", "gtfs_stops", "gtfs_routes", "gtfs_calendar", "gtfs_calendar_dates", "gtfs_shapes",
@@ -30,6 +31,8 @@ def _norm(v):
         return ts.isoformat()
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):

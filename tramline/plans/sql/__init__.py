@@ -2,10 +2,12 @@
 
 Each ``NAME.sql`` file computes the result of the job of the same name directly
 from the raw tables, registered as views under their table names.  A file may
-start with lines ``-- with typed tables`` or ``-- with realtime tables``; it then
-builds on the common table expressions of ``_typed_tables.sql`` or
-``_realtime_tables.sql``, which derive the typed timetable tables and the
-parsed, matched realtime reports independently of the Spark code.  The tests
+start with lines ``-- with typed tables``, ``-- with realtime tables`` and
+``-- with history tables`` (in that order); it then builds on the common table
+expressions of ``_typed_tables.sql``, ``_realtime_tables.sql`` and
+``_history_tables.sql``, which derive the typed timetable tables, the parsed and
+matched realtime reports and the matched observations independently of the
+Spark code.  The tests
 compare every job with its SQL.
 """
 
@@ -14,7 +16,8 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PRELUDES = {"-- with typed tables": "_typed_tables.sql", "-- with realtime tables": "_realtime_tables.sql"}
+_PRELUDES = {"-- with typed tables": "_typed_tables.sql", "-- with realtime tables": "_realtime_tables.sql",
+             "-- with history tables": "_history_tables.sql"}
 
 
 def _expand(text: str) -> str:
