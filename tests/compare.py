@@ -31,6 +31,10 @@ def _norm(v):
         return ts.isoformat()
     if isinstance(v, dt.date):
         return pd.Timestamp(v).isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
