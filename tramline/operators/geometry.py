@@ -108,28 +108,34 @@ def refresh_lines(trips: DataFrame, routes: DataFrame, stop_times: DataFrame,
     Only entities downstream of an edit are recomputed: edited shape points
     reach their shape, its trips and their routes; edited stops reach only
     shapeless trips that visit them, and their routes.  ``trips`` carries
-    ``row_num``.
+    ``row_num``.  Each affected set is checkpointed (to the session's
+    checkpoint folder) so the before and after computations share small,
+    materialised inputs instead of re-planning the whole chain.
     """
-    shapes_hit = changed_keys(points_before, points_after, [FEED, "shape_id", "shape_pt_sequence"],
-                              ["lat", "lon"]).select(FEED, "shape_id").distinct()
-    stops_hit = changed_keys(stops_before, stops_after, [FEED, "stop_id"], ["stop_lat", "stop_lon"])
-    shapeless = trips.where(F.col("shape_id").isNull())
-    trips_via_stops = (stop_times.join(stops_hit, [FEED, "stop_id"], "left_semi")
-                       .select(FEED, "trip_id").distinct()
-                       .join(shapeless.select(FEED, "trip_id"), [FEED, "trip_id"], "left_semi"))
+    def keep(df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True)
+
+    shapes_hit = keep(changed_keys(points_before, points_after, [FEED, "shape_id", "shape_pt_sequence"],
+                                   ["lat", "lon"]).select(FEED, "shape_id").distinct())
+    stops_hit = keep(changed_keys(stops_before, stops_after, [FEED, "stop_id"], ["stop_lat", "stop_lon"]))
+    shapeless = trips.where(F.col("shape_id").isNull()).select(FEED, "trip_id")
+    trips_via_stops = (stop_times.join(stops_hit, [FEED, "stop_id"], "left_semi").select(FEED, "trip_id")
+                       .distinct().join(shapeless, [FEED, "trip_id"], "left_semi"))
     trips_via_shapes = trips.join(shapes_hit, [FEED, "shape_id"], "left_semi").select(FEED, "trip_id")
-    trips_hit = trips_via_stops.unionByName(trips_via_shapes).distinct()
-    affected_trips = trips.join(trips_hit, [FEED, "trip_id"], "left_semi")
-    routes_hit = affected_trips.select(FEED, "route_id").distinct()
-    route_trips = trips.join(routes_hit, [FEED, "route_id"], "left_semi")
-    affected_routes = routes.join(routes_hit, [FEED, "route_id"], "left_semi")
-    st_hit = stop_times.join(route_trips.select(FEED, "trip_id"), [FEED, "trip_id"], "left_semi")
-    shape_ids = route_trips.select(FEED, "shape_id").where(F.col("shape_id").isNotNull()).distinct()
+    trips_hit = keep(trips_via_stops.unionByName(trips_via_shapes).distinct())
+    routes_hit = keep(trips.join(trips_hit, [FEED, "trip_id"], "left_semi").select(FEED, "route_id").distinct())
+    route_trips = keep(trips.join(routes_hit, [FEED, "route_id"], "left_semi"))
+    affected_trips = keep(route_trips.join(trips_hit, [FEED, "trip_id"], "left_semi"))
+    affected_routes = keep(routes.join(routes_hit, [FEED, "route_id"], "left_semi"))
+    st_hit = keep(stop_times.join(route_trips.where(F.col("shape_id").isNull()).select(FEED, "trip_id"),
+                                  [FEED, "trip_id"], "left_semi"))
+    shape_ids = keep(route_trips.select(FEED, "shape_id").where(F.col("shape_id").isNotNull())
+                     .unionByName(shapes_hit).distinct())
 
     def lines(stops, points):
-        sl = shape_lines(points.join(shape_ids.unionByName(shapes_hit).distinct(), [FEED, "shape_id"], "left_semi"))
-        stl = stop_lines(st_hit, stops, route_trips)
-        return (sl, trip_lines(affected_trips, sl, stl), route_lines(affected_routes, route_trips, sl, stl))
+        sl = keep(shape_lines(points.join(shape_ids, [FEED, "shape_id"], "left_semi")))
+        stl = keep(stop_lines(st_hit, stops, route_trips))
+        return (sl, keep(trip_lines(affected_trips, sl, stl)), keep(route_lines(affected_routes, route_trips, sl, stl)))
 
     s0, t0, r0 = lines(stops_before, points_before)
     s1, t1, r1 = lines(stops_after, points_after)
@@ -139,9 +145,8 @@ def refresh_lines(trips: DataFrame, routes: DataFrame, stop_times: DataFrame,
             after.select(FEED, F.col(key).alias("entity_id"), F.col(value).alias("_a")), [FEED, "entity_id"], "full")
         return j.where(~F.col("_b").eqNullSafe(F.col("_a"))).select(F.lit(kind).alias("kind"), FEED, "entity_id")
 
-    shapes_only = s0.join(shapes_hit, [FEED, "shape_id"], "left_semi")
-    shapes_after = s1.join(shapes_hit, [FEED, "shape_id"], "left_semi")
-    return (diff("shape", shapes_only, shapes_after, "shape_id", "line")
+    return (diff("shape", s0.join(shapes_hit, [FEED, "shape_id"], "left_semi"),
+                 s1.join(shapes_hit, [FEED, "shape_id"], "left_semi"), "shape_id", "line")
             .unionByName(diff("trip", t0, t1, "trip_id", "line"))
             .unionByName(diff("route", r0, r1, "route_id", "lines")))
 
