@@ -142,3 +142,39 @@ def refresh_lines_for_edits(spark: SparkSession, source_dir: str, stops_after: D
     changed = geometry.refresh_lines(tt.trips(keep_row_num=True), tt.routes(), tt.stop_times(),
                                      tt.stops(), stops_after, tt.points(), points_after)
     return tt.ws.staged("lines/changed", lambda: changed, reuse=False)
+
+
+def kept_raw_rows(tt: Timetable) -> dict[str, DataFrame]:
+    """Raw text rows an import keeps: first row per key, rejected rows left out."""
+    out = {}
+    rejected = tt.rejected()
+    for file in FILES:
+        rows = tt.deduped(file)
+        if file in rejected:
+            bad = rejected[file].where(F.col("reject_reason").isNotNull()).select("feed_path", "row_num")
+            rows = rows.join(bad, ["feed_path", "row_num"], "left_anti")
+        out[file] = rows
+    return out
+
+
+def feed_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the kept rows of every feed back out as GTFS text and count what each file holds.
+
+    Only optional columns that some kept row fills are written.  The result
+    reads the written files back: one row per file and feed with the number
+    of data lines written.
+    """
+    from tramline.sources.gtfs_export import export_feeds
+
+    tt = Timetable.of(spark, source_dir)
+    kept = kept_raw_rows(tt)
+    decision = feeds.export_columns({file: tt.deduped(file) for file in FILES})
+    out = tt.ws.path("exports/gtfs")
+    export_feeds(kept, decision, out)
+    parts = []
+    for file in FILES:
+        path = f"{out}/{file}.txt"
+        df = spark.read.option("header", True).csv(path)
+        parts.append(df.groupBy("feed_path").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(file).alias("file"), "feed_path", "rows"))
+    return feeds.union_all(parts)

@@ -1,0 +1,76 @@
+"""Writing kept timetable rows back out as GTFS text.
+
+Each file is written once for all feeds with Spark's CSV writer, partitioned
+by feed: ``OUT/<file>.txt/feed_path=<feed>/part-*.csv`` with a header line.
+Rows are sorted in the file's export order within each feed.  An optional
+column is written only for feeds where some kept row fills it, so feeds are
+grouped by the set of columns they export and each group is one write.
+Empty values are written as empty cells, not as quoted empty strings.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tramline.sources.catalog import FILES
+
+# Sort order of each exported file; other files keep all their exported columns in order.
+EXPORT_ORDER = {
+    "routes": ["route_id", "route_short_name"],
+    "calendar": ["start_date", "end_date"],
+    "calendar_dates": ["date", "exception_type"],
+    "shapes": ["shape_id", "shape_pt_sequence"],
+    "stop_times": ["trip_id", "stop_sequence"],
+    "transfers": ["from_stop_id", "to_stop_id"],
+}
+NUMERIC_ORDER = {"shape_pt_sequence", "stop_sequence"}
+COORDINATES = {"stop_lat", "stop_lon", "shape_pt_lat", "shape_pt_lon"}
+
+
+def _order(file: str, columns: list[str]):
+    keys = EXPORT_ORDER.get(file) or [c for c in columns if c not in COORDINATES]
+    return [F.trim(F.col(c)).try_cast("long").asc_nulls_last() if c in NUMERIC_ORDER else F.col(c).asc_nulls_last()
+            for c in keys] + [F.col("row_num")]
+
+
+def column_sets(exported: DataFrame) -> dict[str, dict[tuple[str, ...], list[str]]]:
+    """Per file, feeds grouped by the optional columns they export.
+
+    ``exported`` is the (feed, file, optional column) table of the export
+    decision; it has one row per feed, file and optional column, so it is
+    small and is brought to the driver to plan the writes.
+    """
+    plan: dict[str, dict[str, set[str]]] = {}
+    for r in exported.where(F.col("exported")).select("feed_path", "file", "column_name").collect():
+        plan.setdefault(r.file, {}).setdefault(r.feed_path, set()).add(r.column_name)
+    for r in exported.select("feed_path", "file").distinct().collect():
+        plan.setdefault(r.file, {}).setdefault(r.feed_path, set())
+    out: dict[str, dict[tuple[str, ...], list[str]]] = {}
+    for file, feeds in plan.items():
+        spec = FILES[file]
+        for feed, cols in feeds.items():
+            keep = tuple(c for c in spec.columns if c not in spec.optional or c in cols)
+            out.setdefault(file, {}).setdefault(keep, []).append(feed)
+    return out
+
+
+def export_feeds(kept: dict[str, DataFrame], exported: DataFrame, out_dir: str) -> None:
+    """Write every file of every feed as GTFS CSV under ``out_dir``.
+
+    ``kept`` maps files to their kept raw rows (text cells, ``feed_path``,
+    ``row_num``); ``exported`` is the export-column decision per feed.
+    Files without optional columns are written whole.
+    """
+    plans = column_sets(exported)
+    for file, spec in FILES.items():
+        df = kept[file]
+        groups = plans.get(file) or {tuple(spec.columns): None}
+        for i, (columns, feeds) in enumerate(groups.items()):
+            part = df if feeds is None else df.where(F.col("feed_path").isin(feeds))
+            (part.repartition("feed_path").sortWithinPartitions("feed_path", *_order(file, list(columns)))
+             .select("feed_path", *columns)
+             .write.mode("overwrite" if i == 0 else "append").partitionBy("feed_path")
+             .option("header", True).option("emptyValue", "").option("nullValue", "")
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(f"{out_dir.rstrip('/')}/{file}.txt"))
