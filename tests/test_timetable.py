@@ -182,3 +182,9 @@ def test_prune_is_idempotent(tt):
     removed = feeds.remove_agency(kept, ["AX"])
     assert {r.route_id for r in removed["routes"].collect()} == {"r1", "rr"}
     assert "t3" not in {r.trip_id for r in removed["stop_times"].collect()}
+
+
+def test_deep_pages_match_top_k(tt):
+    a = board.table_page(tt["trips"], ["feed_path", "trip_id"], 2, 2).collect()
+    b = board.table_page(tt["trips"], ["feed_path", "trip_id"], 2, 2, top_k_limit=0).collect()
+    assert [(r.position, r.trip_id, r.total) for r in a] == [(r.position, r.trip_id, r.total) for r in b]

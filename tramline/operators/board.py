@@ -157,18 +157,30 @@ def stop_search(stops: DataFrame, name: str | None = "oak", zone_id: str | None
     return out.select(FEED, "stop_id", "stop_name", "zone_id", "location_type")
 
 
-def table_page(df: DataFrame, order: list[str], page: int = 1, size: int = 25) -> DataFrame:
+def table_page(df: DataFrame, order: list[str], page: int = 1, size: int = 25,
+               top_k_limit: int = 100_000) -> DataFrame:
     """Page ``page`` (1-based) of ``df`` sorted by ``order`` (nulls last), with positions and the total.
 
-    The page is a top-k with an offset, so each partition keeps only its first
-    page*size rows; the total is a scalar subquery.
+    Early pages are a top-k with an offset: each partition keeps only its
+    first page*size rows.  Deeper pages number all rows with the distributed
+    global numbering and keep one range of positions, so no task ever holds
+    more than its own partition.  The total is a scalar subquery.
     """
+    from tramline.operators.ranking import global_positions
+
     start = (page - 1) * size
     keys = [F.col(c).asc_nulls_last() for c in order]
     total = df.select(F.count(F.lit(1)).alias("total")).scalar()
-    rows = df.orderBy(*keys).offset(start).limit(size)
-    numbered = rows.withColumn(
-        "position", (F.row_number().over(Window.orderBy(*keys)) + F.lit(start)).cast("long"))
+    if start + size <= top_k_limit:
+        rows = df.orderBy(*keys).offset(start).limit(size)
+        numbered = rows.withColumn(
+            "position", (F.row_number().over(Window.orderBy(*keys)) + F.lit(start)).cast("long"))
+    else:
+        ranked = global_positions(df.select(*df.columns, *[F.isnull(c).alias(f"_null_{c}") for c in order]),
+                                  [x for c in order for x in (f"_null_{c}", c)], "_pos")
+        numbered = (ranked.where(F.col("_pos").between(start, start + size - 1))
+                    .withColumn("position", F.col("_pos") + 1)
+                    .drop("_pos", *[f"_null_{c}" for c in order]))
     return numbered.withColumn("total", total)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tramline.functions.text import (gtfs_flag, is_blank, null_if_blank, parse_coordinate,
                                      parse_gtfs_date, parse_int_or, parse_number_or_null,
@@ -120,21 +121,16 @@ def classify_stop_times(raw_stop_times: DataFrame, trips: DataFrame, stops: Data
     marked = j.select(FEED, "row_num", "trip_id", F.col("seq").alias("stop_sequence"), "stop_id",
                       "arrival_secs", "departure_secs", "shape_dist_traveled",
                       reason.alias("reject_reason"))
-    accepted = marked.where(F.col("reject_reason").isNull())
-    first_typed = (accepted.groupBy(FEED, "trip_id", "stop_sequence")
-                   .agg(F.min("row_num").alias("_first")))
-    m = marked.alias("m")
-    f = first_typed.alias("f")
-    out = m.join(f, (F.col("m.feed_path") == F.col("f.feed_path"))
-                 & (F.col("m.trip_id") == F.col("f.trip_id"))
-                 & (F.col("m.stop_sequence") == F.col("f.stop_sequence")), "left")
-    return out.select(
-        "m.feed_path", "m.row_num", "m.trip_id", "m.stop_sequence", "m.stop_id", "m.arrival_secs",
-        "m.departure_secs", hms(F.col("m.departure_secs")).alias("departure_text"),
-        "m.shape_dist_traveled",
-        F.when(F.col("m.reject_reason").isNotNull(), F.col("m.reject_reason"))
-        .when(F.col("m.row_num") != F.col("f._first"), F.lit("repeated typed key"))
-        .alias("reject_reason"))
+    # After first-row-wins on the raw key, a typed key holds only the few textual
+    # spellings of one sequence number ('2', '02', ' 2'), so this window's
+    # partitions are bounded.
+    accepted = F.col("reject_reason").isNull()
+    w = Window.partitionBy(FEED, "trip_id", "stop_sequence", accepted).orderBy("row_num")
+    return marked.select(
+        FEED, "row_num", "trip_id", "stop_sequence", "stop_id", "arrival_secs", "departure_secs",
+        hms(F.col("departure_secs")).alias("departure_text"), "shape_dist_traveled",
+        F.when(~accepted, F.col("reject_reason"))
+        .when(F.row_number().over(w) > 1, F.lit("repeated typed key")).alias("reject_reason"))
 
 
 STOP_TIME_COLUMNS = ["feed_path", "trip_id", "stop_sequence", "stop_id", "arrival_secs",

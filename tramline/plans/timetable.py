@@ -38,11 +38,12 @@ class Timetable:
 
     def classified_trips(self) -> DataFrame:
         return self.ws.staged("typed/trips", lambda: timetable.classify_trips(
-            self.raw("trips"), self.raw("routes")), ("feed_path",))
+            self.raw("trips"), self.raw("routes")), ("feed_path",), cluster_by=("feed_path", "trip_id"))
 
     def classified_stop_times(self) -> DataFrame:
         return self.ws.staged("typed/stop_times", lambda: timetable.classify_stop_times(
-            self.raw("stop_times"), self.trips(), self.stops()), ("feed_path",))
+            self.raw("stop_times"), self.trips(), self.stops()), ("feed_path",),
+            cluster_by=("feed_path", "trip_id", "stop_sequence"))
 
     def classified_calendar(self) -> DataFrame:
         return self.ws.staged("typed/calendar", lambda: timetable.classify_calendar(self.raw("calendar")),
@@ -74,7 +75,8 @@ class Timetable:
 
     def points(self) -> DataFrame:
         return self.ws.staged("typed/shape_points",
-                              lambda: geometry.counted_shape_points(self.raw("shapes")), ("feed_path",))
+                              lambda: geometry.counted_shape_points(self.raw("shapes")), ("feed_path",),
+                              cluster_by=("feed_path", "shape_id", "shape_pt_sequence"))
 
     def shape_lines(self) -> DataFrame:
         return self.ws.staged("lines/shapes", lambda: geometry.shape_lines(self.points()))

@@ -25,7 +25,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
+                  cluster_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as Parquet, replacing what is at ``path``.
+
+    With ``partition_by``, rows are first range-partitioned on ``cluster_by``
+    (which should start with the partition columns): each task then covers a
+    contiguous key range, so it writes files for one or two partition values
+    instead of one file per partition value, and a large partition value is
+    still spread over several tasks.
+    """
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -53,14 +64,15 @@ class Workspace:
         return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def staged(self, name: str, build: Callable[[], DataFrame],
-               partition_by: tuple[str, ...] = (), reuse: bool = True) -> DataFrame:
+               partition_by: tuple[str, ...] = (), reuse: bool = True,
+               cluster_by: tuple[str, ...] = ()) -> DataFrame:
         """The staged table ``name``, written by ``build`` unless already present."""
         key = f"stage:{name}"
         if reuse and key in self._frames:
             return self._frames[key]
         path = self.path(name)
         if not (reuse and self.is_staged(name)):
-            write_parquet(build(), path, partition_by)
+            write_parquet(build(), path, partition_by, cluster_by)
         df = self.spark.read.parquet(path)
         self._frames[key] = df
         return df
