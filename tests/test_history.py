@@ -100,3 +100,13 @@ def test_schedule_profile_distances_and_bearing(spark):
     assert prof[2].shape_dist_traveled == 0.0
     assert prof[1].direction == 1 and prof[4].start_time == "00:00:00"
     assert abs(prof[1].direction_angle - 45.0) < 1e-9
+
+
+def test_slice_and_combine(spark):
+    from tramline.operators.feeds import combine_batches
+    a = spark.createDataFrame([("1.y.r.1.I", "20240301", 5)], "trip_id string, start_date string, arrival int")
+    b = spark.createDataFrame([("2.x.r.1.O", 7)], "trip_id string, arrival int")
+    both = combine_batches([a, b])
+    assert both.count() == 2 and both.where(F.col("start_date").isNull()).count() == 1
+    assert history.slice_observations(both, trip_token=".y.").count() == 1
+    assert history.slice_observations(both, trip_id="2.x.r.1.O", start_date="20240301").count() == 0

@@ -204,3 +204,12 @@ def rows_after(feed: dict[str, DataFrame], files: Iterable[str]) -> DataFrame:
     """Row count per feed and file of a bundle."""
     return union_all(feed[f].groupBy(FEED).agg(F.count(F.lit(1)).alias("rows_after"))
                      .select(FEED, F.lit(f).alias("file"), "rows_after") for f in files)
+
+
+def combine_batches(frames: Iterable[DataFrame]) -> DataFrame:
+    """Bag union of extract chunks or files whose columns may differ (missing ones become null)."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -239,3 +239,24 @@ def locate_updates(updates: DataFrame, stops: DataFrame) -> DataFrame:
     return (updates.join(s, updates["stop_id"] == s["_sid"])
             .select("trip_id", "route_id", "start_date", "start_time", "stop_sequence", "departure", "arrival",
                     "stop_id", "timestamp", FEED, "lat", "lon"))
+
+
+def slice_observations(obs: DataFrame, trip_id: str | None = None, start_date: str | None = None,
+                       start_time: str | None = None, timestamp=None, trip_token: str | None = None) -> DataFrame:
+    """Observations of one trip run, one snapshot time, or trips whose id contains a token.
+
+    Every given criterion must hold; the filters reach the Parquet scan of a
+    staged observations table.
+    """
+    out = obs
+    if trip_id is not None:
+        out = out.where(F.col("trip_id") == trip_id)
+    if start_date is not None:
+        out = out.where(F.col("start_date") == start_date)
+    if start_time is not None:
+        out = out.where(F.col("start_time") == start_time)
+    if timestamp is not None:
+        out = out.where(F.col("timestamp") == F.lit(timestamp).cast("timestamp"))
+    if trip_token is not None:
+        out = out.where(F.col("trip_id").contains(trip_token))
+    return out
