@@ -63,8 +63,3 @@ def wrapped_seconds(secs) -> Column:
 def clock_hms(secs) -> Column:
     """Wall-clock HH:MM:SS of a service time, wrapped at 24 hours."""
     return hms(wrapped_seconds(secs))
-
-
-def hms_text_seconds(c) -> Column:
-    """Seconds of 'HH:MM:SS' text produced by :func:`hms`."""
-    return service_seconds(c)

@@ -8,7 +8,7 @@ raw text and are scoped by ``feed_path``: every join includes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -176,7 +176,7 @@ def service_calendar(classified_calendar: DataFrame, raw_calendar_dates: DataFra
     return cal.unionByName(placeholders)
 
 
-def weekday_flag(service: DataFrame | None, day) -> "F.Column":
+def weekday_flag(day) -> Column:
     """The service's weekday flag for a date column (Monday first)."""
     flags = F.array(*[F.col(d) for d in WEEKDAYS])
     return F.get(flags, F.weekday(day))
@@ -198,7 +198,7 @@ def active_services(services: DataFrame, raw_calendar_dates: DataFrame,
                            & (first <= last))
             .select(FEED, "service_id", *WEEKDAYS,
                     F.explode(F.sequence(first, last)).alias("service_date")))
-    running = days.where(weekday_flag(days, F.col("service_date"))).select(
+    running = days.where(weekday_flag(F.col("service_date"))).select(
         "service_date", FEED, "service_id",
         F.date_format("service_date", "yyyyMMdd").alias("_day"))
     exceptions = raw_calendar_dates.select(F.col(FEED).alias("_ef"), F.col("service_id").alias("_es"),

@@ -74,5 +74,7 @@ class Workspace:
         if not (reuse and self.is_staged(name)):
             write_parquet(build(), path, partition_by, cluster_by)
         df = self.spark.read.parquet(path)
+        for c in partition_by:
+            df = df.withColumn(c, df[c].cast("string"))
         self._frames[key] = df
         return df
