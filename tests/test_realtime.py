@@ -144,3 +144,16 @@ def test_update_history_keeps_earliest(spark, parsed):
     assert len(rows) == 4
     assert {r.route_id for r in rows} == {"60-9-b12-10"}
     assert {r.timestamp for r in rows} == {dt.datetime(2024, 3, 9, 16, 0, 0)}
+
+
+def test_read_landed_files(spark):
+    import tempfile
+    from tramline.sources.snapshot_files import read_snapshot_files
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/120.json", "w") as f:
+        f.write(json.dumps(CAMEL))
+    with open(f"{folder}/latest.json", "w") as f:
+        f.write(json.dumps(SNAKE))
+    rows = {r.snapshot_id: r for r in read_snapshot_files(spark, f"{folder}/*.json").collect()}
+    assert 120 in rows and json.loads(rows[120].data) == CAMEL
+    assert len(rows) == 2 and all(r.received_at is not None for r in rows.values())

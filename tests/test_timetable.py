@@ -188,3 +188,18 @@ def test_deep_pages_match_top_k(tt):
     a = board.table_page(tt["trips"], ["feed_path", "trip_id"], 2, 2).collect()
     b = board.table_page(tt["trips"], ["feed_path", "trip_id"], 2, 2, top_k_limit=0).collect()
     assert [(r.position, r.trip_id, r.total) for r in a] == [(r.position, r.trip_id, r.total) for r in b]
+
+
+def test_honor_added_and_cross_midnight(spark, tt):
+    added = timetable.active_services(tt["services"], tt["raw"]["calendar_dates"], "2024-03-13", "2024-03-14",
+                                      honor_added=True)
+    got = {(r.service_date.isoformat(), r.service_id) for r in added.collect()}
+    assert ("2024-03-13", "EXTRA") in got and ("2024-03-14", "WK") not in got
+    active = timetable.active_services(tt["services"], tt["raw"]["calendar_dates"], "2024-03-12", "2024-03-13")
+    night = board.departure_board(tt["stop_times"], tt["trips"], tt["routes"], active, "2024-03-13 00:05:00",
+                                  cross_midnight=True)
+    assert {(r.trip_id, r.stop_sequence, r.departure_time) for r in night.collect()} == {
+        ("t3", 1, "00:10:00"), ("t3", 2, "00:20:00"), ("t3", 3, "00:30:00")}
+    late = board.departure_board(tt["stop_times"], tt["trips"], tt["routes"], active, "2024-03-12 23:55:00",
+                                 cross_midnight=True)
+    assert {r.trip_id for r in late.collect()} == {"t3"}

@@ -41,24 +41,39 @@ def trips_running(trips: DataFrame, active: DataFrame, day: dt.date) -> DataFram
 
 def departure_board(stop_times: DataFrame, trips: DataFrame, routes: DataFrame,
                     active: DataFrame, as_of: str | dt.datetime,
-                    before: int = WINDOW_BEFORE, after: int = WINDOW_AFTER) -> DataFrame:
+                    before: int = WINDOW_BEFORE, after: int = WINDOW_AFTER,
+                    cross_midnight: bool = False) -> DataFrame:
     """Departures of every stop from ``before`` seconds before to ``after`` after ``as_of``.
 
     ``stop_times`` and ``trips`` are typed tables, ``routes`` the first row per
-    route, ``active`` the output of ``active_services``.  Both window ends are
-    inclusive.  A loop trip gives one row per visit.
+    route, ``active`` the output of ``active_services`` (it must cover the
+    previous day too when ``cross_midnight`` is set).  Both window ends are
+    inclusive.  A loop trip gives one row per visit.  By default service
+    times wrap onto the board's date (24:10 counts as 00:10 of the same date).
+    With ``cross_midnight`` each time is anchored to its own service day
+    instead: a board just after midnight also shows yesterday's trips running
+    past 24:00, and a board late at night shows none of today's early trips.
     """
     instant = parse_instant(as_of)
     n = day_seconds(instant)
-    clock = F.pmod(F.col("departure_secs"), F.lit(DAY_SECONDS))
-    st = (stop_times.where(F.col("departure_secs").isNotNull())
-          .where(clock.between(n - before, n + after))
-          .select(FEED, "trip_id", "stop_id", "stop_sequence", "departure_secs"))
-    tr = trips_running(trips, active, instant.date()).select(
-        FEED, "trip_id", "route_id", "trip_headsign", "direction_id")
     rt = routes.select(FEED, "route_id", "route_short_name")
-    return (st.join(tr, [FEED, "trip_id"]).join(rt, [FEED, "route_id"])
-            .select(FEED, "stop_id", clock_hms("departure_secs").alias("departure_time"),
+    base = (stop_times.where(F.col("departure_secs").isNotNull())
+            .select(FEED, "trip_id", "stop_id", "stop_sequence", "departure_secs"))
+
+    def window(day: dt.date, shift: int, wrap: bool):
+        secs = F.col("departure_secs") - F.lit(shift)
+        clock = F.pmod(F.col("departure_secs"), F.lit(DAY_SECONDS)) if wrap else secs
+        st = base.where(clock.between(n - before, n + after)).withColumn("_clock", clock)
+        tr = trips_running(trips, active, day).select(FEED, "trip_id", "route_id", "trip_headsign", "direction_id")
+        return st.join(tr, [FEED, "trip_id"])
+
+    if cross_midnight:
+        rows = window(instant.date(), 0, False).unionByName(
+            window(instant.date() - dt.timedelta(days=1), DAY_SECONDS, False))
+    else:
+        rows = window(instant.date(), 0, True)
+    return (rows.join(rt, [FEED, "route_id"])
+            .select(FEED, "stop_id", clock_hms("_clock").alias("departure_time"),
                     "route_id", F.coalesce("route_short_name", F.lit("")).alias("route_short_name"),
                     "stop_sequence", "trip_id", "trip_headsign", "direction_id"))
 

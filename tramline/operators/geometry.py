@@ -164,3 +164,10 @@ def geojson_lines(lines: DataFrame, key: list[str], line_col: str = "line") -> D
         F.lit("LineString").alias("type"),
         F.transform(F.col(line_col), lambda p: F.array(p["lon"], p["lat"])).alias("coordinates")))
     return lines.where(F.col(line_col).isNotNull()).select(*key, geometry.alias("geometry"))
+
+
+def geojson_points(df: DataFrame, key: list[str], lat: str, lon: str) -> DataFrame:
+    """GeoJSON Point text of each row with both coordinates."""
+    geometry = F.to_json(F.struct(F.lit("Point").alias("type"),
+                                  F.array(F.col(lon), F.col(lat)).alias("coordinates")))
+    return df.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(*key, geometry.alias("geometry"))

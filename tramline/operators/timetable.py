@@ -183,13 +183,17 @@ def weekday_flag(day) -> Column:
 
 
 def active_services(services: DataFrame, raw_calendar_dates: DataFrame,
-                    start: str, end: str) -> DataFrame:
+                    start: str, end: str, honor_added: bool = False) -> DataFrame:
     """(service_date, feed_path, service_id) for each date a service runs.
 
     A service runs on date D when its weekday flag for D is set and D lies in
-    its inclusive date range.  Any calendar_dates row for the service and D
-    removes it, whatever its exception type.  Dates are generated per service
-    from its own range, so no join against a calendar of dates is needed.
+    its inclusive date range.  By default any calendar_dates row for the
+    service and D removes it, whatever its exception type.  With
+    ``honor_added`` the declared meaning applies instead: type '2' removes the
+    service and type '1' adds it on that date, even outside its range; when
+    a date has both, removal wins.  Dates
+    are generated per service from its own range, so no join against a
+    calendar of dates is needed.
     """
     lo, hi = F.to_date(F.lit(start)), F.to_date(F.lit(end))
     first = F.greatest(F.col("start_date"), lo)
@@ -202,8 +206,19 @@ def active_services(services: DataFrame, raw_calendar_dates: DataFrame,
         "service_date", FEED, "service_id",
         F.date_format("service_date", "yyyyMMdd").alias("_day"))
     exceptions = raw_calendar_dates.select(F.col(FEED).alias("_ef"), F.col("service_id").alias("_es"),
-                                           F.col("date").alias("_ed"))
-    return (running.join(exceptions, (running[FEED] == exceptions["_ef"])
+                                           F.col("date").alias("_ed"), F.col("exception_type").alias("_et"))
+    if honor_added:
+        exceptions = exceptions.where(F.trim(F.col("_et")) == "2")
+    kept = (running.join(exceptions, (running[FEED] == exceptions["_ef"])
                          & (running["service_id"] == exceptions["_es"])
                          & (running["_day"] == exceptions["_ed"]), "left_anti")
             .select("service_date", FEED, "service_id"))
+    if not honor_added:
+        return kept
+    removed = exceptions.select(F.col("_ef").alias(FEED), F.col("_es").alias("service_id"),
+                                F.col("_ed").alias("date"))
+    added = (raw_calendar_dates.where(F.trim(F.col("exception_type")) == "1")
+             .join(removed, [FEED, "service_id", "date"], "left_anti")
+             .select(parse_gtfs_date("date").alias("service_date"), FEED, "service_id")
+             .where(F.col("service_date").between(lo, hi) & ~is_blank("service_id")))
+    return kept.unionByName(added).distinct()
