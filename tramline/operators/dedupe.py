@@ -34,7 +34,10 @@ def repeated_rows(raw: DataFrame, key: Sequence[str], file: str) -> DataFrame:
     """
     groups = [*GROUP, *key]
     renamed = {c: f"_w_{i}" for i, c in enumerate(groups)}
-    winners = (raw.groupBy(*groups).agg(F.min("row_num").alias("winner_row_num"))
+    # Only keys that repeat take part in the join, so its build side is the
+    # (usually small) set of repeated keys rather than every key.
+    winners = (raw.groupBy(*groups).agg(F.min("row_num").alias("winner_row_num"), F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > 1)
                .select(*[F.col(c).alias(renamed[c]) for c in groups], "winner_row_num"))
     cond = [F.col(c).eqNullSafe(F.col(renamed[c])) for c in groups]
     key_text = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in key])

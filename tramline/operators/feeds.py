@@ -27,14 +27,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return out
 
 
-def rows_per_feed(df: DataFrame, file: str, name: str) -> DataFrame:
-    return df.groupBy(FEED).agg(F.count(F.lit(1)).alias(name)).withColumn("file", F.lit(file))
-
-
-def distinct_keys_per_feed(raw: DataFrame, key: tuple[str, ...], file: str) -> DataFrame:
-    """Rows left after first-row-wins, counted per feed without materialising them."""
-    return (raw.groupBy(FEED, *key).agg(F.lit(1).alias("_one")).groupBy(FEED)
-            .agg(F.count(F.lit(1)).alias("rows_unique")).withColumn("file", F.lit(file)))
+def read_and_unique(raw: DataFrame, key: tuple[str, ...], file: str) -> DataFrame:
+    """Rows read and rows left after first-row-wins, per feed, in one aggregate over the keys."""
+    per_key = raw.groupBy(FEED, *key).agg(F.count(F.lit(1)).alias("_c"))
+    return (per_key.groupBy(FEED).agg(F.sum("_c").alias("rows_read"), F.count(F.lit(1)).alias("rows_unique"))
+            .withColumn("file", F.lit(file)))
 
 
 def classify_transfers(deduped_transfers: DataFrame, stops: DataFrame) -> DataFrame:
@@ -58,10 +55,7 @@ def import_report(raw: dict[str, DataFrame], rejected: dict[str, DataFrame]) ->
     """
     parts = []
     for file, spec in FILES.items():
-        df = raw[file]
-        read = rows_per_feed(df, file, "rows_read")
-        unique = distinct_keys_per_feed(df, spec.key, file)
-        counts = read.join(unique, [FEED, "file"], "left")
+        counts = read_and_unique(raw[file], spec.key, file)
         if file in rejected:
             rej = (rejected[file].where(F.col("reject_reason").isNotNull())
                    .groupBy(FEED).agg(F.count(F.lit(1)).alias("rows_rejected"))
@@ -70,7 +64,7 @@ def import_report(raw: dict[str, DataFrame], rejected: dict[str, DataFrame]) ->
         else:
             counts = counts.withColumn("rows_rejected", F.lit(0).cast("long"))
         parts.append(counts.select(
-            FEED, "file", "rows_read",
+            FEED, "file", F.col("rows_read").cast("long").alias("rows_read"),
             (F.col("rows_read") - F.col("rows_unique")).alias("rows_duplicate"),
             F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected")))
     out = union_all(parts)

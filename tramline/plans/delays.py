@@ -17,7 +17,7 @@ from tramline.ml.splits import sample_and_split
 from tramline.operators import history, realtime, traffic
 from tramline.operators.ranking import global_positions
 from tramline.functions.text import parse_gtfs_date
-from tramline.plans.realtime import Realtime
+from tramline.plans.realtime import Realtime, live_departure_board_job, local_wall_clock
 from tramline.plans.workspace import Workspace, path_exists
 from tramline.sources.catalog import SITE_TABLE, VOLUME_TABLE
 
@@ -398,7 +398,6 @@ def board_requests(live: DataFrame, trip_updates: DataFrame, profile: DataFrame,
 
 def predicted_departure_board_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live board with both the realtime delay and the model's predicted delay."""
-    from tramline.plans.realtime import live_departure_board_job, local_wall_clock
     d = Delays.of(spark, source_dir)
     header = d.rt.latest_header_time()
     as_of_local = local_wall_clock(header)
