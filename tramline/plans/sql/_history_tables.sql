@@ -61,4 +61,16 @@ calendared AS (
           CAST(split_part(start_time, ':', 1) AS INTEGER) * 3600 + CAST(split_part(start_time, ':', 2) AS INTEGER) * 60
             + CAST(split_part(start_time, ':', 3) AS INTEGER) AS s_secs
         FROM observations WHERE arrival_time IS NOT NULL AND start_time IS NOT NULL)
+),
+training AS (
+  SELECT c.route_id, c.stop_id, c.stop_sequence, c.timestamp, c.arrival / 60.0 AS arrival, c.shape_dist_traveled,
+    c.shape_dist_between, h.arrival_mean
+  FROM calendared c
+  LEFT JOIN (
+    SELECT route_id, stop_id, arr_dow, arr_hour, direction, stop_sequence, avg(arrival / 60.0) AS arrival_mean
+    FROM calendared WHERE arrival BETWEEN -1200 AND 1200 AND departure BETWEEN -1200 AND 1200
+    GROUP BY route_id, stop_id, arr_dow, arr_hour, direction, stop_sequence
+  ) h ON h.route_id = c.route_id AND h.stop_id = c.stop_id AND h.arr_dow = c.arr_dow AND h.arr_hour = c.arr_hour
+     AND h.direction = c.direction AND h.stop_sequence = c.stop_sequence
+  WHERE c.arrival BETWEEN -1200 AND 1200 AND c.departure BETWEEN -1200 AND 1200
 )
