@@ -55,8 +55,8 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def assert_same(spark_df, expected: pd.DataFrame):
-    got = spark_df.toPandas()
-    cols = list(got.columns)
+    cols = list(spark_df.columns)
+    got = pd.DataFrame([r.asDict(recursive=True) for r in spark_df.collect()], columns=cols)
     assert list(expected.columns) == cols, (list(expected.columns), cols)
     a, b = rows(got, cols), rows(expected, cols)
     assert len(a) == len(b), (len(a), len(b))
