@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators import feeds, geometry
 from tramline.plans.timetable import Timetable
-from tramline.plans.workspace import write_parquet
+from tramline.plans.workspace import run_concurrently, write_parquet
 from tramline.sources.catalog import FILES
 from tramline.sources.gtfs_export import export_feeds
 
@@ -34,17 +34,17 @@ def feed_import_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tt = Timetable.of(spark, source_dir)
     ws = tt.ws
     raw = tt.raw_bundle()
-    for stage in (tt.classified_stops, tt.classified_trips, tt.classified_stop_times,
-                  tt.classified_calendar, tt.classified_transfers, tt.routes, tt.services, tt.points):
-        stage()
-    ws.staged("import/rejects", lambda: _rejects(tt), ("feed_path",))
-    ws.staged("import/repeats", lambda: feeds.duplicate_feed_rows(raw), ("feed_path",))
-    ws.staged("import/extra_columns", lambda: feeds.extra_column_catalog(raw))
-    ws.staged("import/placeholders", lambda: feeds.placeholder_parents(raw))
-    tt.shape_lines()
-    tt.trip_lines()
-    tt.route_lines()
-    ws.staged("import/feed_names", lambda: feeds.feed_names(tt.raw("agency"), tt.raw("calendar")))
+    # Waves of independent writes; each wave only reads tables staged by earlier ones.
+    run_concurrently([tt.classified_stops, tt.classified_trips, tt.classified_calendar, tt.routes, tt.points])
+    run_concurrently([tt.classified_stop_times, tt.services, tt.classified_transfers, tt.shape_lines])
+    run_concurrently([
+        lambda: ws.staged("import/rejects", lambda: _rejects(tt), ("feed_path",)),
+        lambda: ws.staged("import/repeats", lambda: feeds.duplicate_feed_rows(raw), ("feed_path",)),
+        lambda: ws.staged("import/extra_columns", lambda: feeds.extra_column_catalog(raw)),
+        lambda: ws.staged("import/placeholders", lambda: feeds.placeholder_parents(raw)),
+        lambda: ws.staged("import/feed_names", lambda: feeds.feed_names(tt.raw("agency"), tt.raw("calendar"))),
+        tt.stop_lines])
+    run_concurrently([tt.trip_lines, tt.route_lines])
     return ws.staged("import/report", lambda: feeds.import_report(raw, tt.rejected()))
 
 
@@ -76,13 +76,11 @@ def export_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_version(tt: Timetable, bundle: dict[str, DataFrame], label: str) -> dict[str, DataFrame]:
-    """Write a bundle as a new version of the feeds and read it back."""
-    out = {}
-    for file, df in bundle.items():
-        path = tt.ws.path(f"versions/{label}/{file}")
-        write_parquet(df, path, ("feed_path",))
-        out[file] = tt.ws.spark.read.parquet(path).select(*df.columns)
-    return out
+    """Write a bundle as a new version of the feeds (files written concurrently) and read it back."""
+    paths = {file: tt.ws.path(f"versions/{label}/{file}") for file in bundle}
+    run_concurrently([lambda f=file, df=df: write_parquet(df, paths[f], ("feed_path",))
+                      for file, df in bundle.items()])
+    return {file: tt.ws.spark.read.parquet(paths[file]).select(*df.columns) for file, df in bundle.items()}
 
 
 def drop_feeds_job(spark: SparkSession, source_dir: str, feed_paths: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ table, not from the raw files) and makes a rerun reuse earlier work.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +79,13 @@ class Workspace:
             df = df.withColumn(c, df[c].cast("string"))
         self._frames[key] = df
         return df
+
+
+def run_concurrently(steps: Sequence[Callable[[], object]], workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads.
+
+    Each small job leaves most cores idle; submitting independent jobs at once
+    lets the scheduler fill them.  Steps must not depend on each other.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]

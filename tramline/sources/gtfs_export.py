@@ -10,6 +10,8 @@ Empty values are written as empty cells, not as quoted empty strings.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +65,9 @@ def export_feeds(kept: dict[str, DataFrame], exported: DataFrame, out_dir: str)
     Files without optional columns are written whole.
     """
     plans = column_sets(exported)
-    for file, spec in FILES.items():
+
+    def write_file(file: str) -> None:
+        spec = FILES[file]
         df = kept[file]
         groups = plans.get(file) or {tuple(spec.columns): None}
         for i, (columns, feeds) in enumerate(groups.items()):
@@ -74,3 +78,7 @@ def export_feeds(kept: dict[str, DataFrame], exported: DataFrame, out_dir: str)
              .option("header", True).option("emptyValue", "").option("nullValue", "")
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .csv(f"{out_dir.rstrip('/')}/{file}.txt"))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for f in [pool.submit(write_file, file) for file in FILES]:
+            f.result()
