@@ -157,3 +157,17 @@ def test_read_landed_files(spark):
     rows = {r.snapshot_id: r for r in read_snapshot_files(spark, f"{folder}/*.json").collect()}
     assert 120 in rows and json.loads(rows[120].data) == CAMEL
     assert len(rows) == 2 and all(r.received_at is not None for r in rows.values())
+
+
+def test_month_export_uses_local_month(spark):
+    from tramline.plans.realtime import snapshot_month_export
+    # Dublin is UTC+1 after 2024-03-31 01:00 UTC and UTC+0 before.
+    times = [dt.datetime(2024, 2, 29, 23, 30), dt.datetime(2024, 3, 1, 0, 30), dt.datetime(2024, 3, 31, 22, 59),
+             dt.datetime(2024, 3, 31, 23, 30)]
+    rows = [(i * 10 + 5, t, f"doc{i}") for i, t in enumerate(times)] + [(100 + i, dt.datetime(2024, 3, 10, 12, i), "x")
+                                                                     for i in range(20)]
+    snaps = spark.createDataFrame(rows, "snapshot_id long, received_at timestamp, data string")
+    got = [(r.member_name, r.snapshot_id) for r in
+           snapshot_month_export(spark, snaps, 2024, 3, 10, None).orderBy("snapshot_id").collect()]
+    assert got == [("0.json", 15), ("10.json", 108), ("20.json", 118)]
+    assert snapshot_month_export(spark, snaps, 2024, 5, 10, None).count() == 0

@@ -235,15 +235,17 @@ def trip_id_matches(updates: DataFrame, raw_trips: DataFrame, loose: bool = Fals
 UPDATE_KEY = ["trip_id", "route_id", "start_date", "start_time", "stop_sequence", "departure", "arrival", "stop_id"]
 
 
-def update_history(updates: DataFrame, lookup: DataFrame) -> DataFrame:
+def update_history(updates: DataFrame, lookup: DataFrame, keep: str = "first") -> DataFrame:
     """Distinct delay reports per trip run and stop, with timetable route ids.
 
     Route ids are replaced by their timetable match (unmatched rows are
-    dropped); repeated reports keep the earliest header time.  The distinct is
-    an aggregate, so repeated snapshots collapse map-side.
+    dropped); repeated reports keep the earliest header time, or the latest
+    with ``keep='last'``.  The distinct is an aggregate, so repeated snapshots
+    collapse map-side.
     """
     matched = match_route_ids(updates, lookup).withColumn("route_id", F.col("matched_route_id"))
-    return (matched.groupBy(*UPDATE_KEY).agg(F.min("timestamp").alias("timestamp"))
+    pick = F.min if keep == "first" else F.max
+    return (matched.groupBy(*UPDATE_KEY).agg(pick("timestamp").alias("timestamp"))
             .select(*UPDATE_KEY, "timestamp"))
 
 

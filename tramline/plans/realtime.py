@@ -88,32 +88,38 @@ def snapshot_sizes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return realtime.snapshot_sizes(Realtime.of(spark, source_dir).parsed())
 
 
-def snapshot_month_export_job(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 3,
-                              every: int = 10) -> DataFrame:
-    """Every ``every``-th snapshot received in a local month, numbered by id.
+def snapshot_month_export(spark: SparkSession, snaps: DataFrame, year: int, month: int, every: int,
+                          path: str | None) -> DataFrame:
+    """Every ``every``-th snapshot received in a local month, numbered by id from 0.
 
     The month's bounds are converted to UTC instants, so the filter prunes the
     Parquet scan; only ids are numbered, then the payloads are joined back.
-    The selection is written as one archive folder; an empty month writes nothing.
+    When ``path`` is given the selection is written there as one archive
+    folder; an empty month writes nothing.
     """
-    rt = Realtime.of(spark, source_dir)
     first = dt.datetime(year, month, 1)
     last = dt.datetime(year + (month == 12), month % 12 + 1, 1)
     lo = F.to_utc_timestamp(F.lit(first.isoformat(sep=" ")), LOCAL_ZONE)
     hi = F.to_utc_timestamp(F.lit(last.isoformat(sep=" ")), LOCAL_ZONE)
-    snaps = rt.snapshots()
     ids = snaps.where((F.col("received_at") >= lo) & (F.col("received_at") < hi)).select("snapshot_id")
     numbered = global_positions(ids, ["snapshot_id"], "i").where(F.col("i") % every == 0)
     picked = numbered.join(snaps.select("snapshot_id", "data"), "snapshot_id").select(
         F.concat(F.col("i").cast("string"), F.lit(".json")).alias("member_name"), "snapshot_id",
         F.col("data").alias("document"))
-    path = rt.ws.path(f"exports/snapshots/{year:04d}-{month:02d}")
-    if not picked.isEmpty():
+    if path is not None and not picked.isEmpty():
         write_parquet(picked, path)
         return spark.read.parquet(path)
     return picked
 
 
+def snapshot_month_export_job(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 3,
+                              every: int = 10) -> DataFrame:
+    """Every tenth snapshot received in a local month, written as one archive folder."""
+    rt = Realtime.of(spark, source_dir)
+    return snapshot_month_export(spark, rt.snapshots(), year, month, every,
+                                 rt.ws.path(f"exports/snapshots/{year:04d}-{month:02d}"))
+
+
 def route_id_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each realtime route id mapped to its first matching timetable route."""
     rt = Realtime.of(spark, source_dir)
