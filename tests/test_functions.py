@@ -63,3 +63,12 @@ def test_planar_bearing(spark):
                                "a double, b double, c double, d double")
     got = [r[0] for r in df.select(geo.planar_bearing("a", "b", "c", "d")).collect()]
     assert got == [0.0, 90.0, -90.0]
+
+
+def test_laea_matches_published_example(spark):
+    # Worked example for ETRS89-LAEA in the EPSG guidance note on coordinate conversions:
+    # 50 N, 5 E gives easting 3962799.45 m and northing 2999718.85 m.
+    df = spark.createDataFrame([(50.0, 5.0)], "lat double, lon double")
+    x, y = geo.laea_europe(F.col("lat"), F.col("lon"))
+    row = df.select(x.alias("x"), y.alias("y")).first()
+    assert abs(row.x - 3962799.45) < 0.01 and abs(row.y - 2999718.85) < 0.01
