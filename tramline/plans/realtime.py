@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators import board, realtime
 from tramline.operators.ranking import global_positions
-from tramline.plans.timetable import Timetable
+from tramline.plans.timetable import Timetable, board_services
 from tramline.plans.workspace import Workspace, write_parquet
 from tramline.sources.catalog import REALTIME_TABLE
 
@@ -142,7 +142,8 @@ def derive_direction_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return realtime.derive_direction(Realtime.of(spark, source_dir).flat())
 
 
-def live_departure_board_job(spark: SparkSession, source_dir: str, as_of: str | None = None) -> DataFrame:
+def live_departure_board_job(spark: SparkSession, source_dir: str, as_of: str | None = None,
+                             honor_added: bool = False, cross_midnight: bool = False) -> DataFrame:
     """All-stop departure board with the latest realtime delays laid over it.
 
     ``as_of`` defaults to the latest accepted snapshot's header time as local
@@ -157,6 +158,7 @@ def live_departure_board_job(spark: SparkSession, source_dir: str, as_of: str |
         instant = local_wall_clock(header)
     else:
         instant = board.parse_instant(as_of)
-    day = instant.date().isoformat()
-    b = board.departure_board(tt.stop_times(), tt.trips(), tt.routes(), tt.active(day, day), instant)
+    services = board_services(tt, instant.isoformat(sep=" "), honor_added, cross_midnight)
+    b = board.departure_board(tt.stop_times(), tt.trips(), tt.routes(), services, instant,
+                              cross_midnight=cross_midnight)
     return realtime.overlay_delays(b, realtime.latest_trip_updates(rt.parsed()).drop("snapshot_id", "header_time"))

@@ -6,6 +6,8 @@ staged once per folder (see :class:`Workspace`) and shared by later jobs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +68,8 @@ class Timetable:
         return self.ws.staged("typed/services", lambda: timetable.service_calendar(
             self.classified_calendar(), self.raw("calendar_dates"), self.raw("trips")), ("feed_path",))
 
-    def active(self, start: str, end: str) -> DataFrame:
-        return timetable.active_services(self.services(), self.raw("calendar_dates"), start, end)
+    def active(self, start: str, end: str, honor_added: bool = False) -> DataFrame:
+        return timetable.active_services(self.services(), self.raw("calendar_dates"), start, end, honor_added)
 
     def deduped(self, file: str) -> DataFrame:
         """Raw rows of a file after first-row-wins on its key."""
@@ -147,12 +149,20 @@ def active_services_job(spark: SparkSession, source_dir: str,
     return Timetable.of(spark, source_dir).active(start, end)
 
 
-def departure_board_job(spark: SparkSession, source_dir: str,
-                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def board_services(tt: "Timetable", as_of: str, honor_added: bool, cross_midnight: bool) -> DataFrame:
+    """Services active on the board's date, and on the day before when times cross midnight."""
+    day = dt.date.fromisoformat(as_of[:10])
+    first = day - dt.timedelta(days=1) if cross_midnight else day
+    return tt.active(first.isoformat(), day.isoformat(), honor_added)
+
+
+def departure_board_job(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
+                        honor_added: bool = False, cross_midnight: bool = False) -> DataFrame:
     """Departure boards of all stops at one local instant."""
     tt = Timetable.of(spark, source_dir)
-    day = as_of[:10]
-    return board.departure_board(tt.stop_times(), tt.trips(), tt.routes(), tt.active(day, day), as_of)
+    return board.departure_board(tt.stop_times(), tt.trips(), tt.routes(),
+                                 board_services(tt, as_of, honor_added, cross_midnight), as_of,
+                                 cross_midnight=cross_midnight)
 
 
 def hourly_board_sizes_job(spark: SparkSession, source_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
