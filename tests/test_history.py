@@ -110,3 +110,15 @@ def test_slice_and_combine(spark):
     assert both.count() == 2 and both.where(F.col("start_date").isNull()).count() == 1
     assert history.slice_observations(both, trip_token=".y.").count() == 1
     assert history.slice_observations(both, trip_id="2.x.r.1.O", start_date="20240301").count() == 0
+
+
+def test_regression_metrics_agree_with_mllib(spark):
+    import random
+    from pyspark.ml.evaluation import RegressionEvaluator
+    rnd = random.Random(3)
+    rows = [(rnd.gauss(0, 3), rnd.gauss(0, 3)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "y double, p double")
+    ours = regression_metrics(df, "y", {"p": "p"}).first()
+    for metric, value in (("mae", ours.mae), ("mse", ours.mse), ("r2", ours.r2)):
+        ref = RegressionEvaluator(labelCol="y", predictionCol="p", metricName=metric).evaluate(df)
+        assert abs(ref - value) < 1e-9, metric
