@@ -6,6 +6,7 @@ Rows are sorted in the file's export order within each feed.  An optional
 column is written only for feeds where some kept row fills it, so feeds are
 grouped by the set of columns they export and each group is one write.
 Empty values are written as empty cells, not as quoted empty strings.
+A feed whose services have no dates gets no calendar file.
 """
 
 from __future__ import annotations
@@ -69,6 +70,10 @@ def export_feeds(kept: dict[str, DataFrame], exported: DataFrame, out_dir: str)
     def write_file(file: str) -> None:
         spec = FILES[file]
         df = kept[file]
+        if file == "calendar":
+            # A feed whose services carry no dates at all writes no calendar.txt.
+            dated = df.where((F.trim(F.col("start_date")) != "") | (F.trim(F.col("end_date")) != ""))
+            df = df.join(dated.select("feed_path").distinct(), "feed_path", "left_semi")
         groups = plans.get(file) or {tuple(spec.columns): None}
         for i, (columns, feeds) in enumerate(groups.items()):
             part = df if feeds is None else df.where(F.col("feed_path").isin(feeds))
