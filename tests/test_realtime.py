@@ -37,7 +37,9 @@ CAMEL = {"header": {"gtfsRealtimeVersion": "2.0", "timestamp": 1710000030}, "ent
 def parsed(spark):
     docs = [(1, json.dumps(SNAKE)), (2, json.dumps(CAMEL)), (3, '{"statusCode": 429, "message": "slow down"}'),
             (4, '{"header": {"timestamp": "17100'), (5, "[1, 2]"), (6, '{"header": {"timestamp": "soon"}}'),
-            (7, '{"entity": []}'), (8, json.dumps(SNAKE))]
+            (7, '{"entity": []}'), (8, json.dumps(SNAKE)),
+            (9, '{"header": {"timestamp": 1710000060}, "entity": {"not": "a list"}}'),
+            (10, '{"header": 5}')]
     rows = [(i, dt.datetime(2024, 3, 9, 12, 0, i), d) for i, d in docs]
     snaps = spark.createDataFrame(rows, "snapshot_id long, received_at timestamp, data string")
     return realtime.parse_snapshots(snaps).cache()
@@ -48,8 +50,9 @@ def test_classification(parsed):
     assert got[1] == ("ok", dt.datetime(2024, 3, 9, 16, 0, 0))
     assert got[2] == ("ok", dt.datetime(2024, 3, 9, 16, 0, 30))
     assert got[3] == ("rate_limited", None)
-    assert {got[i][0] for i in (4, 5, 6, 7)} == {"invalid"}
+    assert {got[i][0] for i in (4, 5, 6, 7, 10)} == {"invalid"}
     assert got[8][0] == "ok"
+    assert got[9] == ("ok", dt.datetime(2024, 3, 9, 16, 1, 0))
 
 
 def test_sizes(parsed):

@@ -39,6 +39,12 @@ FEED_MESSAGE = T.StructType([
     T.StructField(CORRUPT, S),
 ])
 
+HEADER_ONLY = T.StructType([
+    T.StructField("header", T.StructType([T.StructField("timestamp", S)])),
+    T.StructField("statusCode", S),
+    T.StructField(CORRUPT, S),
+])
+
 NORMAL_UPDATE = ("struct<stop_sequence:int,stop_id:string,has_arrival:boolean,arrival_delay:int,"
                  "has_departure:boolean,departure_delay:int>")
 
@@ -72,19 +78,32 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     Columns: snapshot_id, received_at, status ('ok', 'rate_limited' or
     'invalid'), header_time (UTC, 'ok' rows only) and entities, the document's
     entities with one spelling of every field.
+
+    Validity depends only on the document being a JSON object with a header
+    object and an integer header timestamp.  A document the full parse
+    rejects is parsed again with a header-only schema: when that succeeds the
+    document is valid but its entities have an unexpected shape, and they are
+    left out.  The second parse runs only for rejected documents.
     """
-    doc = F.from_json("data", FEED_MESSAGE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
-    parsed = snapshots.select("snapshot_id", "received_at", doc.alias("j"))
-    ts = F.col("j.header.timestamp")
-    valid = (F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull() & F.col("j.header").isNotNull()
-             & ts.isNotNull() & F.trim(ts).rlike(r"^-?[0-9]+$"))
-    status = (F.when(F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull()
-                     & (F.trim(F.col("j.statusCode")) == "429"), F.lit("rate_limited"))
+    full = F.from_json("data", FEED_MESSAGE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    parsed = snapshots.select("snapshot_id", "received_at", "data", full.alias("j"))
+    full_ok = F.col("j").isNotNull() & F.col(f"j.{CORRUPT}").isNull()
+    head = F.when(~full_ok, F.from_json("data", HEADER_ONLY, {"columnNameOfCorruptRecord": CORRUPT,
+                                                              "mode": "PERMISSIVE"}))
+    parsed = parsed.select("snapshot_id", "received_at", "j", full_ok.alias("_full_ok"), head.alias("h"))
+    head_ok = F.col("h").isNotNull() & F.col(f"h.{CORRUPT}").isNull()
+    is_object = F.col("_full_ok") | head_ok
+    header = F.when(F.col("_full_ok"), F.col("j.header")).otherwise(F.col("h.header"))
+    code = F.when(F.col("_full_ok"), F.col("j.statusCode")).otherwise(F.col("h.statusCode"))
+    ts = header["timestamp"]
+    valid = is_object & header.isNotNull() & ts.isNotNull() & F.trim(ts).rlike(r"^-?[0-9]+$")
+    status = (F.when(is_object & (F.trim(code) == "429"), F.lit("rate_limited"))
               .when(valid, F.lit("ok")).otherwise(F.lit("invalid")))
     return parsed.select(
         "snapshot_id", "received_at", status.alias("status"),
         F.when(status == "ok", F.timestamp_seconds(F.trim(ts).try_cast("long"))).alias("header_time"),
-        F.when(status == "ok", F.transform(F.col("j.entity"), _normal_entity)).alias("entities"))
+        F.when((status == "ok") & F.col("_full_ok"), F.transform(F.col("j.entity"), _normal_entity))
+        .alias("entities"))
 
 
 def snapshot_ingest(parsed: DataFrame) -> DataFrame:
