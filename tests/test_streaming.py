@@ -46,3 +46,17 @@ def test_stream_latest_snapshot_keeps_highest_id(spark, sf_tiny):
     ok = batch.snapshot_ingest_job(spark, sf_tiny).where(F.col("status") == "ok")
     assert [r.snapshot_id for r in state] == [ok.agg(F.max("snapshot_id")).first()[0]]
     assert os.path.isdir(landing)
+
+
+def test_stream_board_equals_batch_live_board(spark, sf_tiny):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ids = sorted(r.snapshot_id for r in spark.read.parquet(f"{sf_tiny}/rt_snapshots.parquet").collect())
+    land(spark, sf_tiny, landing, ids[0], ids[len(ids) // 2])
+    streams.stream_departure_board_job(spark, sf_tiny, landing)
+    land(spark, sf_tiny, landing, ids[len(ids) // 2], ids[-1] + 1)
+    board = streams.stream_departure_board_job(spark, sf_tiny, landing)
+    live = batch.live_departure_board_job(spark, sf_tiny)
+    cols = live.columns
+    got = sorted(tuple(str(x) for x in r) for r in board.select(*cols).collect())
+    want = sorted(tuple(str(x) for x in r) for r in live.collect())
+    assert got == want and len({r.as_of for r in board.collect()}) == 1
