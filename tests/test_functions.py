@@ -72,3 +72,44 @@ def test_laea_matches_published_example(spark):
     x, y = geo.laea_europe(F.col("lat"), F.col("lon"))
     row = df.select(x.alias("x"), y.alias("y")).first()
     assert abs(row.x - 3962799.45) < 0.01 and abs(row.y - 2999718.85) < 0.01
+
+
+def python_service_seconds(text):
+    """Plain-Python reading of a service time, for comparison."""
+    if text is None:
+        return None, False
+    t = text.strip(" ")
+    if t == "":
+        return None, False
+    parts = t.split(":")
+    if 1 <= len(parts) <= 3 and all(p.isascii() and p.isdigit() for p in parts):
+        nums = [int(p) for p in parts]
+        if len(nums) == 1:
+            value = nums[0]
+        elif len(nums) == 2:
+            value = nums[0] * 3600 + nums[1] * 60
+        else:
+            value = nums[0] * 3600 + nums[1] * 60 + nums[2]
+        return (value, False) if value < 2 ** 31 else (None, True)
+    return None, True
+
+
+def test_service_time_parsing_matches_python(spark):
+    from hypothesis import given, settings, strategies as st
+    samples = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.one_of(
+        st.none(),
+        st.from_regex(r"\A ?[0-9]{1,3}(:[0-9]{1,2}){0,3} ?\Z", fullmatch=True),
+        st.text(alphabet=" 0123456789:-+.a", max_size=9)))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    df = spark.createDataFrame([(s,) for s in samples], "v string")
+    rows = df.select("v", times.service_seconds("v").alias("s"), times.service_time_invalid("v").alias("bad")).collect()
+    for r in rows:
+        value, bad = python_service_seconds(r.v)
+        assert r.s == value, r.v
+        assert bool(r.bad) == bad, r.v
