@@ -281,8 +281,10 @@ def latest_trip_updates(parsed: DataFrame) -> DataFrame:
     Columns: snapshot_id, header_time, trip_id, updates.
     """
     ok = accepted(parsed)
-    newest = ok.select(F.max("snapshot_id").alias("snapshot_id"))
-    tu = trip_update_entities(ok.join(newest, "snapshot_id", "left_semi"))
+    # A scalar subquery: the newest id becomes a literal filter at run time, so
+    # Parquet statistics of an id-clustered log skip all other files.
+    newest = ok.select(F.max("snapshot_id")).scalar()
+    tu = trip_update_entities(ok.where(F.col("snapshot_id") == newest))
     last = tu.groupBy("snapshot_id", "header_time", "trip_id").agg(
         F.max_by("updates", "entity_index").alias("updates"))
     return last

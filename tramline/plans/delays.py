@@ -44,12 +44,14 @@ class Delays:
     def profile(self) -> DataFrame:
         tt = self.tt
         return self.ws.staged("history/profile", lambda: history.schedule_profile(
-            tt.stop_times(), tt.trips(), tt.stops(), tt.routes(), tt.services()))
+            tt.stop_times(), tt.trips(), tt.stops(), tt.routes(), tt.services()),
+            cluster_by=("route_id", "stop_id", "stop_sequence"))
 
     # realtime side
     def observations(self) -> DataFrame:
         return self.ws.staged("history/observations",
-                              lambda: history.delay_observations(self.rt.updates(), self.profile()))
+                              lambda: history.delay_observations(self.rt.updates(), self.profile()),
+                              cluster_by=("start_date", "route_id"))
 
     def calendared(self) -> DataFrame:
         return history.arrival_parts(self.observations())

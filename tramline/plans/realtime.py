@@ -32,7 +32,8 @@ class Realtime:
 
     def parsed(self) -> DataFrame:
         """Every document classified and parsed once (the accepted log plus rejects)."""
-        return self.ws.staged("realtime/parsed", lambda: realtime.parse_snapshots(self.snapshots()))
+        return self.ws.staged("realtime/parsed", lambda: realtime.parse_snapshots(self.snapshots()),
+                              cluster_by=("snapshot_id",))
 
     def flat(self) -> DataFrame:
         return realtime.flatten_updates(self.parsed())
@@ -43,7 +44,8 @@ class Realtime:
 
     def updates(self) -> DataFrame:
         """Distinct delay reports with timetable route ids (the update history)."""
-        return self.ws.staged("realtime/updates", lambda: realtime.update_history(self.flat(), self.route_lookup()))
+        return self.ws.staged("realtime/updates", lambda: realtime.update_history(self.flat(), self.route_lookup()),
+                              cluster_by=("start_date", "route_id", "trip_id"))
 
     def latest_header_time(self) -> int | None:
         """Header time, in epoch seconds, of the accepted snapshot with the highest id."""

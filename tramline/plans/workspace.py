@@ -30,13 +30,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                   cluster_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet, replacing what is at ``path``.
 
-    With ``partition_by``, rows are first range-partitioned on ``cluster_by``
-    (which should start with the partition columns): each task then covers a
-    contiguous key range, so it writes files for one or two partition values
-    instead of one file per partition value, and a large partition value is
-    still spread over several tasks.
+    Rows are first range-partitioned on ``cluster_by`` when given.  Each task
+    then covers a contiguous key range: with ``partition_by`` (which should
+    lead ``cluster_by``) it writes files for one or two partition values
+    instead of one file per value, and a large value is still spread over
+    several tasks; without it, each file holds a narrow key range, so Parquet
+    min/max statistics let filters on the leading key skip whole files.
     """
-    if partition_by and cluster_by:
+    if cluster_by:
         df = df.repartitionByRange(*cluster_by)
     writer = df.write.mode("overwrite")
     if partition_by:
