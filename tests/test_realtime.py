@@ -171,6 +171,6 @@ def test_month_export_uses_local_month(spark):
                                                                      for i in range(20)]
     snaps = spark.createDataFrame(rows, "snapshot_id long, received_at timestamp, data string")
     got = [(r.member_name, r.snapshot_id) for r in
-           snapshot_month_export(spark, snaps, 2024, 3, 10, None).orderBy("snapshot_id").collect()]
+           snapshot_month_export(snaps, 2024, 3, 10).orderBy("snapshot_id").collect()]
     assert got == [("0.json", 15), ("10.json", 108), ("20.json", 118)]
-    assert snapshot_month_export(spark, snaps, 2024, 5, 10, None).count() == 0
+    assert snapshot_month_export(snaps, 2024, 5, 10).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,7 +168,7 @@ def feed_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     tt = Timetable.of(spark, source_dir)
     kept = kept_raw_rows(tt)
     decision = feeds.export_columns({file: tt.deduped(file) for file in FILES})
-    out = tt.ws.path("exports/gtfs")
+    out = tt.ws.path(f"exports/gtfs/{uuid.uuid4().hex}")
     export_feeds(kept, decision, out)
     parts = []
     for file in FILES:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tramline.operators import board, realtime
 from tramline.operators.ranking import global_positions
 from tramline.plans.timetable import Timetable, board_services
-from tramline.plans.workspace import Workspace, write_parquet
+from tramline.plans.workspace import Workspace
 from tramline.sources.catalog import REALTIME_TABLE
 
 LOCAL_ZONE = "Europe/Dublin"
@@ -90,14 +90,11 @@ def snapshot_sizes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return realtime.snapshot_sizes(Realtime.of(spark, source_dir).parsed())
 
 
-def snapshot_month_export(spark: SparkSession, snaps: DataFrame, year: int, month: int, every: int,
-                          path: str | None) -> DataFrame:
+def snapshot_month_export(snaps: DataFrame, year: int, month: int, every: int = 10) -> DataFrame:
     """Every ``every``-th snapshot received in a local month, numbered by id from 0.
 
     The month's bounds are converted to UTC instants, so the filter prunes the
     Parquet scan; only ids are numbered, then the payloads are joined back.
-    When ``path`` is given the selection is written there as one archive
-    folder; an empty month writes nothing.
     """
     first = dt.datetime(year, month, 1)
     last = dt.datetime(year + (month == 12), month % 12 + 1, 1)
@@ -105,21 +102,23 @@ def snapshot_month_export(spark: SparkSession, snaps: DataFrame, year: int, mont
     hi = F.to_utc_timestamp(F.lit(last.isoformat(sep=" ")), LOCAL_ZONE)
     ids = snaps.where((F.col("received_at") >= lo) & (F.col("received_at") < hi)).select("snapshot_id")
     numbered = global_positions(ids, ["snapshot_id"], "i").where(F.col("i") % every == 0)
-    picked = numbered.join(snaps.select("snapshot_id", "data"), "snapshot_id").select(
+    return numbered.join(snaps.select("snapshot_id", "data"), "snapshot_id").select(
         F.concat(F.col("i").cast("string"), F.lit(".json")).alias("member_name"), "snapshot_id",
         F.col("data").alias("document"))
-    if path is not None and not picked.isEmpty():
-        write_parquet(picked, path)
-        return spark.read.parquet(path)
-    return picked
 
 
 def snapshot_month_export_job(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 3,
                               every: int = 10) -> DataFrame:
-    """Every tenth snapshot received in a local month, written as one archive folder."""
+    """Every tenth snapshot received in a local month, written as one archive folder.
+
+    The archive is staged (reused on rerun); an empty month writes nothing.
+    """
     rt = Realtime.of(spark, source_dir)
-    return snapshot_month_export(spark, rt.snapshots(), year, month, every,
-                                 rt.ws.path(f"exports/snapshots/{year:04d}-{month:02d}"))
+    picked = snapshot_month_export(rt.snapshots(), year, month, every)
+    name = f"exports/snapshots/{year:04d}-{month:02d}"
+    if rt.ws.is_staged(name) or not picked.isEmpty():
+        return rt.ws.staged(name, lambda: picked)
+    return picked
 
 
 def route_id_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:

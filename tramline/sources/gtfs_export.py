@@ -59,7 +59,7 @@ def column_sets(exported: DataFrame) -> dict[str, dict[tuple[str, ...], list[str
 
 
 def export_feeds(kept: dict[str, DataFrame], exported: DataFrame, out_dir: str) -> None:
-    """Write every file of every feed as GTFS CSV under ``out_dir``.
+    """Write every file of every feed as GTFS CSV under ``out_dir``, which must not hold them yet.
 
     ``kept`` maps files to their kept raw rows (text cells, ``feed_path``,
     ``row_num``); ``exported`` is the export-column decision per feed.
@@ -79,7 +79,7 @@ def export_feeds(kept: dict[str, DataFrame], exported: DataFrame, out_dir: str)
             part = df if feeds is None else df.where(F.col("feed_path").isin(feeds))
             (part.repartition("feed_path").sortWithinPartitions("feed_path", *_order(file, list(columns)))
              .select("feed_path", *columns)
-             .write.mode("overwrite" if i == 0 else "append").partitionBy("feed_path")
+             .write.mode("errorifexists" if i == 0 else "append").partitionBy("feed_path")
              .option("header", True).option("emptyValue", "").option("nullValue", "")
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .csv(f"{out_dir.rstrip('/')}/{file}.txt"))
