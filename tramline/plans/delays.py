@@ -18,7 +18,7 @@ from tramline.operators import history, realtime, traffic
 from tramline.operators.ranking import global_positions
 from tramline.functions.text import parse_gtfs_date
 from tramline.plans.realtime import Realtime, live_departure_board_job, local_wall_clock
-from tramline.plans.workspace import Workspace, path_exists
+from tramline.plans.workspace import Workspace, path_exists, run_concurrently
 from tramline.sources.catalog import SITE_TABLE, VOLUME_TABLE
 
 TRAINING_COLUMNS = ["route_id", "stop_id", "start_date", "start_time", "arrival_time", "timestamp", "stop_sequence",
@@ -218,8 +218,8 @@ def train_traffic_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
     hours = d.site_hours()
     train = hours.where(F.col("day") < TRAFFIC_TRAIN_DAYS_BELOW)
     test = hours.where(F.col("day") >= TRAFFIC_TRAIN_DAYS_BELOW)
-    model = d.model("traffic_evaluation", lambda: traffic_model.fit_traffic_model(train))
-    d.traffic_model()
+    model, _ = run_concurrently([lambda: d.model("traffic_evaluation", lambda: traffic_model.fit_traffic_model(train)),
+                                 d.traffic_model])
     return model.transform(test).select("site", "end_time", "avg_vol", "prediction")
 
 
@@ -293,10 +293,10 @@ def train_delay_model_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def blend_predictions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Equal-weight blend of the delay model and a shallower, slower-learning boosted model."""
     d = Delays.of(spark, source_dir)
-    first = d.delay_model()
-    second = d.model("delay_second", lambda: delay_model.fit_delay_model(
+    d.training()
+    first, second = run_concurrently([d.delay_model, lambda: d.model("delay_second", lambda: delay_model.fit_delay_model(
         d.split().where(F.col("split") == "train").drop("split"), d.site_fit(),
-        delay_model.gbt(rounds=100, step=0.1, depth=4, seed=7)))
+        delay_model.gbt(rounds=100, step=0.1, depth=4, seed=7)))])
     test = d.split().where(F.col("split") == "test").drop("split")
     key = ["route_id", "stop_id", "stop_sequence", "timestamp", "arrival"]
     a = first.transform(test).select(*test.columns, F.col("prediction").alias("first"))
