@@ -49,9 +49,10 @@ class Delays:
 
     # realtime side
     def observations(self) -> DataFrame:
-        return self.ws.staged("history/observations",
-                              lambda: history.delay_observations(self.rt.updates(), self.profile()),
-                              cluster_by=("start_date", "route_id"))
+        def build() -> DataFrame:
+            updates, profile = run_concurrently([self.rt.updates, self.profile])
+            return history.delay_observations(updates, profile)
+        return self.ws.staged("history/observations", build, cluster_by=("start_date", "route_id"))
 
     def calendared(self) -> DataFrame:
         return history.arrival_parts(self.observations())
@@ -80,8 +81,10 @@ class Delays:
         return self.model("traffic", lambda: traffic_model.fit_traffic_model(self.site_hours()))
 
     def observations_with_traffic(self) -> DataFrame:
-        return self.ws.staged("history/observations_traffic", lambda: traffic_model.predict_volume(
-            self.traffic_model(), self.calendared(), "lat", "lon", "arr_hour", "arr_dow"))
+        def build() -> DataFrame:
+            _, model = run_concurrently([self.observations, self.traffic_model])
+            return traffic_model.predict_volume(model, self.calendared(), "lat", "lon", "arr_hour", "arr_dow")
+        return self.ws.staged("history/observations_traffic", build)
 
     def training_history(self) -> DataFrame:
         """Per history key: mean arrival minutes and mean predicted volume of rows within limits."""

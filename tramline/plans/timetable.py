@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators import board, feeds, geometry, timetable
 from tramline.operators.dedupe import first_rows
-from tramline.plans.workspace import Workspace
+from tramline.plans.workspace import Workspace, run_concurrently
 from tramline.sources.catalog import FILES
 
 DEFAULT_AS_OF = "2024-03-13 08:00:00"
@@ -43,9 +43,11 @@ class Timetable:
             self.raw("trips"), self.raw("routes")), ("feed_path",), cluster_by=("feed_path", "trip_id"))
 
     def classified_stop_times(self) -> DataFrame:
-        return self.ws.staged("typed/stop_times", lambda: timetable.classify_stop_times(
-            self.raw("stop_times"), self.trips(), self.stops()), ("feed_path",),
-            cluster_by=("feed_path", "trip_id", "stop_sequence"))
+        def build() -> DataFrame:
+            run_concurrently([self.classified_trips, self.classified_stops])
+            return timetable.classify_stop_times(self.raw("stop_times"), self.trips(), self.stops())
+        return self.ws.staged("typed/stop_times", build, ("feed_path",),
+                              cluster_by=("feed_path", "trip_id", "stop_sequence"))
 
     def classified_calendar(self) -> DataFrame:
         return self.ws.staged("typed/calendar", lambda: timetable.classify_calendar(self.raw("calendar")),
