@@ -122,3 +122,13 @@ def test_regression_metrics_agree_with_mllib(spark):
     for metric, value in (("mae", ours.mae), ("mse", ours.mse), ("r2", ours.r2)):
         ref = RegressionEvaluator(labelCol="y", predictionCol="p", metricName=metric).evaluate(df)
         assert abs(ref - value) < 1e-9, metric
+
+
+def test_trip_stop_means_join_back(spark):
+    rows = [("t", "s", 0, 60, 0), ("t", "s", 0, 120, 0), ("t", "s", 0, 5000, 0), ("u", "s", 1, -60, 0)]
+    cal = spark.createDataFrame(rows, "trip_id string, stop_id string, arr_dow int, arrival int, departure int")
+    means = history.trip_stop_means(cal)
+    got = {(r.trip_id, r.arr_dow): (r.arrival_mean, r.n_obs) for r in means.collect()}
+    assert got == {("t", 0): (1.5, 2), ("u", 1): (-1.0, 1)}
+    joined = history.with_trip_stop_means(cal, means).collect()
+    assert len(joined) == 4 and {r.arrival_mean for r in joined} == {1.5, -1.0}
