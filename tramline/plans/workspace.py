@@ -82,11 +82,11 @@ class Workspace:
         return df
 
 
-def run_concurrently(steps: Sequence[Callable[[], object]], workers: int = 4) -> list:
-    """Run independent Spark actions from several driver threads.
+def run_concurrently(steps: Sequence[Callable[[], object]], workers: int = 8) -> list:
+    """Run independent Spark actions from several driver threads (at most ``workers``).
 
     Each small job leaves most cores idle; submitting independent jobs at once
     lets the scheduler fill them.  Steps must not depend on each other.
     """
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(steps)))) as pool:
         return [f.result() for f in [pool.submit(step) for step in steps]]
