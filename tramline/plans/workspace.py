@@ -49,6 +49,10 @@ class Workspace:
     """Raw tables under ``source_dir`` and staged tables under ``stage_dir``."""
 
     def __init__(self, spark: SparkSession, source_dir: str, stage_dir: str | None = None):
+        # Instants are computed in UTC and local zones are passed explicitly;
+        # wall-clock texts (traffic hours) must not shift through a session zone.
+        if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.stage_dir = (stage_dir or stage_root(spark, self.source_dir)).rstrip("/")
