@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.llm.bpe import BpeColumns
+from tramline.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources
 from tramline.llm.quality_rules import apply_rules
 from tramline.llm.text import words
+from tramline.llm.topk_search import nearest
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -32,7 +34,7 @@ def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     mixed = mix_sources(docs, fixed_weights(docs, SOURCE_WEIGHTS))
     return (mixed.select("doc_id", "size", "source_size", "target", "taken",
                          F.get("uses", F.lit(0))["position"].alias("position"))
-            .repartitionByRange("position").sortWithinPartitions("position", "doc_id"))
+            .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"))
 
 
 def encode_documents(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -59,3 +61,20 @@ def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return apply_rules(table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "failed_rule")
+
+
+def identify_document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main language of every text, learned from three quarters of the documents."""
+    docs = table(spark, source_dir, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"))
+    model = learn_languages(docs.where(~F.coalesce("held_out", F.lit(False))))
+    main = F.get("languages", F.lit(0))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", F.coalesce(main["lang"], F.lit(UNKNOWN)).alias("lang_pred"),
+        F.coalesce(main["share"], F.lit(0.0)).alias("score"), "languages")
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
