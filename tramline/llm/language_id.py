@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tramline.llm.text import text_blocks, utf8
+
 GRAM_BITS = 16
 ROUNDS = 10
 BLOCK_VALUES = 1 << 22
@@ -30,9 +32,7 @@ def grams(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarra
     Everything but a to z and bytes of longer characters separates words; a
     word's grams include the blanks around it.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1][first:last + 1]
-    own = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    ends = offsets[1:].astype(np.int64) - offsets[0]
+    own, ends = utf8(texts, first, last)
     # a blank in front of every row keeps words apart and gives each word one to begin with
     starts = np.concatenate(([0], ends[:-1]))
     letters = np.insert(_LETTER[own], starts, 32)
@@ -47,16 +47,6 @@ def grams(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarra
     return code, word_starts, rows + first
 
 
-def blocks(texts: pa.Array, bytes_each: int) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``bytes_each`` bytes."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + bytes_each, side="right")) - 1)
-        yield at, min(end, len(texts))
-        at = end
-
-
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of every gram in each, from all rows with a language.
 
@@ -69,7 +59,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
             texts, names = batch.columns
             names = np.array(names.to_pylist(), object)
             known, which = np.unique(names.astype(str), return_inverse=True)
-            for first, last in blocks(texts, BLOCK_VALUES):
+            for first, last in text_blocks(texts, BLOCK_VALUES):
                 code, words, rows = grams(texts, first, last)
                 if not len(code):
                     continue
@@ -138,7 +128,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray], tex
     def identify(texts: pa.Array) -> pa.Array:
         answers: list[list[dict]] = [[] for _ in range(len(texts))]
         texts = texts.fill_null("")
-        for first, last in blocks(texts, BLOCK_VALUES // len(names)):
+        for first, last in text_blocks(texts, BLOCK_VALUES // len(names)):
             code, words, rows = grams(texts, first, last)
             if not len(code):
                 continue

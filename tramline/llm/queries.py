@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.llm.bpe import BpeColumns
+from tramline.llm.jaccard_join import similar_documents
 from tramline.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources
+from tramline.llm.quality_classifier import score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules
 from tramline.llm.text import words
 from tramline.llm.topk_search import nearest
@@ -78,3 +80,22 @@ def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all others."""
     vectors = table(spark, source_dir, "embeddings").select("vec_id", "embedding")
     return nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def good_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents labelled good: of high quality and not toxic."""
+    return table(spark, source_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int").alias("good"))
+
+
+def classify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability that each document is good training text, and whether it is kept."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "source", "lang")
+    model = train_quality_model(docs, good_labels(spark, source_dir))
+    return score_quality(docs, model).select(
+        "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate class and number of similar texts of every document."""
+    return similar_documents(table(spark, source_dir, "documents").select("doc_id", "text"))

@@ -6,6 +6,7 @@ control characters from tab to carriage return.  A null text has no words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
@@ -64,3 +65,20 @@ def row_blocks(offsets: np.ndarray, most: int = 1 << 20) -> list[tuple[int, int]
         blocks.append((at, min(end, rows)))
         at = blocks[-1][1]
     return blocks
+
+
+def text_blocks(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive row ranges of about ``most`` bytes each of a string column without nulls."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, side="right")) - 1)
+        yield at, min(end, len(texts))
+        at = end
+
+
+def utf8(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of rows ``first`` to ``last`` one after the other, and where each row ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset + first:texts.offset + last + 1]
+    return (np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]],
+            offsets[1:].astype(np.int64) - offsets[0])
