@@ -19,6 +19,7 @@ from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources
 from tramline.llm.quality_classifier import score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules
+from tramline.llm.substring_dedup import cut_repeats
 from tramline.llm.text import words
 from tramline.llm.topk_search import nearest
 
@@ -99,3 +100,11 @@ def classify_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate class and number of similar texts of every document."""
     return similar_documents(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def cut_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds."""
+    return cut_repeats(table(spark, source_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,11 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.llm.bpe import tokenize
+from tramline.llm.jaccard_join import similar_documents
 from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources, training_order
+from tramline.llm.quality_classifier import score_quality, train_quality_model
+from tramline.llm.queries import good_labels
 from tramline.llm.text import words
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+GOOD_FROM = 0.5
+
+
+def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents that the quality classifier does not reject."""
+    model = train_quality_model(docs, good_labels(spark, source_dir))
+    return score_quality(docs, model).where(F.col("quality_score") >= GOOD_FROM).select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -24,6 +34,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     return dedup_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Of documents that are near duplicates of each other, the one with the smallest id.
+
+    Documents without an id and rows that repeat one stay only if they are alone or first in their class.
+    """
+    classes = similar_documents(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
+    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in training order, as often as the mix takes them.
 
