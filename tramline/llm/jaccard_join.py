@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramline.llm.text import flat, row_blocks, word_hashes, written
+from tramline.llm.text import flat, mixed, row_blocks, word_hashes, written
 
 GRAM_WORDS = 5
 DEPTH = 3
@@ -29,14 +29,6 @@ SMALL_BUCKET = 200
 SIGNATURE = 32
 SETTLED, SUGGESTED = 0.7, 0.5
 BLOCK_SETS = 1000
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(x: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit hash of 64-bit numbers."""
-    x = (x ^ np.uint64(seed * 0x632BE59BD9B4E019 % (1 << 64))) * _ODD
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
 
 
 def gram_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,26 +136,29 @@ def buckets(rows: DataFrame, level: int = 0) -> DataFrame:
 def suggestions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of sets (a, b) that connect all whose signatures are alike, a bucket at a time.
 
-    A set that is not settled yet is compared with the whole bucket.  Those
-    very close to it are settled with it: whatever is similar to them is near
-    enough to it to be paired with it as well.
+    A set that is not settled yet is compared with the whole bucket and joined
+    with all that are near.  Those very close to it are settled with it, as
+    whatever is similar to them is near enough to it to be joined as well.
+    There are fewer pairs than sets, however dense the bucket is.
     """
     for bucket in groups(batches, "bucket"):
         sets, first = np.unique(bucket["set"].to_numpy(), return_index=True)
         if len(sets) < 2:
             continue
         signs = np.frombuffer(b"".join(bucket["signature"].to_pylist()), np.uint16).reshape(-1, SIGNATURE)[first]
-        settled, pairs = np.zeros(len(sets), bool), []
+        settled, root = np.zeros(len(sets), bool), np.arange(len(sets))
         for k in range(len(sets)):
             if settled[k]:
                 continue
             alike = (signs == signs[k]).mean(axis=1)
             settled |= alike >= SETTLED
-            near = np.flatnonzero(alike >= SUGGESTED)
-            pairs.append(np.stack([np.full(len(near), sets[k]), sets[near]])[:, near != k])
-        a, b = np.concatenate(pairs, axis=1)
-        if len(a):
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            joined = np.unique(root[alike >= SUGGESTED])
+            root[np.isin(root, joined)] = joined[0]
+            if not root.any():
+                break
+        apart = root != np.arange(len(sets))
+        if apart.any():
+            yield pa.RecordBatch.from_arrays([pa.array(sets[apart]), pa.array(sets[root[apart]])], ["a", "b"])
 
 
 def components(edges: DataFrame) -> DataFrame:

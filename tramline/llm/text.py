@@ -19,6 +19,13 @@ from tramline.session import checkpoint_root
 BLANKS = " \t\n\x0b\x0c\r"
 
 
+def mixed(x: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of 64-bit numbers."""
+    x = (x ^ np.uint64(seed * 0x632BE59BD9B4E019 % (1 << 64))) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(29))
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))
