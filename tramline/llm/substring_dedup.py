@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramline.llm.jaccard_join import mixed
+from tramline.llm.text import mixed, row_blocks
 
 ANCHOR = 16
 BLOCK_BYTES = 4 << 20
-BLOCKS_PER_BUCKET = 12
+BLOCKS_PER_BUCKET = 3
 INDEX_BYTES = 1 << 21
 NO_ID = np.iinfo(np.int64).max
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64), 21)
@@ -51,6 +51,17 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.arange(sizes.sum()) + np.repeat(starts - begins, sizes), begins
 
 
+def string_names(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each string of bytes, some strings at a time."""
+    names = np.zeros(len(starts), np.uint64)
+    for first, last in row_blocks(np.append(0, np.cumsum(sizes))):
+        at, begins = spread(starts[first:last], sizes[first:last])
+        place = np.arange(len(at)) - np.repeat(begins, sizes[first:last])
+        names[first:last] = np.add.reduceat(
+            _BYTE[text[at]] * _PLACE[place % 4096] + (place // 4096).astype(np.uint64), begins)
+    return names
+
+
 @dataclass
 class Strings:
     """Runs of windows with one anchor: first window, number of windows, row and anchor of each."""
@@ -118,10 +129,7 @@ class Block:
             here = np.flatnonzero(self.home == bucket)
             self.several[here] |= np.unpackbits(np.frombuffer(bits, np.uint8), count=len(here)).astype(bool)
         self.strings = self.strings.take(self.several[np.searchsorted(self.anchors, self.strings.anchor)])
-        at, begins = spread(self.strings.start, self.strings.windows + self.length - 1)
-        place = np.arange(len(at)) - np.repeat(begins, self.strings.windows + self.length - 1)
-        content = _BYTE[self.text[at]] * _PLACE[place % 4096] + (place // 4096).astype(np.uint64)
-        names = np.add.reduceat(content, begins) if len(begins) else np.zeros(0, np.uint64)
+        names = string_names(self.text, self.strings.start, self.strings.windows + self.length - 1)
         _, first, self.same = np.unique(names ^ mixed(self.strings.anchor, 26), return_index=True, return_inverse=True)
         self.distinct = self.strings.take(first)
         self.owner = self.number[self.distinct.row]
@@ -234,9 +242,7 @@ def answer_strings(table: pa.Table, length: int) -> pa.Table:
     count = count.astype(np.int64)
     sizes = count + length - 1
     starts = np.cumsum(sizes) - sizes
-    place = np.arange(len(text)) - np.repeat(starts, sizes)
-    content = _BYTE[text] * _PLACE[place % 4096] + (place // 4096).astype(np.uint64)
-    names = np.add.reduceat(content, starts) if len(starts) else np.zeros(0, np.uint64)
+    names = string_names(text, starts, sizes)
     order = np.lexsort((owner, names, anchor))
     new = np.ones(len(order), bool)
     new[1:] = (names[order][1:] != names[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
