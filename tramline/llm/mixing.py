@@ -53,7 +53,7 @@ def source_targets(sizes: DataFrame, max_repeats: float) -> DataFrame:
     one row per source, never documents.
     """
     last = F.element_at("pieces", -1)
-    rows = sizes.withColumn("weight", last["before"] + last["area"]).withColumn(
+    rows = sizes.withColumn("weight", F.coalesce(last["before"] + last["area"], F.lit(0.0))).withColumn(
         "most", max_repeats * F.col("source_size"))
     soonest = Window.orderBy(F.try_divide("most", "weight").asc_nulls_last(), "source")
     before, after = soonest.rowsBetween(Window.unboundedPreceding, -1), soonest.rowsBetween(0, Window.unboundedFollowing)
