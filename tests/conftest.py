@@ -9,7 +9,7 @@ ROOT = str(Path(__file__).resolve().parent.parent)
 sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
 
-from tramline.session import build_session  # noqa: E402
+from tramline.session import build_session
 
 
 def data_root() -> str:

@@ -35,8 +35,7 @@ def trimmed_or_null(c) -> Column:
 
 def coordinate_text(c) -> Column:
     """Coordinate text with surrounding spaces and one leading '+' removed."""
-    t = F.trim(col_of(c))
-    return F.when(t.startswith("+"), F.substring(t, 2, 1 << 20)).otherwise(t)
+    return F.regexp_replace(F.trim(col_of(c)), r"^\+", "")
 
 
 def parse_decimal(c) -> Column:

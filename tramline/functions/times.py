@@ -23,7 +23,7 @@ def service_seconds(c) -> Column:
     t = F.trim(col_of(c))
 
     def part(pattern, i):
-        return F.regexp_extract(t, pattern, i).try_cast("long")
+        return F.regexp_extract(t, pattern, i).try_cast("double")
 
     secs = (
         F.when(t.rlike(HMS_PATTERN),

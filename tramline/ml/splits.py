@@ -15,13 +15,15 @@ def unit_hash(salt: str, columns: list[str]) -> Column:
 
 
 def sample_and_split(df: DataFrame, fraction: float = 1.0, test_size: float = 0.2,
-                     salt: str = "tramline") -> DataFrame:
+                     salt: str = "tramline", ignore: tuple[str, ...] = ()) -> DataFrame:
     """Keep each row with probability ``fraction`` and mark it 'test' with probability ``test_size``.
 
     The choice hashes the row's own values, so reruns and any partitioning
-    give the same split and identical rows fall on the same side.
+    give the same split and identical rows fall on the same side.  Columns that
+    a model or a floating-point mean fills can differ in the last digits
+    between runs; name them in ``ignore``.
     """
-    cols = df.columns
+    cols = [c for c in df.columns if c not in ignore]
     kept = df.where(unit_hash(f"{salt}:keep", cols) < F.lit(fraction)) if fraction < 1.0 else df
     return kept.withColumn("split", F.when(unit_hash(f"{salt}:test", cols) < F.lit(test_size), F.lit("test"))
                            .otherwise(F.lit("train")))

@@ -58,17 +58,18 @@ def predict_volume(model: PipelineModel, rows: DataFrame, lat: str, lon: str, ho
     return rows.join(scored, cond, "left").drop("_lat", "_lon", "_hour", "_dow")
 
 
-def cluster_sites(hours: DataFrame, k: int = 5, seed: int = 1, max_iter: int = 100) -> DataFrame:
+def cluster_sites(hours: DataFrame, k: int = 5, seed: int = 1, tolerance: float = 1e-7) -> DataFrame:
     """K-means of the distinct traffic sites on (lat, lon), with each cluster's centre.
 
     k is lowered to the number of distinct positions when there are fewer.
+    Iteration ends when no centre moves by more than ``tolerance`` degrees.
     Centres are recomputed as the mean of their assigned sites.
     """
     sites = hours.select("site", "lat", "lon").distinct()
     positions = sites.select("lat", "lon").distinct().count()
     k = max(1, min(k, positions))
     assembled = VectorAssembler(inputCols=["lat", "lon"], outputCol="xy").transform(sites)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="xy", predictionCol="cluster").fit(assembled)
+    model = KMeans(k=k, seed=seed, maxIter=1_000_000, tol=tolerance, featuresCol="xy", predictionCol="cluster").fit(assembled)
     labelled = model.transform(assembled).select("site", "lat", "lon", F.col("cluster").cast("int").alias("cluster"))
     centres = labelled.groupBy("cluster").agg(F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon"))
     return labelled.join(centres, "cluster").select("site", "lat", "lon", "cluster", "center_lat", "center_lon")

@@ -143,7 +143,7 @@ def export_columns(deduped: dict[str, DataFrame]) -> DataFrame:
 
 
 def _semi(df: DataFrame, keys: DataFrame, left: str, right: str) -> DataFrame:
-    k = keys.select(F.col(FEED).alias("_kf"), F.col(right).alias("_kv")).where(F.col("_kv").isNotNull())
+    k = keys.select(F.col(FEED).alias("_kf"), F.col(right).alias("_kv")).where(F.col("_kv").isNotNull()).distinct()
     return df.join(k, (df[FEED] == k["_kf"]) & (df[left] == k["_kv"]), "left_semi")
 
 

@@ -42,8 +42,10 @@ FEED_MESSAGE = T.StructType([
 HEADER_ONLY = T.StructType([
     T.StructField("header", T.StructType([T.StructField("timestamp", S)])),
     T.StructField("statusCode", S),
+    T.StructField("entity", S),
     T.StructField(CORRUPT, S),
 ])
+LAST_SECOND = 253402300799
 
 NORMAL_UPDATE = ("struct<stop_sequence:int,stop_id:string,has_arrival:boolean,arrival_delay:int,"
                  "has_departure:boolean,departure_delay:int>")
@@ -80,10 +82,10 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     entities with one spelling of every field.
 
     Validity depends only on the document being a JSON object with a header
-    object and an integer header timestamp.  A document the full parse
-    rejects is parsed again with a header-only schema: when that succeeds the
-    document is valid but its entities have an unexpected shape, and they are
-    left out.  The second parse runs only for rejected documents.
+    object and an integer header timestamp up to the year 9999.  A document the
+    full parse rejects is parsed again, header first and then entity by
+    entity, so an entity of unexpected shape costs only what cannot be read
+    in it.  The second parse runs only for rejected documents.
     """
     full = F.from_json("data", FEED_MESSAGE, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
     parsed = snapshots.select("snapshot_id", "received_at", "data", full.alias("j"))
@@ -96,14 +98,16 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     header = F.when(F.col("_full_ok"), F.col("j.header")).otherwise(F.col("h.header"))
     code = F.when(F.col("_full_ok"), F.col("j.statusCode")).otherwise(F.col("h.statusCode"))
     ts = header["timestamp"]
-    valid = is_object & header.isNotNull() & ts.isNotNull() & F.trim(ts).rlike(r"^-?[0-9]+$")
+    possible = F.coalesce(F.trim(ts).try_cast("long").between(-LAST_SECOND, LAST_SECOND), F.lit(False))
+    valid = is_object & header.isNotNull() & F.trim(ts).rlike(r"^-?[0-9]+$") & possible
+    one_by_one = F.transform(F.from_json("h.entity", T.ArrayType(S)), lambda e: F.from_json(e, _ENTITY))
     status = (F.when(is_object & (F.trim(code) == "429"), F.lit("rate_limited"))
               .when(valid, F.lit("ok")).otherwise(F.lit("invalid")))
     return parsed.select(
         "snapshot_id", "received_at", status.alias("status"),
         F.when(status == "ok", F.timestamp_seconds(F.trim(ts).try_cast("long"))).alias("header_time"),
-        F.when((status == "ok") & F.col("_full_ok"), F.transform(F.col("j.entity"), _normal_entity))
-        .alias("entities"))
+        F.when(status == "ok", F.transform(
+            F.when(F.col("_full_ok"), F.col("j.entity")).otherwise(one_by_one), _normal_entity)).alias("entities"))
 
 
 def snapshot_ingest(parsed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Detector rows are the largest input; a few junctions hold a large share of
 them.  The roll-up groups on (site, hour), so a hot site spreads over its
 hours, and the partial aggregate collapses the ~31 detectors of a site-hour
-before the shuffle.  The site list is broadcast only after a row-count check.
+before the shuffle.  How the site list is joined is left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -14,28 +14,22 @@ from pyspark.sql import functions as F
 
 from tramline.functions.cycles import cycle_x, cycle_y
 
-SITE_BROADCAST_ROWS = 1_000_000
 NUMERIC_VOLUME_COLUMNS = ["site", "detector", "sum_volume", "avg_volume", "weighted_avg", "weighted_var",
                           "weighted_std_dev"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join to the planner."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def site_hours(volumes: DataFrame, sites: DataFrame, broadcast_rows: int = SITE_BROADCAST_ROWS) -> DataFrame:
+def site_hours(volumes: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per site and hour end with summed counts, site position and calendar parts.
 
     Sites with a null id become site 0.  Volume rows join every site row with
     their id (a site listed twice doubles its rows).  Rows at position (0, 0)
     are dropped, then rows with a null among the used columns.  avg_vol is
-    the sum of the detectors' average volumes.
+    the sum of the detectors' average volumes.  An hour end in another format
+    has no calendar parts.
     """
     s = sites.select(F.coalesce(F.col("site_id"), F.lit(0)).alias("_site"),
                      F.col("site_description_lower").alias("site_desc"), F.col("region").alias("s_region"),
                      "lat", "lon")
-    s = bounded_broadcast(s, broadcast_rows)
     v = volumes.select("end_time", "site", "sum_volume", "avg_volume")
     j = v.join(s, v["site"] == s["_site"], "left")
     at_origin = F.coalesce((F.col("lat") == 0) & (F.col("lon") == 0), F.lit(False))
@@ -44,7 +38,7 @@ def site_hours(volumes: DataFrame, sites: DataFrame, broadcast_rows: int = SITE_
     rolled = clean.groupBy("site", "end_time").agg(
         F.sum("sum_volume").cast("bigint").alias("sum_vol"), F.sum("avg_volume").cast("bigint").alias("avg_vol"),
         F.min(F.struct("site_desc", "s_region", "lat", "lon")).alias("a"))
-    t = F.to_timestamp(F.col("end_time"), "yyyy-MM-dd HH:mm:ss.SSS")
+    t = F.try_to_timestamp(F.col("end_time"), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
     return rolled.select(
         "site", "end_time", "sum_vol", "avg_vol", F.col("a.lat").alias("lat"), F.col("a.lon").alias("lon"),
         F.col("a.site_desc").alias("site_desc"), F.col("a.s_region").alias("region"),

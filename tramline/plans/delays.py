@@ -24,6 +24,7 @@ from tramline.sources.catalog import SITE_TABLE, VOLUME_TABLE
 TRAINING_COLUMNS = ["route_id", "stop_id", "start_date", "start_time", "arrival_time", "timestamp", "stop_sequence",
                     "direction", "arr_dow", "arr_hour", "arrival", "shape_dist_traveled", "shape_dist_between",
                     "lat", "lon", "direction_angle", "arrival_mean", "p_mean_vol"]
+COMPUTED = ("arrival_mean", "p_mean_vol")
 TRAFFIC_TRAIN_DAYS_BELOW = 25
 
 
@@ -103,7 +104,7 @@ class Delays:
         return self.ws.staged("history/training", build)
 
     def split(self) -> DataFrame:
-        return sample_and_split(self.training(), 1.0, 0.2)
+        return sample_and_split(self.training(), 1.0, 0.2, ignore=COMPUTED)
 
     def delay_model(self) -> PipelineModel:
         def fit():
@@ -280,7 +281,7 @@ def sample_and_split_job(spark: SparkSession, source_dir: str, fraction: float =
                          test_size: float = 0.2) -> DataFrame:
     """Reproducible sample and hold-out of the training rows."""
     rows = Delays.of(spark, source_dir).training()
-    return sample_and_split(rows, fraction, test_size).select(
+    return sample_and_split(rows, fraction, test_size, ignore=COMPUTED).select(
         "route_id", "stop_id", "stop_sequence", "start_date", "timestamp", "split")
 
 

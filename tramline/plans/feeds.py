@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators import feeds, geometry
 from tramline.plans.timetable import Timetable
-from tramline.plans.workspace import run_concurrently, write_parquet
+from tramline.plans.workspace import read_written, run_concurrently, write_parquet
 from tramline.sources.catalog import FILES
 from tramline.sources.gtfs_export import export_feeds
 
@@ -78,11 +78,15 @@ def export_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _write_version(tt: Timetable, bundle: dict[str, DataFrame], label: str) -> dict[str, DataFrame]:
-    """Write a bundle as a new version of the feeds (files written concurrently) and read it back."""
-    paths = {file: tt.ws.path(f"versions/{label}/{file}") for file in bundle}
-    run_concurrently([lambda f=file, df=df: write_parquet(df, paths[f], ("feed_path",))
+    """Write a bundle as a new version of the feeds (files written concurrently) and read it back.
+
+    Every call has a folder of its own, so earlier versions stay readable.
+    """
+    version = uuid.uuid4().hex
+    paths = {file: tt.ws.path(f"versions/{label}-{version}/{file}") for file in bundle}
+    run_concurrently([lambda f=file, df=df: write_parquet(df, paths[f], ("feed_path",), ("feed_path", *FILES[f].key))
                       for file, df in bundle.items()])
-    return {file: tt.ws.spark.read.parquet(paths[file]).select(*df.columns) for file, df in bundle.items()}
+    return {file: read_written(tt.ws.spark, paths[file]).select(*df.columns) for file, df in bundle.items()}
 
 
 def drop_feeds_job(spark: SparkSession, source_dir: str, feed_paths: list[str] | None = None) -> DataFrame:

@@ -115,7 +115,7 @@ def snapshot_month_export_job(spark: SparkSession, source_dir: str, year: int =
     """
     rt = Realtime.of(spark, source_dir)
     picked = snapshot_month_export(rt.snapshots(), year, month, every)
-    name = f"exports/snapshots/{year:04d}-{month:02d}"
+    name = f"exports/snapshots/{year:04d}-{month:02d}-{every}"
     if rt.ws.is_staged(name) or not picked.isEmpty():
         return rt.ws.staged(name, lambda: picked)
     return picked

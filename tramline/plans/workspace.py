@@ -9,13 +9,17 @@ table, not from the raw files) and makes a rerun reuse earlier work.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tramline.session import stage_root
-from tramline.sources.catalog import read_table
+from tramline.sources.catalog import FILES, REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE, read_table
+
+SCHEMA_FILE = "_schema.json"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -43,6 +47,25 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    jvm = df.sparkSession.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
+    out = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    out.write(df.schema.json().encode())
+    out.close()
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """A table saved by ``write_parquet``, with the columns it had then.
+
+    An empty partitioned table has no files to take a schema from, and a folder
+    name such as ``feed_path=007`` would be read as a number.
+    """
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(f"{path}/{SCHEMA_FILE}")
+    stream = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(source)
+    schema = StructType.fromJson(json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+    stream.close()
+    return spark.read.schema(schema).parquet(path).select(*[f"`{c}`" for c in schema.names])
 
 
 class Workspace:
@@ -55,7 +78,8 @@ class Workspace:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self.stage_dir = (stage_dir or stage_root(spark, self.source_dir)).rstrip("/")
+        self.stage_dir = (stage_dir or stage_root(
+            spark, self.source_dir, [f.table for f in FILES.values()] + [REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE])).rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -79,9 +103,7 @@ class Workspace:
         path = self.path(name)
         if not (reuse and self.is_staged(name)):
             write_parquet(build(), path, partition_by, cluster_by)
-        df = self.spark.read.parquet(path)
-        for c in partition_by:
-            df = df.withColumn(c, df[c].cast("string"))
+        df = read_written(self.spark, path)
         self._frames[key] = df
         return df
 

@@ -19,16 +19,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "tramline",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the library is tuned for.
 
     Adaptive execution stays on so joins are re-planned from real sizes,
     small shuffle outputs are coalesced and skewed partitions are split.
+    ``shuffle_partitions`` is Spark's own setting unless given.
     Time is computed in UTC; local zones are passed to operators explicitly.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "tramline",
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -65,7 +67,29 @@ def code_version() -> str:
     return h.hexdigest()[:10]
 
 
-def stage_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder for tables staged from the raw tables in ``source_dir`` by this code."""
+def source_version(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
+    """Digest of the name, size and modification time of every file of the given tables."""
+    jvm = spark.sparkContext._jvm
+    h = hashlib.sha1()
+    for table in sorted(tables):
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{table}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            continue
+        found, files = fs.listFiles(path, True), []
+        while found.hasNext():
+            f = found.next()
+            files.append(f"{table} {f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+        h.update("\n".join(sorted(files)).encode())
+    return h.hexdigest()[:12]
+
+
+def stage_root(spark: SparkSession, source_dir: str, tables: list[str]) -> str:
+    """Folder for tables staged by this code from the files that ``source_dir`` holds now.
+
+    New, changed or removed files lead to a new folder, so staged tables are
+    reused for unchanged input and never outlive it.
+    """
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tramline-stage/{digest}-{code_version()}"
+    version = source_version(spark, source_dir, tables)
+    return f"{checkpoint_root(spark)}/tramline-stage/{digest}-{version}-{code_version()}"

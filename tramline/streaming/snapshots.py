@@ -24,7 +24,6 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("data", T.StringType()),
 ])
-WATERMARK = "6 hours"
 
 
 def snapshot_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -54,20 +53,27 @@ def accept_snapshots(stream: DataFrame, log_path: str, rejects_path: str, checkp
                .option("checkpointLocation", f"{checkpoint}/rejects").outputMode("append"))
 
 
-def stream_updates(stream: DataFrame, route_lookup: DataFrame, sink_path: str, checkpoint: str,
-                   watermark: str = WATERMARK) -> None:
-    """Append distinct delay reports, dropping repeats seen within the watermark.
+def stream_updates(stream: DataFrame, route_lookup: DataFrame, sink_path: str, checkpoint: str) -> None:
+    """Append distinct delay reports; each keeps the timestamp of its first snapshot.
 
-    The route lookup is static and has one row per key, so the stream-static
-    join needs no state; deduplication state is bounded by the watermark on
-    the documents' header time.
+    Within a micro-batch the report with the lowest snapshot id counts, whatever
+    order the rows arrive in.  Reports that an earlier batch has written are left
+    out, however long ago that was.  A batch writes a folder of its own, which
+    replaces what a failed attempt at the same batch left.
     """
-    flat = realtime.flatten_updates(realtime.parse_snapshots(stream))
-    matched = realtime.match_route_ids(flat, route_lookup).withColumn("route_id", F.col("matched_route_id"))
-    distinct = (matched.select(*realtime.UPDATE_KEY, "timestamp").withWatermark("timestamp", watermark)
-                .dropDuplicatesWithinWatermark(realtime.UPDATE_KEY))
-    run_to_end(distinct.writeStream.format("parquet").option("path", sink_path)
-               .option("checkpointLocation", checkpoint).outputMode("append"))
+    key = realtime.UPDATE_KEY
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        flat = realtime.flatten_updates(realtime.parse_snapshots(batch))
+        matched = realtime.match_route_ids(flat, route_lookup).withColumn("route_id", F.col("matched_route_id"))
+        new = matched.groupBy(*key).agg(F.min(F.struct("snapshot_id", "timestamp"))["timestamp"].alias("timestamp"))
+        if path_exists(batch.sparkSession, sink_path):
+            written = batch.sparkSession.read.schema(new.schema.add("batch", "long")).parquet(sink_path)
+            old = written.where(F.col("batch") < batch_id).select(*[F.col(c).alias(f"_{c}") for c in key])
+            new = new.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left_anti")
+        new.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+
+    run_to_end(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
