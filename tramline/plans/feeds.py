@@ -45,6 +45,8 @@ def feed_import_job(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: ws.staged("import/extra_columns", lambda: feeds.extra_column_catalog(raw)),
         lambda: ws.staged("import/placeholders", lambda: feeds.placeholder_parents(raw)),
         lambda: ws.staged("import/feed_names", lambda: feeds.feed_names(tt.raw("agency"), tt.raw("calendar"))),
+        lambda: ws.staged("typed/agency", lambda: tt.deduped("agency"), ("feed_path",)),
+        lambda: ws.staged("typed/calendar_dates", lambda: tt.deduped("calendar_dates"), ("feed_path",)),
         tt.stop_lines])
     run_concurrently([tt.trip_lines, tt.route_lines])
     return ws.staged("import/report", lambda: feeds.import_report(raw, tt.rejected()))

@@ -77,7 +77,8 @@ def export_feeds(kept: dict[str, DataFrame], exported: DataFrame, out_dir: str)
         groups = plans.get(file) or {tuple(spec.columns): None}
         for i, (columns, feeds) in enumerate(groups.items()):
             part = df if feeds is None else df.where(F.col("feed_path").isin(feeds))
-            (part.repartition("feed_path").sortWithinPartitions("feed_path", *_order(file, list(columns)))
+            (part.repartitionByRange("feed_path", *_order(file, list(columns)))
+             .sortWithinPartitions("feed_path", *_order(file, list(columns)))
              .select("feed_path", *columns)
              .write.mode("errorifexists" if i == 0 else "append").partitionBy("feed_path")
              .option("header", True).option("emptyValue", "").option("nullValue", "")
