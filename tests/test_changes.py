@@ -3,6 +3,7 @@
 All realtime documents and rows are made up for the tests.
 """
 
+import datetime as dt
 import json
 import tempfile
 
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tramline.functions.times import service_seconds
 from tramline.ml.splits import sample_and_split
+from tramline.operators.feeds import filter_tables
 from tramline.operators.realtime import flatten_updates, parse_snapshots, snapshot_sizes
 from tramline.operators.traffic import site_hours
 from tramline.plans.realtime import snapshot_ingest_job
 from tramline.plans.streams import stream_updates_job
 from tramline.plans.workspace import Workspace, read_written, write_parquet
 
+from feeds_fixture import FEED, bundle
+
 
 def document(header, *entities):
     return json.dumps({"header": {"timestamp": header}, "entity": list(entities)})
@@ -85,3 +89,13 @@ def test_stream_keeps_one_report_per_key_for_good(spark):
             "append").parquet(landing)
         reports = stream_updates_job(spark, source, landing).select(F.unix_timestamp("timestamp")).collect()
         assert [r[0] for r in reports] == [1709550002]
+
+
+def test_tables_filtered_by_feed_and_values(spark):
+    raw = bundle(spark)
+    some = {file: raw[file] for file in ("agency", "stops", "stop_times", "calendar_dates")}
+    found = filter_tables(some, F.col("feed_path") == FEED, {
+        "agency": {"agency_name": "COACH"}, "stops": {"stop_name": "oak", "location_type": 0},
+        "stop_times": {"stop_sequence": 2, "trip_id": "t2"}, "calendar_dates": {"date": dt.date(1999, 1, 1)}})
+    assert sorted((r.file, r.row_num) for r in found.collect()) == [
+        ("agency", 2), ("stop_times", 6), ("stop_times", 7), ("stop_times", 8), ("stops", 1)]

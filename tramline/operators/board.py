@@ -146,20 +146,6 @@ def trip_stops(stop_times: DataFrame, stops: DataFrame, ordered: bool = True) ->
     return out.orderBy(FEED, "trip_id", "stop_sequence") if ordered else out
 
 
-def filter_table(df: DataFrame, criteria: dict) -> DataFrame:
-    """Per-column filters: text columns match by case-insensitive substring,
-    other columns by equality; a null criterion is ignored; all are ANDed."""
-    types = dict(df.dtypes)
-    for column, value in criteria.items():
-        if value is None:
-            continue
-        if types[column] == "string":
-            df = df.where(F.lower(F.col(column)).contains(str(value).lower()))
-        else:
-            df = df.where(F.col(column) == F.lit(value))
-    return df
-
-
 def stop_search(stops: DataFrame, name: str | None = "oak", zone_id: str | None = None,
                 location_type: int | None = None) -> DataFrame:
     """Stops whose name contains ``name`` ignoring case, with exact zone and type filters."""

@@ -7,12 +7,13 @@ DataFrame of that file's rows; every table carries ``feed_path``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tramline.functions.text import is_blank, parse_gtfs_date
+from tramline.functions.text import gtfs_flag, is_blank, parse_gtfs_date, parse_int_or
 from tramline.operators.dedupe import repeated_rows
 from tramline.sources.catalog import FILES
 
@@ -207,3 +208,32 @@ def combine_batches(frames: Iterable[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def _matches(file: str, column: str, value: object) -> Column:
+    """Whether a raw cell matches ``value``, whose type says how the cell is read."""
+    if isinstance(value, str):
+        return F.lower(F.col(column)).contains(value.lower())
+    if isinstance(value, bool):
+        return gtfs_flag(column) == F.lit(value)
+    if isinstance(value, dt.date):
+        return parse_gtfs_date(column) == F.lit(value)
+    if file == "stops":
+        return parse_int_or(column, 0) == F.lit(value)
+    return F.trim(F.col(column)).try_cast("int") == F.lit(value)
+
+
+def filter_tables(kept: dict[str, DataFrame], in_feed: Column, criteria: dict[str, dict[str, object]]) -> DataFrame:
+    """Rows (feed_path, file, row_num) of all files in the chosen feeds that match every given column.
+
+    ``criteria`` maps files to column values.  Text matches when the cell
+    contains it, ignoring case; numbers, dates and flags match when equal.  A
+    file without criteria returns all its rows of those feeds.
+    """
+    parts = []
+    for file, rows in kept.items():
+        rows = rows.where(in_feed)
+        for column, value in criteria.get(file, {}).items():
+            rows = rows.where(_matches(file, column, value))
+        parts.append(rows.select(FEED, F.lit(file).alias("file"), "row_num"))
+    return union_all(parts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,6 +165,22 @@ def kept_raw_rows(tt: Timetable) -> dict[str, DataFrame]:
     return out
 
 
+BROWSED = {
+    "agency": {"agency_name": "coach"}, "stops": {"stop_name": "oak", "location_type": 0},
+    "routes": {"route_short_name": "1", "route_type": 3}, "calendar": {"monday": True},
+    "calendar_dates": {"date": dt.date(2024, 3, 18)}, "shapes": {"shape_pt_sequence": 10},
+    "trips": {"trip_headsign": "park", "direction_id": "0"}, "stop_times": {"stop_sequence": 1},
+    "transfers": {"transfer_type": 2}}
+
+
+def filter_tables_job(spark: SparkSession, source_dir: str, feed_paths: list[str] | None = None,
+                      criteria: dict[str, dict[str, object]] | None = None) -> DataFrame:
+    """Rows of every timetable file that match column values, in a set of feeds (default: bus feeds)."""
+    tt = Timetable.of(spark, source_dir)
+    in_feed = F.col("feed_path").endswith("_bus.zip") if feed_paths is None else F.col("feed_path").isin(feed_paths)
+    return feeds.filter_tables(kept_raw_rows(tt), in_feed, BROWSED if criteria is None else criteria)
+
+
 def feed_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the kept rows of every feed back out as GTFS text and count what each file holds.
 
