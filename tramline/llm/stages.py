@@ -35,12 +35,14 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of documents that are near duplicates of each other, the one with the smallest id.
+    """One document of each class of near duplicates.
 
-    Documents without an id and rows that repeat one stay only if they are alone or first in their class.
+    Rows are told apart by a hash of id and text, so missing and repeated ids
+    lose no text; of rows that repeat both, one stays.
     """
-    classes = similar_documents(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = similar_documents(rows, key="_row").where(F.col("_row") == F.col("class_id")).select("_row")
+    return rows.join(classes, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
