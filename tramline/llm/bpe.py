@@ -42,16 +42,14 @@ class State(dict):
     """Transitions by byte, filled in on first use.
 
     ``places`` lists, longest first, where an entry may still begin: the bytes
-    read since then, the entry before it and the entries not emitted yet.
-    ``rest`` is what to emit if the piece ends here.
+    read since then, the entry before it and the ids not emitted yet.
     """
 
     def __init__(self, coder: Transducer, places: tuple):
         super().__init__()
         self.coder, self.places = coder, places
-        self.rest = [coder.ranks[entry] for entry in places[-1][2]]
 
-    def __missing__(self, byte: int) -> tuple[State, list[int]]:
+    def __missing__(self, byte: int) -> tuple[State, tuple[int, ...]]:
         self[byte] = step = self.coder.follow(self.places, bytes([byte]))
         return step
 
@@ -115,36 +113,42 @@ class Transducer:
                     return False
         return True
 
-    def follow(self, places: tuple, byte: bytes) -> tuple[State, list[int]]:
-        """The state after one more byte, and the ids that are certain by then."""
-        going, ended = [], None
+    def ending(self, places: tuple, byte: bytes) -> tuple[bytes, tuple[int, ...]]:
+        """The entry that ``byte`` completes if the piece ends there, and all ids not emitted before."""
         for since, before, pending in places:
-            longer = since + byte
-            if ended is None and longer in self.ranks and self.stays(before, longer):
-                ended = (b"", longer, (*pending, longer))
-            if longer in self.beginnings:
-                going.append((longer, before, pending))
-        going.append(ended)
-        shared = 0
-        for entries in zip(*(place[2] for place in going)):
-            if len(set(entries)) > 1:
-                break
-            shared += 1
-        emitted = [self.ranks[entry] for entry in going[0][2][:shared]]
-        key = tuple((since, before, pending[shared:]) for since, before, pending in going)
-        if key not in self.states:
-            self.states[key] = State(self, key)
-        return self.states[key], emitted
+            entry = since + byte
+            rank = self.ranks.get(entry)
+            if rank is not None and self.stays(before, entry):
+                return entry, (*pending, rank)
+        raise ValueError(f"no entry for byte {byte!r}")
+
+    def follow(self, places: tuple, byte: bytes) -> tuple[State, tuple[int, ...]]:
+        """The state after one more byte, and the ids that are certain by then."""
+        entry, ids = self.ending(places, byte)
+        going = [(since + byte, before, pending) for since, before, pending in places
+                 if since + byte in self.beginnings]
+        shared = len(ids)
+        for _, _, pending in going:
+            shared = min(shared, len(pending))
+            while pending[:shared] != ids[:shared]:
+                shared -= 1
+        key = (*((since, before, pending[shared:]) for since, before, pending in going), (b"", entry, ids[shared:]))
+        state = self.states.get(key)
+        if state is None:
+            state = self.states[key] = State(self, key)
+        return state, ids[:shared]
 
     def encode(self, piece: bytes) -> list[int]:
+        """The ids of a piece of at least one byte."""
         if len(self.states) > STATES_KEPT:
             self.forget()
         state, ids = self.start, []
-        for byte in piece:
+        for byte in piece[:-1]:
             state, emitted = state[byte]
             if emitted:
                 ids += emitted
-        return ids + state.rest
+        ids += self.ending(state.places, piece[-1:])[1]
+        return ids
 
 
 class Pieces(dict):
