@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tramline.functions.text import gtfs_flag, is_blank, parse_gtfs_date, parse_int_or
 from tramline.operators.dedupe import repeated_rows
-from tramline.sources.catalog import FILES
+from tramline.sources.catalog import FILES, FileSpec
 
 FEED = "feed_path"
 
@@ -48,14 +48,15 @@ def classify_transfers(deduped_transfers: DataFrame, stops: DataFrame) -> DataFr
     return j.select(*t.columns, reason.alias("reject_reason"))
 
 
-def import_report(raw: dict[str, DataFrame], rejected: dict[str, DataFrame]) -> DataFrame:
+def import_report(raw: dict[str, DataFrame], rejected: dict[str, DataFrame],
+                  files: dict[str, FileSpec] = FILES) -> DataFrame:
     """Rows read, dropped as repeats, rejected and kept per feed and file.
 
     ``raw`` maps each file to its raw rows; ``rejected`` maps files that can
     reject rows to their deduplicated rows carrying ``reject_reason``.
     """
     parts = []
-    for file, spec in FILES.items():
+    for file, spec in files.items():
         counts = read_and_unique(raw[file], spec.key, file)
         if file in rejected:
             rej = (rejected[file].where(F.col("reject_reason").isNotNull())

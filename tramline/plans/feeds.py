@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tramline.operators import feeds, geometry
 from tramline.plans.timetable import Timetable
 from tramline.plans.workspace import read_written, run_concurrently, write_parquet
-from tramline.sources.catalog import FILES
+from tramline.sources.catalog import ARCHIVE_TABLE, FILES
 from tramline.sources.gtfs_export import export_feeds
+from tramline.sources.gtfs_files import archive_cells, archive_records
 
 PRUNE_FILES = ("stops", "routes", "calendar", "calendar_dates", "shapes", "trips", "stop_times", "transfers")
 AGENCY_FILES = ("agency",) + PRUNE_FILES
@@ -200,3 +201,17 @@ def feed_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
         parts.append(df.groupBy("feed_path").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(file).alias("file"), "feed_path", "rows"))
     return feeds.union_all(parts)
+
+
+def archive_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cell of every timetable file in the published feeds, zips and folders alike.
+
+    Cells are written as one raw table per file name; feeds that could not be
+    opened are listed in a table of their own.
+    """
+    ws = Timetable.of(spark, source_dir).ws
+    records = ws.staged("archives/records", lambda: archive_records(ws.raw(ARCHIVE_TABLE)))
+    ws.staged("archives/unopened", lambda: records.where(F.col("file").isNull()).select("feed_path"))
+    cells = ws.staged("archives/cells", lambda: archive_cells(records), ("file",),
+                      cluster_by=("file", "feed_path", "row_num"))
+    return cells.select("feed_path", "file", "row_num", "column_name", "value")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tramline.session import stage_root
-from tramline.sources.catalog import FILES, REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE, read_table
+from tramline.sources.catalog import (ARCHIVE_TABLE, FARE_FILES, FILES, REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE,
+                                      read_table)
 
 SCHEMA_FILE = "_schema.json"
 
@@ -79,7 +80,8 @@ class Workspace:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.stage_dir = (stage_dir or stage_root(
-            spark, self.source_dir, [f.table for f in FILES.values()] + [REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE])).rstrip("/")
+            spark, self.source_dir, [f.table for f in (*FILES.values(), *FARE_FILES.values())]
+            + [ARCHIVE_TABLE, REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE])).rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:

@@ -59,8 +59,22 @@ FILES: dict[str, FileSpec] = {spec.file: spec for spec in (
              ("min_transfer_time",)),
 )}
 
+# Files of fares and headways; they refer to routes and trips and are imported after them.
+FARE_FILES: dict[str, FileSpec] = {spec.file: spec for spec in (
+    FileSpec("fare_attributes", "gtfs_fare_attributes", ("fare_id",),
+             ("fare_id", "price", "currency_type", "payment_method", "transfers", "transfer_duration"),
+             ("transfer_duration",)),
+    FileSpec("fare_rules", "gtfs_fare_rules", ("fare_id", "route_id", "origin_id", "destination_id", "contains_id"),
+             ("fare_id", "route_id", "origin_id", "destination_id", "contains_id"),
+             ("route_id", "origin_id", "destination_id", "contains_id")),
+    FileSpec("frequencies", "gtfs_frequencies", ("trip_id", "start_time"),
+             ("trip_id", "start_time", "end_time", "headway_secs", "exact_times"),
+             ("exact_times",)),
+)}
+
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
+ARCHIVE_TABLE = "gtfs_archives"
 REALTIME_TABLE = "rt_snapshots"
 VOLUME_TABLE = "scats_volumes"
 SITE_TABLE = "scats_sites"
