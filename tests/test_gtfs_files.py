@@ -6,15 +6,19 @@ The feed files here are made up for the test.
 import os
 import tempfile
 import zipfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tramline.operators.dedupe import first_rows
-from tramline.sources.gtfs_export import export_feeds
-from tramline.sources.gtfs_files import scan_feeds
+from tramline.plans.round_trip import count_differences
+from tramline.sources.gtfs_files import raw_tables, scan_feeds
+from tramline.sources.gtfs_text import cell_rows, read_feeds, write_feeds
 from tramline.sources.traffic_files import scan_sites, scan_volumes
 from tramline.operators import feeds
 
+from feeds_fixture import bundle
+
 STOPS = ("﻿stop_id, stop_name,stop_lat,stop_lon,level_id,location_type\n"
          "S1,\"Main, St\",+53.1,-6.1,L1,0\n"
          "\n"
@@ -60,21 +64,34 @@ def test_scan_folder_and_zip(spark):
     assert tables["agency"].count() == 0
 
 
-def test_export_round_trip(spark):
-    from feeds_fixture import bundle
+def test_written_feeds_read_back_the_same(spark):
     raw = bundle(spark)
-    kept = {f: first_rows(df, feeds.FILES[f].key) for f, df in raw.items()}
-    decision = feeds.export_columns(kept)
+    rows = feeds.union_all(cell_rows(f, first_rows(df, feeds.FILES[f].key)) for f, df in raw.items())
+    odd = spark.createDataFrame([("007", "n", ' a "b",\r\nc\\ ', None, {"Level": "2", "empty": ""}), ("007", "m", "", " ", {})],
+                                "feed_path string, stop_id string, stop_name string, stop_desc string, extra_columns map<string,string>")
+    blank = [F.lit(None).cast("string").alias(c) for c in feeds.FILES["stops"].columns if c not in odd.columns]
+    rows = rows.unionByName(cell_rows("stops", odd.select("*", *blank)))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
-    export_feeds(kept, decision, out)
-    back = spark.read.option("header", True).csv(f"{out}/stops.txt")
-    got = {(r.feed_path, r.stop_id, r.stop_name) for r in back.collect()}
-    want = {(r.feed_path, r.stop_id, r.stop_name or "") for r in kept["stops"].collect()}
-    want = {(f, i, n if n else None) for f, i, n in want}
-    assert {(f, i, n if n else None) for f, i, n in got} == want
-    header = open([os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/routes.txt") for f in fs
-                   if f.endswith(".csv") and "rail" not in dp][0]).readline().strip().split(",")
-    assert "route_desc" not in header and header[:2] == ["route_id", "agency_id"]
+    write_feeds(rows, out)
+    tables = raw_tables(read_feeds(spark, out))
+    back = feeds.union_all(cell_rows(f, df) for f, df in tables.items())
+    assert count_differences(rows, back).where("differences > 0").count() == 0
+    stops = {r.stop_id: r for r in tables["stops"].where("feed_path = '007'").collect()}
+    assert stops["n"].stop_name == ' a "b",\r\nc\\ ' and stops["n"].extra_columns == {"Level": "2"}
+    assert stops["m"].stop_desc is None and stops["m"].stop_name == ""
+    header = {r.file: r.header for r in read_feeds(spark, out).where("feed_path = '007'").collect()}["stops"]
+    assert header == ["stop_id", "stop_name", "stop_lat", "stop_lon", "Level"]
+    parts = sorted(Path(f"{out}/feed_path=007/file=stops").glob("part-*"))
+    assert b"".join(p.read_bytes() for p in parts).startswith(b'"stop_id","stop_name"')
+
+
+def test_differences_count_lost_added_and_changed_rows(spark):
+    def rows(*names):
+        return spark.createDataFrame([("f", "agency", [i], {"agency_id": i, "agency_name": n}) for i, n in names],
+                                     "feed_path string, file string, place array<string>, cells map<string,string>")
+
+    got = count_differences(rows(("a", "A"), ("b", "B"), ("c", "C")), rows(("a", "A"), ("b", "x"), ("d", "D")))
+    assert got.first().differences == 3
 
 
 def test_traffic_csv(spark):

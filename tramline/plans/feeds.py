@@ -12,7 +12,6 @@ from tramline.operators import feeds, geometry
 from tramline.plans.timetable import Timetable
 from tramline.plans.workspace import read_written, run_concurrently, write_parquet
 from tramline.sources.catalog import ARCHIVE_TABLE, FILES
-from tramline.sources.gtfs_export import export_feeds
 from tramline.sources.gtfs_files import archive_cells, archive_records
 
 PRUNE_FILES = ("stops", "routes", "calendar", "calendar_dates", "shapes", "trips", "stop_times", "transfers")
@@ -182,27 +181,6 @@ def filter_tables_job(spark: SparkSession, source_dir: str, feed_paths: list[str
     return feeds.filter_tables(kept_raw_rows(tt), in_feed, BROWSED if criteria is None else criteria)
 
 
-def feed_export_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the kept rows of every feed back out as GTFS text and count what each file holds.
-
-    Only optional columns that some kept row fills are written.  The result
-    reads the written files back: one row per file and feed with the number
-    of data lines written.
-    """
-    tt = Timetable.of(spark, source_dir)
-    kept = kept_raw_rows(tt)
-    decision = feeds.export_columns({file: tt.deduped(file) for file in FILES})
-    out = tt.ws.path(f"exports/gtfs/{uuid.uuid4().hex}")
-    export_feeds(kept, decision, out)
-    parts = []
-    for file in FILES:
-        path = f"{out}/{file}.txt"
-        df = spark.read.option("header", True).csv(path)
-        parts.append(df.groupBy("feed_path").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(file).alias("file"), "feed_path", "rows"))
-    return feeds.union_all(parts)
-
-
 def archive_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cell of every timetable file in the published feeds, zips and folders alike.
 
