@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import codecs
 import hashlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -159,7 +160,7 @@ class Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), np.int32).tobytes()
+        ids = array("i", self.transducer.encode(piece.encode())).tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
