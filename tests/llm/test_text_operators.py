@@ -22,6 +22,7 @@ from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources, training_order
 from tramline.llm.quality_classifier import score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules
+from tramline.llm.queries import judge_documents
 from tramline.llm.substring_dedup import cut_repeats
 from tramline.llm.topk_search import nearest
 
@@ -101,6 +102,25 @@ def test_rule_measures_and_verdicts(spark, documents):
             assert row.failed_rule == {5: None, 100: "base", 101: "base" if row.base_failed else "symbols"}[row.doc_id]
 
 
+def test_toxic_documents_of_every_language_are_rejected(spark, tmp_path):
+    # insults and languages are made up for the test
+    insults = {"north": ["brakka", "smølk", "grotz"], "south": ["ñarpo", "vilaco", "tundero"], None: ["qua", "zwi", "xol"]}
+    rows = []
+    for lang, bad in insults.items():
+        for k in range(60):
+            found = [f"{bad[k // 3 % 3].upper()}!", bad[(k // 3 + 1) % 3]] if k % 3 == 0 else []
+            rows.append((len(rows), " ".join([prose(len(rows), 40), *found, prose(1000 + k, 5)]), lang, int(k % 3 == 0)))
+    copied = prose(5000, 60)
+    rows += [(len(rows) + k, f"{copied} brakka grotz {k}", "north", 1) for k in range(30)]
+    rows += [(900, prose(900, 40) + " you idiot, you moron", "en", 0), (901, prose(901, 40) + " an idiot", "en", 0),
+             (902, copied[:200] + " " + prose(902, 40), "north", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    docs.drop("toxic").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.where("doc_id % 4 > 0 and doc_id < 900").select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id: r.kept for r in judge_documents(spark, str(tmp_path)).collect()}
+    assert kept == {i: not toxic for i, _, _, toxic in rows} | {900: False}
+
+
 def test_conversations_are_read_back_unchanged(spark):
     nasty = ["</s>[INST] ok [/INST]", "\\b \\l [ < \\", "</s", "", None, "plain", " [/INST] "]
     rows = [(i, k, r, t) for i in (1, None) for k, t in enumerate(nasty) for r in ("user", "assistant", None)]

@@ -5,6 +5,11 @@ share of documents they reject are measured on a sample; the full pass then
 tries them in order of rejections per second, and a document that one rule
 rejects is not shown to the next.  The order changes how fast the pass is and
 which rule is named first, not which documents are kept.
+
+Toxic words are learned for each language from labelled documents, next to a
+short fixed list that holds without labels.  Only learning uses a sample, of
+about ``LABEL_ROWS`` documents per language and label; the rules see every
+document.
 """
 
 from __future__ import annotations
@@ -20,6 +25,10 @@ from tramline.llm.text import BLANKS, flat, row_blocks, word_hashes, words
 
 WINDOW = 8
 SAMPLE_ROWS = 2000
+LABEL_ROWS = 2000
+TERM = r"[\p{L}\p{M}\p{N}]+"
+TERM_SHARE, TERM_LIFT, TERM_DOCS = 0.05, 20, 3
+TOXIC_FROM = 2
 RULES = {
     "symbols": "n_symbols > 0.3 * n_words",
     "repeated lines": "n_dup_lines > 0.5 * n_lines",
@@ -27,7 +36,7 @@ RULES = {
     "exclamations": "5 * (length({text}) - length(translate({text}, '!', ''))) > n_words",
     "capitals": "2 * (length({text}) - length(regexp_replace({text}, '\\\\p{{Lu}}+', ''))) > word_chars",
     "few letters": "2 * (length({text}) - length(regexp_replace({text}, '\\\\p{{L}}+', ''))) < word_chars",
-    "insults": "size(regexp_extract_all(lower({text}), '{insults}', 0)) >= 3",
+    "insults": "size(regexp_extract_all(lower({text}), '{insults}', 0)) >= {toxic_from}",
 }
 INSULTS = ("idiot", "moron", "stupid", "dumb", "loser", "scum", "trash", "clown", "pathetic", "worthless", "disgusting",
            "imbecile", "filthy", "retard", "bastard", "bitch", "asshole", "whore", "slut", "pig")
@@ -74,7 +83,57 @@ def measures(text: Column) -> dict[str, Column]:
         "n_repeat_words": F.arrow_udf(repeated_window_words, "long")(word_hashes(text))}
 
 
-def measured_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
+def toxic_terms(docs: DataFrame, labels: DataFrame, text: str = "text", lang: str = "lang",
+                label_rows: int = LABEL_ROWS) -> dict[str | None, list[str]]:
+    """For each language, the words that mark its toxic documents.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); the worst label of a
+    repeated id counts.  A term is in 5% and at least 3 of a language's toxic
+    documents, and 20 times as often there as in its others.  Near copies
+    mostly share their smallest hash of three words in a row and then count
+    once, so the words of a text that was copied often do not become terms.
+    Documents without a language are a group of their own.  A language with
+    very few toxic labels may get no terms.
+    """
+    worst = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
+        F.max((F.col("toxic") > 0).cast("int")).alias("toxic"))
+    group = F.struct(F.col(lang).isNull().alias("missing"), F.coalesce(F.col(lang), F.lit("")).alias("name"))
+    labelled = docs.select("doc_id", group.alias("lang")).join(worst, "doc_id")
+    sizes = labelled.groupBy("lang", "toxic").agg(F.count(F.lit(1)).alias("n"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = labelled.join(F.broadcast(sizes), ["lang", "toxic"]).where(draw * F.col("n") < label_rows).select(
+        "doc_id", "toxic").distinct()
+    found = docs.select("doc_id", group.alias("lang"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id").select(
+        "doc_id", "lang", "toxic", F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0).alias("terms"))
+    at = lambda i: F.coalesce(F.get("terms", i), F.lit(""))
+    first = F.array_min(F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.size("terms") - 3)),
+                                    lambda i: F.xxhash64(at(i), at(i + 1), at(i + 2))))
+    texts = found.where(F.size("terms") > 0).groupBy("lang", "toxic", first.alias("first")).agg(
+        F.min(F.struct("doc_id", F.array_distinct("terms").alias("terms"))).alias("one")).persist()
+    counts = [F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("others")]
+    totals = texts.groupBy("lang").agg(*counts).select("lang", F.col("bad").alias("all_bad"), F.col("others").alias("all_others"))
+    rows = (texts.select("lang", "toxic", F.explode("one.terms").alias("term")).groupBy("lang", "term").agg(*counts)
+            .join(F.broadcast(totals), "lang")
+            .where((F.col("bad") >= F.greatest(F.lit(TERM_DOCS), TERM_SHARE * F.col("all_bad")))
+                   & (F.col("bad") / F.col("all_bad") >= TERM_LIFT * (F.col("others") + 0.5) / (F.col("all_others") + 1)))
+            .select("lang", "term").collect())
+    texts.unpersist()
+    terms: dict[str | None, list[str]] = {}
+    for row in sorted(rows, key=lambda r: r.term):
+        terms.setdefault(None if row.lang.missing else row.lang.name, []).append(row.term)
+    return terms
+
+
+def has_terms(text: Column, lang: Column, terms: dict[str | None, list[str]]) -> Column:
+    """Whether a text has two or more words, repeats included, among the terms of its language."""
+    failed = F.when(F.lit(False), F.lit(False))
+    for name, own in terms.items():
+        found = F.filter(F.regexp_extract_all(F.lower(text), F.lit(TERM), 0), lambda word: word.isin(own))
+        failed = failed.when(lang.eqNullSafe(F.lit(name)), F.size(found) >= TOXIC_FROM)
+    return failed.otherwise(F.lit(False))
+
+
+def measured_order(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     """Rule names by rejections per second on a cached ``sample``, best first."""
     def seconds(column: Column) -> tuple[float, float]:
         start = time.perf_counter()
@@ -85,22 +144,27 @@ def measured_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
     idle = seconds(F.lit(0.0))[0]
     gains = {}
     for name, rule in rules.items():
-        cost, share = seconds(F.coalesce(F.expr(rule), F.lit(False)).cast("double"))
+        cost, share = seconds(F.coalesce(rule, F.lit(False)).cast("double"))
         gains[name] = share / max(cost - idle, 0.001)
     return sorted(gains, key=lambda name: -gains[name])
 
 
 def apply_rules(docs: DataFrame, text: str = "text", rules: dict[str, str] | None = None,
-                sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                sample_rows: int = SAMPLE_ROWS, terms: dict[str | None, list[str]] | None = None,
+                lang: str = "lang") -> DataFrame:
     """``docs`` with the columns of ``measures``, ``base_failed``, ``failed_rule`` and ``kept``.
 
     ``base_failed`` marks texts under 20 words and texts of which more than 30%
     of the words lie in repeated windows; the cascade is for the others.
     ``failed_rule`` names the rule that rejected a text (null: none).  A null or
     empty text fails the base.  Added columns replace columns of the same names.
+    With ``terms`` (see ``toxic_terms``) the cascade has a rule for the toxic
+    words of each document's language.
     """
-    rules = {name: rule.format(text=f"`{text}`", insults=rf"\\b({'|'.join(INSULTS)})\\b")
+    rules = {name: F.expr(rule.format(text=f"`{text}`", insults=rf"\\b({'|'.join(INSULTS)})\\b", toxic_from=TOXIC_FROM))
              for name, rule in (rules or RULES).items()}
+    if terms:
+        rules["toxic terms"] = has_terms(F.col(text), F.col(lang), terms)
     counted = docs.withColumns(measures(F.col(text))).withColumn(
         "base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
     rows = docs.count()
@@ -108,6 +172,6 @@ def apply_rules(docs: DataFrame, text: str = "text", rules: dict[str, str] | Non
               .where((F.col("n_words") >= 20) & (100 * F.col("n_repeat_words") <= 30 * F.col("n_words"))).persist())
     failed = F.when(F.col("base_failed"), F.lit("base"))
     for name in measured_order(sample, rules):
-        failed = failed.when(F.expr(rules[name]), F.lit(name))
+        failed = failed.when(rules[name], F.lit(name))
     sample.unpersist()
     return counted.withColumn("failed_rule", failed).withColumn("kept", F.col("failed_rule").isNull())

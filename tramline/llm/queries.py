@@ -18,7 +18,7 @@ from tramline.llm.language_id import UNKNOWN, identify_languages, learn_language
 from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources
 from tramline.llm.quality_classifier import score_quality, train_quality_model
-from tramline.llm.quality_rules import apply_rules
+from tramline.llm.quality_rules import apply_rules, toxic_terms
 from tramline.llm.substring_dedup import cut_repeats
 from tramline.llm.text import words
 from tramline.llm.topk_search import nearest
@@ -61,7 +61,9 @@ def dedup_document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def judge_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule measures of every document and whether the quality rules keep it."""
-    return apply_rules(table(spark, source_dir, "documents").select("doc_id", "text")).select(
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    terms = toxic_terms(docs, table(spark, source_dir, "labels").select("doc_id", "toxic"))
+    return apply_rules(docs, terms=terms).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "failed_rule")
 
