@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tramline.llm.bpe import BpeColumns, parse_ranks
 from tramline.llm.chat_format import conversation_digests, format_conversations, parsed_turns
-from tramline.llm.jaccard_join import similar_documents
+from tramline.llm.jaccard_join import runs_for, sampled_paths, similar_documents
 from tramline.llm.language_id import identify_languages, learn_languages
 from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources, training_order
@@ -24,6 +24,7 @@ from tramline.llm.quality_classifier import score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules
 from tramline.llm.queries import judge_documents
 from tramline.llm.substring_dedup import cut_repeats
+from tramline.llm.text import mixed
 from tramline.llm.topk_search import nearest
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_dropped string"
@@ -147,6 +148,18 @@ def test_similar_documents_against_all_pairs(spark, documents):
     assert similar_documents(documents.limit(0)).count() == 0
 
 
+def test_a_text_and_its_extension_share_a_whole_path():
+    sample, runs = runs_for(0.99, 0.8)
+    roots, rnd = mixed(np.arange(1, runs + 1, dtype=np.uint64), 1), np.random.default_rng(4)
+    met = []
+    for _ in range(4000):
+        grams = rnd.integers(0, 1 << 40, 200, dtype=np.uint64)
+        ends = [set(sampled_paths(own, np.uint64(sample / len(own) * 2.0 ** 64), roots)[:, -1].tolist()) - {0}
+                for own in (grams, grams[:160])]
+        met.append(bool(ends[0] & ends[1]))
+    assert np.mean(met) >= 0.985
+
+
 def test_repeated_strings_are_cut_from_later_documents(spark, documents):
     rows = sorted(((1 << 62 if i is None else i, (t or "").encode()) for i, t in texts_of(documents)))
     first, want = {}, Counter()

@@ -51,13 +51,14 @@ def gram_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def runs_for(recall: float, similarity: float) -> tuple[float, int]:
     """How many grams to sample per step on average, and the number of runs for the recall.
 
-    Sets of one size with this similarity share 2s / (1 + s) of their grams,
-    so sampling the inverse of that gives one shared gram per step on average.
+    Of two sets with similarity s, the larger shares at least the part s of its
+    grams, and exactly that if it contains the other.  Sampling 1 / s therefore
+    gives one shared gram per step on average, or more.
     """
     meet = 1.0
     for _ in range(DEPTH):
         meet = 1 - math.exp(-meet)
-    return (1 + similarity) / (2 * similarity), math.ceil(math.log(1 - recall) / math.log(1 - meet))
+    return 1 / similarity, math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
 def sketches(hashes: Column, sample: float, runs: int) -> Column:
