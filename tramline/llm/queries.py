@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.llm.bpe import BpeColumns
+from tramline.llm.collocations import collocations
 from tramline.llm.jaccard_join import similar_documents
 from tramline.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import fixed_weights, mix_sources
 from tramline.llm.quality_classifier import score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules, toxic_terms
+from tramline.llm.simhash import link_fingerprints
+from tramline.llm.spelling import spelling_variants
 from tramline.llm.substring_dedup import cut_repeats
 from tramline.llm.text import words
 from tramline.llm.topk_search import nearest
@@ -110,3 +113,18 @@ def cut_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def link_similar_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the documents that near fingerprints connect it to."""
+    return link_fingerprints(table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def rank_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(table(spark, source_dir, "documents").select("lang", "text"))
+
+
+def group_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequent words of all documents, each with the word it is a variant of."""
+    return spelling_variants(table(spark, source_dir, "documents").select("doc_id", "text"))

@@ -89,3 +89,27 @@ def utf8(texts: pa.Array, first: int, last: int) -> tuple[np.ndarray, np.ndarray
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset + first:texts.offset + last + 1]
     return (np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]],
             offsets[1:].astype(np.int64) - offsets[0])
+
+
+def runs_of(data: np.ndarray, ends: np.ndarray, inside: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Maximal runs of the bytes marked in ``inside``, none across rows: strings, their rows and where they start."""
+    row_start = np.zeros(len(data) + 1, bool)
+    row_start[0], row_start[ends] = True, True
+    starts = np.flatnonzero(inside & (row_start[:-1] | ~np.append(False, inside[:-1])))
+    stops = np.flatnonzero(inside & (row_start[1:] | ~np.append(inside[1:], False))) + 1
+    offsets = np.append(0, np.cumsum(stops - starts)).astype(np.int32)
+    found = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+    return found, np.searchsorted(ends, starts, side="right"), starts
+
+
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str, count: str, share: int = 1000) -> DataFrame:
+    """``rows`` joined with ``lookup``, which has a row per ``key`` and the number of ``rows`` with it in ``count``.
+
+    Keys of more than one row in ``share`` are fewer than ``share``, whatever
+    the input, and are broadcast; so no task gets all rows of a frequent key.
+    """
+    total = lookup.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) > total / share
+    hot, rest = lookup.where(often).drop(count), lookup.where(~often).drop(count)
+    return (rows.join(F.broadcast(hot), key)
+            .unionByName(rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(rest, key)))
