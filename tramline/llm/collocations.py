@@ -3,17 +3,18 @@
 Set-oriented mining: the occurrences of all phrases of one length form a stored
 relation, sorted by document and position.  Occurrences are counted by group;
 those of frequent phrases are kept, and each is merged with its neighbour one
-word on, which gives the relation of the next length.
+word on, which gives the relation of the next length.  For single words the
+documents themselves are that relation.
 
 A stored row holds a document's phrases in order, with a null wherever the next
 one does not start at the next word of the same piece.  Whether a phrase is
-frequent is looked up in a bitmap of fixed size, which may also let others
-pass; they cost time and are dropped when they are counted.
+frequent is looked up in bitmaps of fixed size, which may also let others
+pass; they cost time and are dropped when the phrases themselves are counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramline.llm.text import runs_of, text_blocks, utf8, written
+from tramline.llm.text import mixed, runs_of, text_blocks, utf8, written
 
 LONGEST = 5
 FREQUENT = 100
@@ -30,6 +31,7 @@ REPORTED = 2000
 FILTER_BITS = 28
 PHRASES_PER_BLOCK = 1 << 21
 RELATION = "lang string, phrases array<string>"
+Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 CUT = np.zeros(256, bool)
@@ -78,7 +80,7 @@ def phrase_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, n
 
 
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each phrase occurs per language, within each block of rows."""
+    """How often each phrase of the relation occurs per language, within each block of rows."""
     for batch in batches:
         for langs, phrases, offsets in phrase_blocks(batch):
             names = langs.dictionary_encode()
@@ -91,52 +93,81 @@ def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  ["lang", "phrase", "n"])
 
 
-def places(phrases: pa.Array, bits: int) -> np.ndarray:
-    """The bit of the bitmap that stands for each phrase."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, phrases.to_pylist()), np.uint64, len(phrases)) >> np.uint64(64 - bits)
+def bits_at(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bit that each hash stands for is set in a bitmap."""
+    place = hashes >> np.uint64(64 - (len(known) * 8).bit_length() + 1)
+    return ((known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def bitmap(phrases: DataFrame, bits: int) -> bytes:
-    """A bitmap of 2 ** ``bits`` bits with those of the column ``phrase`` set; its size does not depend on the rows."""
-    def placed(column: pa.Array) -> pa.Array:
-        return pa.array(places(column, bits).view(np.int64))
-
-    bit = F.arrow_udf(placed, "long")("phrase").alias("bit")
-    parts = (phrases.select(bit).groupBy(F.shiftright("bit", 15).alias("part"))
+def bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of 2 ** ``bits`` bits for the column ``hash``; its size does not depend on the rows."""
+    bit = F.shiftrightunsigned("hash", 64 - bits).alias("bit")
+    parts = (hashes.select(bit).groupBy(F.shiftright("bit", 15).alias("part"))
              .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND((1 << 15) - 1)).alias("set")).collect())
-    out = bytearray(1 << (bits - 3))
+    out = np.zeros(1 << (bits - 3), np.uint8)
     for row in parts:
-        out[row["part"] << 12:(row["part"] + 1) << 12] = row["set"]
-    return bytes(out)
+        out[row["part"] << 12:(row["part"] + 1) << 12] = np.frombuffer(row["set"], np.uint8)
+    return out
+
+
+def phrase_hashes(phrases: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, phrases.to_pylist()), np.uint64, len(phrases))
+
+
+class Neighbours:
+    """Frequent phrases of a block that start at adjacent words: what phrases one word longer are made of."""
+
+    def __init__(self, phrases: pa.Array, offsets: np.ndarray, frequent: np.ndarray):
+        coded = phrases.dictionary_encode()
+        self.phrases, self.dictionary = phrases, coded.dictionary
+        hashes = phrase_hashes(self.dictionary)
+        often = np.append(bits_at(frequent, hashes), False)
+        self.code = coded.indices.fill_null(len(hashes)).to_numpy()
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        good = often[self.code]
+        self.at = np.flatnonzero(good[:-1] & good[1:] & (row[:-1] == row[1:]))
+        self.row = row[self.at]
+        self.hashes = mixed(hashes[self.code[self.at]] ^ mixed(hashes[self.code[self.at + 1]], 1), 2)
+
+    def merged(self, suspected: np.ndarray, langs: pa.Array) -> pa.RecordBatch:
+        """The longer phrases whose hash is suspected, as rows of the relation."""
+        chosen = bits_at(suspected, self.hashes)
+        at, row = self.at[chosen], self.row[chosen]
+        last_words = pa.array([p.rsplit(" ", 1)[-1] for p in self.dictionary.to_pylist()], pa.string())
+        longer = pc.binary_join_element_wise(
+            self.phrases.take(pa.array(at)), last_words.take(pa.array(self.code[at + 1])), " ")
+        gap = (np.diff(at, prepend=at[:1]) > 1) & (np.diff(row, prepend=row[:1]) == 0)
+        return pa.RecordBatch.from_arrays([langs, with_gaps(longer, row, gap, len(langs))], ["lang", "phrases"])
 
 
-def extended(relation: DataFrame, frequent: DataFrame, bits: int) -> DataFrame:
-    """The relation of phrases one word longer, made of two frequent phrases at adjacent positions."""
-    sent = relation.sparkSession.sparkContext.broadcast(bitmap(frequent, bits))
+def extended(relation: DataFrame, read: Reader, often: DataFrame, frequent: int, bits: int) -> DataFrame:
+    """The stored relation of phrases one word longer, made of two frequent phrases at adjacent words.
+
+    Hashes of all such phrases are counted first, so only occurrences of
+    phrases that are frequent, or share a hash with one, are written.
+    """
+    def hashed(column: pa.Array) -> pa.Array:
+        return pa.array(phrase_hashes(column).view(np.int64))
+
+    spark = relation.sparkSession
+    known = spark.sparkContext.broadcast(bitmap(often.select(F.arrow_udf(hashed, "long")("phrase").alias("hash")), bits))
+
+    def hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read(batches):
+            for _, phrases, offsets in phrase_blocks(batch):
+                found, n = np.unique(Neighbours(phrases, offsets, known.value).hashes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    suspects = (relation.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+                .where(F.col("n") >= frequent))
+    suspected = spark.sparkContext.broadcast(bitmap(suspects, bits))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(sent.value, np.uint8)
-        for batch in batches:
+        for batch in read(batches):
             for langs, phrases, offsets in phrase_blocks(batch):
-                coded = phrases.dictionary_encode()
-                if not len(coded.dictionary):
-                    continue
-                place = places(coded.dictionary, bits)
-                often = np.append((known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1, 0)
-                code = coded.indices.fill_null(len(often) - 1).to_numpy()
-                good = often[code].astype(bool)
-                row = np.repeat(np.arange(len(langs)), np.diff(offsets))
-                both = np.flatnonzero(good[:-1] & good[1:] & (row[:-1] == row[1:]))
-                if not len(both):
-                    continue
-                last_words = pa.array([p.rsplit(" ", 1)[-1] for p in coded.dictionary.to_pylist()], pa.string())
-                longer = pc.binary_join_element_wise(
-                    phrases.take(pa.array(both)), last_words.take(pa.array(code[both + 1])), " ")
-                gap = (np.diff(both, prepend=both[0]) > 1) & (np.diff(row[both], prepend=row[both[0]]) == 0)
-                yield pa.RecordBatch.from_arrays([langs, with_gaps(longer, row[both], gap, len(langs))],
-                                                 ["lang", "phrases"])
-
-    return relation.mapInArrow(merged, RELATION).where(F.size("phrases") > 0)
+                yield Neighbours(phrases, offsets, known.value).merged(suspected.value, langs)
+
+    return written(relation.mapInArrow(merged, RELATION).where(F.size("phrases") > 0))
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", frequent: int = FREQUENT,
@@ -153,11 +184,10 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", freque
     counts, the first of equal ones.  A phrase that only ever occurs inside one
     longer phrase is left out.
     """
-    relation = written(docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-                       .mapInArrow(words_in_order, RELATION))
-    counts, total = [], None
+    relation = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
+    read, counts, total = words_in_order, [], None
     for length in range(1, LONGEST + 1):
-        grouped = (relation.mapInArrow(counted, "lang string, phrase string, n long")
+        grouped = (relation.mapInArrow(lambda batches, read=read: counted(read(batches)), "lang string, phrase string, n long")
                    .groupBy("lang", "phrase").agg(F.sum("n").alias("f")))
         if length == 1:
             grouped = written(grouped)
@@ -165,7 +195,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", freque
         often = written(grouped.where(F.col("f") >= frequent).withColumn("words", F.lit(length)))
         counts.append(often)
         if length < LONGEST:
-            relation = written(extended(relation, often, bits))
+            relation, read = extended(relation, read, often, frequent, bits), iter
     known = counts[0]
     for more in counts[1:]:
         known = known.unionByName(more)
