@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tramline.functions.times import service_seconds
 from tramline.ml.splits import sample_and_split
 from tramline.operators.feeds import filter_tables
-from tramline.operators.realtime import flatten_updates, parse_snapshots, snapshot_sizes
+from tramline.operators.realtime import flatten_updates, parse_snapshots, route_prefix_lookup, snapshot_sizes
 from tramline.operators.traffic import site_hours
 from tramline.plans.realtime import snapshot_ingest_job
 from tramline.plans.streams import stream_updates_job
 from tramline.plans.workspace import Workspace, read_written, write_parquet
+from tramline.streaming.snapshots import distinct_updates, snapshot_stream, stream_updates
 
 from feeds_fixture import FEED, bundle
 
@@ -91,6 +92,25 @@ def test_stream_keeps_one_report_per_key_for_good(spark):
         assert [r[0] for r in reports] == [1709550002]
 
 
+def test_stream_drops_late_reports_and_forgets_old_ones(spark):
+    """Reports are late six hours behind the newest document; the state keeps no older ones."""
+    hour, start = 3600, 1709550000
+    landing, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    lookup = route_prefix_lookup(spark.createDataFrame(
+        [("f", 1, "1-2-b12-4")], "feed_path string, row_num long, route_id string"))
+    batches = [
+        [(1, 0, "first"), (3, 7 * hour, "second"), (4, hour - 1, "late"), (5, hour, "just in time"), (2, -20 * hour, "late too")],
+        [(6, 0, "late in the next batch"), (7, 14 * hour, "third"), (8, 14 * hour, "just in time")]]
+    for batch in batches:
+        snapshots(spark, [(k, document(start + after, trip(name))) for k, after, name in batch]).coalesce(1).write.mode(
+            "append").parquet(landing)
+        stream_updates(snapshot_stream(spark, landing), lookup, f"{out}/sink", f"{out}/state", f"{out}/checkpoint")
+    found = {r.trip_id: r.timestamp for r in distinct_updates(spark, f"{out}/sink").select(
+        "trip_id", F.unix_timestamp("timestamp").alias("timestamp")).collect()}
+    assert found == {"first": start, "second": start + 7 * hour, "just in time": start + hour, "third": start + 14 * hour}
+    assert {r.trip_id for r in spark.read.parquet(f"{out}/state/1/reports").collect()} == {"third", "just in time"}
+
+
 def test_tables_filtered_by_feed_and_values(spark):
     raw = bundle(spark)
     some = {file: raw[file] for file in ("agency", "stops", "stop_times", "calendar_dates")}

@@ -11,6 +11,8 @@ transforms new rows exactly as it did the training rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -76,8 +78,8 @@ def scaling_stage(c: dict) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {', '.join(items)} FROM __THIS__")
 
 
-def fit_delay_features(train: DataFrame, site_fit: dict) -> PipelineModel:
-    """Feature pipeline fitted on the training rows (constants, route codes)."""
+def fit_delay_features(train: DataFrame, site_fit: dict, names: Sequence[str] = DELAY_FEATURES) -> PipelineModel:
+    """Feature pipeline fitted on the training rows (constants, route codes), giving the features in ``names``."""
     consts = scaling_constants(train)
     indexer = StringIndexer(inputCol="route_id", outputCol="route_index", stringOrderType="alphabetAsc",
                             handleInvalid="keep").fit(train)
@@ -86,7 +88,7 @@ def fit_delay_features(train: DataFrame, site_fit: dict) -> PipelineModel:
     impute = SQLTransformer(statement=(
         "SELECT * EXCEPT (arrival_mean_z, p_mean_vol_z), coalesce(arrival_mean_z, 0.0) AS arrival_mean_z, "
         "coalesce(p_mean_vol_z, 0.0) AS p_mean_vol_z FROM __THIS__"))
-    assembler = VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=list(names), outputCol="features", handleInvalid="keep")
     return PipelineModel(stages=[SQLTransformer(statement=position_axes_sql(site_fit)), _parts_stage(),
                                  _cycles_stage(), scaling_stage(consts), indexer, fill, impute, assembler])
 
@@ -98,9 +100,10 @@ def gbt(rounds: int = DELAY_ROUNDS, step: float = DELAY_STEP, depth: int = DELAY
                         checkpointInterval=10, maxBins=64)
 
 
-def fit_delay_model(train: DataFrame, site_fit: dict, regressor: GBTRegressor | None = None) -> PipelineModel:
+def fit_delay_model(train: DataFrame, site_fit: dict, regressor: GBTRegressor | None = None,
+                    names: Sequence[str] = DELAY_FEATURES) -> PipelineModel:
     """Feature pipeline plus boosted trees, fitted on ``train`` (arrival in minutes)."""
-    features = fit_delay_features(train, site_fit)
+    features = fit_delay_features(train, site_fit, names)
     prepared = features.transform(train).select("features", "arrival").persist()
     try:
         trees = (regressor or gbt()).fit(prepared)

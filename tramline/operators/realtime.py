@@ -279,39 +279,42 @@ def derive_direction(updates: DataFrame) -> DataFrame:
             .select("trip_id", ids.direction_from_trip_id(F.col("trip_id")).alias("direction")))
 
 
+def latest_entities(parsed: DataFrame) -> DataFrame:
+    """Trip-update entities of the accepted snapshot with the highest id."""
+    ok = accepted(parsed)
+    # A scalar subquery: the newest id becomes a literal filter at run time, so
+    # Parquet statistics of an id-clustered log skip all other files.
+    newest = ok.select(F.max("snapshot_id")).scalar()
+    return trip_update_entities(ok.where(F.col("snapshot_id") == newest))
+
+
 def latest_trip_updates(parsed: DataFrame) -> DataFrame:
     """Trip updates of the accepted snapshot with the highest id, last entity per trip id.
 
     Columns: snapshot_id, header_time, trip_id, updates.
     """
-    ok = accepted(parsed)
-    # A scalar subquery: the newest id becomes a literal filter at run time, so
-    # Parquet statistics of an id-clustered log skip all other files.
-    newest = ok.select(F.max("snapshot_id")).scalar()
-    tu = trip_update_entities(ok.where(F.col("snapshot_id") == newest))
-    last = tu.groupBy("snapshot_id", "header_time", "trip_id").agg(
+    return latest_entities(parsed).groupBy("snapshot_id", "header_time", "trip_id").agg(
         F.max_by("updates", "entity_index").alias("updates"))
-    return last
+
+
+def delay_at(updates: Column, stop_sequence: Column, event: str) -> Column:
+    """The delay that updates announce for a stop: that of the last update at or before it.
+
+    ``event`` is 'arrival' or 'departure'.  Updates without that event do not
+    count; without any, or without a delay, the result is 0.
+    """
+    hits = F.filter(updates, lambda u: (F.coalesce(u["stop_sequence"], F.lit(0)) <= stop_sequence) & u[f"has_{event}"])
+    return F.coalesce(F.try_element_at(hits, F.lit(-1))[f"{event}_delay"], F.lit(0))
 
 
 def overlay_delays(board: DataFrame, trip_updates: DataFrame) -> DataFrame:
     """Lay realtime delays over board rows (an as-of join on stop sequence).
 
-    For each row, the last update in array order at or before the row's stop
-    sequence that has an arrival gives arrival_delay (0 when none, or when
-    the arrival has no delay); departure_delay likewise and independently.
     Rows whose trip is not in the snapshot get null delays.
     """
     tu = trip_updates.select(F.col("trip_id").alias("_rt_trip"), F.col("updates").alias("_updates"),
                              F.lit(True).alias("_seen"))
     j = board.join(tu, board["trip_id"] == tu["_rt_trip"], "left")
-    seq = F.col("stop_sequence")
-
-    def last_delay(flag: str, value: str) -> Column:
-        hits = F.filter(F.col("_updates"),
-                        lambda u: (F.coalesce(u["stop_sequence"], F.lit(0)) <= seq) & u[flag])
-        last = F.try_element_at(hits, F.lit(-1))
-        return F.when(F.col("_seen"), F.coalesce(last[value], F.lit(0)))
-
-    return j.select(*board.columns, last_delay("has_arrival", "arrival_delay").alias("arrival_delay"),
-                    last_delay("has_departure", "departure_delay").alias("departure_delay"))
+    return j.select(*board.columns, *[
+        F.when(F.col("_seen"), delay_at(F.col("_updates"), F.col("stop_sequence"), event)).alias(f"{event}_delay")
+        for event in ("arrival", "departure")])

@@ -405,9 +405,9 @@ def board_requests(live: DataFrame, trip_updates: DataFrame, profile: DataFrame,
 def predicted_departure_board_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The live board with both the realtime delay and the model's predicted delay."""
     d = Delays.of(spark, source_dir)
-    header = d.rt.latest_header_time()
+    header = d.rt.latest_header_time() or 0
     as_of_local = local_wall_clock(header)
-    live = live_departure_board_job(spark, source_dir, as_of_local.isoformat(sep=" "))
+    live = live_departure_board_job(spark, source_dir)
     trip_updates = realtime.latest_trip_updates(d.rt.parsed())
     requests = board_requests(live, trip_updates, d.profile(), header, as_of_local)
     scored = score_requests(requests, d.profile(), d.training_history(), d.delay_model())

@@ -148,18 +148,18 @@ def live_departure_board_job(spark: SparkSession, source_dir: str, as_of: str |
     """All-stop departure board with the latest realtime delays laid over it.
 
     ``as_of`` defaults to the latest accepted snapshot's header time as local
-    wall-clock time.
+    wall-clock time; the board is empty until there is a snapshot.
     """
     rt = Realtime.of(spark, source_dir)
     tt = rt.tt
     if as_of is None:
         header = rt.latest_header_time()
-        if header is None:
-            raise ValueError("no accepted realtime snapshot")
-        instant = local_wall_clock(header)
+        instant = local_wall_clock(header or 0)
     else:
         instant = board.parse_instant(as_of)
     services = board_services(tt, instant.isoformat(sep=" "), honor_added, cross_midnight)
     b = board.departure_board(tt.stop_times(), tt.trips(), tt.routes(), services, instant,
                               cross_midnight=cross_midnight)
+    if as_of is None and header is None:
+        b = b.limit(0)
     return realtime.overlay_delays(b, realtime.latest_trip_updates(rt.parsed()).drop("snapshot_id", "header_time"))

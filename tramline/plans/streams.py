@@ -61,8 +61,8 @@ def stream_updates_job(spark: SparkSession, source_dir: str, source_path: str |
     source = source_path or _source(source_dir)
     sink = _folder(rt, source, "updates")
     streams.stream_updates(streams.snapshot_stream(spark, source), rt.route_lookup(), sink,
-                           _folder(rt, source, "checkpoints/updates"))
-    return spark.read.parquet(sink).select(*realtime.UPDATE_KEY, "timestamp")
+                           _folder(rt, source, "updates_state"), _folder(rt, source, "checkpoints/updates"))
+    return streams.distinct_updates(spark, sink)
 
 
 def stream_departure_board_job(spark: SparkSession, source_dir: str, source_path: str | None = None) -> DataFrame:

@@ -15,10 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tramline.operators import realtime
 from tramline.plans.workspace import path_exists
 
+WATERMARK_SECONDS = 6 * 3600
+TEXT, NUMBER = T.StringType(), T.IntegerType()
+UPDATE_TYPES = (TEXT, TEXT, TEXT, TEXT, NUMBER, NUMBER, NUMBER, TEXT)
+
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.LongType()),
     T.StructField("received_at", T.TimestampType()),
@@ -53,29 +58,73 @@ def accept_snapshots(stream: DataFrame, log_path: str, rejects_path: str, checkp
                .option("checkpointLocation", f"{checkpoint}/rejects").outputMode("append"))
 
 
-def stream_updates(stream: DataFrame, route_lookup: DataFrame, sink_path: str, checkpoint: str) -> None:
+def with_watermark(documents: DataFrame, newest: int | None, delay: int) -> DataFrame:
+    """Accepted documents (snapshot_id, header_time) that are not late when they arrive in the order of their ids.
+
+    A document is late when its header time lies more than ``delay`` seconds
+    before the greatest one of earlier documents, ``newest`` included.  The
+    running maximum is taken over blocks of ids first, then within each block.
+    """
+    timed = documents.select("snapshot_id", F.unix_timestamp("header_time").alias("time"),
+                             F.floor(F.col("snapshot_id") / 1000).alias("block"))
+    blocks = timed.groupBy("block").agg(F.max("time").alias("time")).select(
+        "block", F.max("time").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
+    within = F.max("time").over(Window.partitionBy("block").orderBy("snapshot_id").rowsBetween(
+        Window.unboundedPreceding, -1))
+    greatest = F.greatest(F.lit(newest).cast("long"), F.col("before"), F.col("within"))
+    return (timed.withColumn("within", within).join(blocks, "block")
+            .where(greatest.isNull() | (F.col("time") >= greatest - delay)).select("snapshot_id"))
+
+
+def stream_updates(stream: DataFrame, route_lookup: DataFrame, sink_path: str, state_path: str, checkpoint: str,
+                   delay: int = WATERMARK_SECONDS) -> None:
     """Append distinct delay reports; each keeps the timestamp of its first snapshot.
 
-    Within a micro-batch the report with the lowest snapshot id counts, whatever
-    order the rows arrive in.  Reports that an earlier batch has written are left
-    out, however long ago that was.  A batch writes a folder of its own, which
-    replaces what a failed attempt at the same batch left.
+    Documents count in the order of their ids.  Those whose header time lies
+    more than ``delay`` seconds behind the greatest one seen are dropped.  The
+    state holds the reports seen within that time, so it does not grow with the
+    history.  A report that returns after its state has expired is written
+    again; ``distinct_updates`` keeps the first.
+
+    A batch writes a folder of its own, and its state beside that of the batch
+    before, so a failed attempt can be repeated.
     """
     key = realtime.UPDATE_KEY
+    spark = stream.sparkSession
+    state_schema = T.StructType([*[T.StructField(c, t) for c, t in zip(key, UPDATE_TYPES)], T.StructField("seen", T.LongType())])
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        flat = realtime.flatten_updates(realtime.parse_snapshots(batch))
-        matched = realtime.match_route_ids(flat, route_lookup).withColumn("route_id", F.col("matched_route_id"))
-        new = matched.groupBy(*key).agg(F.min(F.struct("snapshot_id", "timestamp"))["timestamp"].alias("timestamp"))
-        if path_exists(batch.sparkSession, sink_path):
-            written = batch.sparkSession.read.schema(new.schema.add("batch", "long")).parquet(sink_path)
-            old = written.where(F.col("batch") < batch_id).select(*[F.col(c).alias(f"_{c}") for c in key])
-            new = new.join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left_anti")
+        before, after = (f"{state_path}/{k % 2}" for k in (batch_id - 1, batch_id))
+        parsed = realtime.parse_snapshots(batch).persist()
+        known = spark.read.schema(state_schema).parquet(f"{before}/reports") if batch_id else spark.createDataFrame([], state_schema)
+        newest = spark.read.parquet(f"{before}/newest").first()[0] if batch_id else None
+        documents = realtime.accepted(parsed)
+        on_time = documents.join(with_watermark(documents, newest, delay), "snapshot_id", "left_semi")
+        matched = realtime.match_route_ids(realtime.flatten_updates(on_time), route_lookup).withColumn(
+            "route_id", F.col("matched_route_id"))
+        reports = matched.groupBy(*key).agg(
+            F.min(F.struct("snapshot_id", "timestamp"))["timestamp"].alias("timestamp"),
+            F.max(F.unix_timestamp("timestamp")).alias("seen")).persist()
+        old = known.select(*[F.col(c).alias(f"_{c}") for c in key])
+        new = reports.drop("seen").join(old, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], "left_anti")
         new.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        latest = max((t for t in (newest, documents.agg(F.max(F.unix_timestamp("header_time"))).first()[0])
+                      if t is not None), default=None)
+        spark.createDataFrame([(latest,)], "newest long").write.mode("overwrite").parquet(f"{after}/newest")
+        (known.unionByName(reports.select(*key, "seen")).groupBy(*key).agg(F.max("seen").alias("seen"))
+         .where(F.col("seen") >= F.lit(latest).cast("long") - delay).write.mode("overwrite").parquet(f"{after}/reports"))
+        reports.unpersist()
+        parsed.unpersist()
 
     run_to_end(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
+def distinct_updates(spark: SparkSession, sink_path: str) -> DataFrame:
+    """The reports that ``stream_updates`` has written, each once, as first processed."""
+    written = spark.read.parquet(sink_path)
+    return written.groupBy(*realtime.UPDATE_KEY).agg(F.min_by("timestamp", "batch").alias("timestamp"))
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest complete version number under a versioned table root."""
     if not path_exists(spark, root):
