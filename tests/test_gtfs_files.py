@@ -4,6 +4,7 @@ The feed files here are made up for the test.
 """
 
 import os
+import random
 import tempfile
 import zipfile
 from pathlib import Path
@@ -64,6 +65,34 @@ def test_scan_folder_and_zip(spark):
     assert tables["agency"].count() == 0
 
 
+def test_folder_and_zip_of_one_feed_give_the_same_rows(spark):
+    """Quoted line breaks, also across splits of a few bytes; file names with a prefix; fares and feed information."""
+    rnd = random.Random(4)
+    cells = ["plain", '"a, b"', '"line\nbreak"', '"two\r\n\nbreaks, and ""quotes"""', ' "x" y', 'lone " quote', '5" pipe', '""', "", " ", '"\n"']
+    rows = "".join(f"S{i},{rnd.choice(cells)},{rnd.choice(cells)},{i}{rnd.choice((chr(10), chr(13) + chr(10), chr(10) * 2))}"
+                   for i in range(150))
+    files = {"deep/stops.txt": "\ufeffstop_id, stop_name,note,note\n" + rows, "my_fare_attributes.txt": "fare_id,price\r\nadult,2.5\r\n",
+             "feed_info.txt": 'feed_publisher_name,feed_start_date\n"City\nBus",20240301', "frequencies.txt": "trip_id\n", "notes.txt": '"'}
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{scratch}/feed/deep")
+    with zipfile.ZipFile(f"{scratch}/feed.zip", "w") as archive:
+        for name, text in files.items():
+            archive.writestr(name, text)
+            with open(f"{scratch}/feed/{name}", "w", newline="", encoding="utf-8") as out:
+                out.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        folder, packed = scan_feeds(spark, [f"{scratch}/feed"]), scan_feeds(spark, [], [f"file://{scratch}/feed.zip"])
+        rows_of = lambda tables: {file: sorted(df.drop("feed_path").collect(), key=lambda r: r.row_num) for file, df in tables.items()}
+        folder, packed = rows_of(folder), rows_of(packed)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert folder == packed and len(folder["stops"]) == 150
+    assert [r.price for r in folder["fare_attributes"]] == ["2.5"]
+    assert [r.feed_publisher_name for r in folder["feed_info"]] == ["City\nBus"]
+
+
 def test_written_feeds_read_back_the_same(spark):
     raw = bundle(spark)
     rows = feeds.union_all(cell_rows(f, first_rows(df, feeds.FILES[f].key)) for f, df in raw.items())

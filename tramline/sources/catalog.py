@@ -72,6 +72,14 @@ FARE_FILES: dict[str, FileSpec] = {spec.file: spec for spec in (
              ("exact_times",)),
 )}
 
+# What a feed says about itself; nothing refers to it, and folders of raw tables may lack it.
+INFO_FILE = FileSpec("feed_info", "gtfs_feed_info", ("feed_publisher_name",),
+                     ("feed_publisher_name", "feed_publisher_url", "feed_lang", "feed_start_date", "feed_end_date",
+                      "feed_version"),
+                     ("feed_start_date", "feed_end_date", "feed_version"))
+
+ALL_FILES: dict[str, FileSpec] = {**FILES, **FARE_FILES, INFO_FILE.file: INFO_FILE}
+
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 ARCHIVE_TABLE = "gtfs_archives"
