@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramline.functions.text import gtfs_flag, is_blank, parse_gtfs_date, parse_int_or
-from tramline.operators.dedupe import repeated_rows
-from tramline.sources.catalog import FILES, FileSpec
+from tramline.operators.dedupe import first_rows, repeated_rows
+from tramline.sources.catalog import FILES, INFO_FILE, FileSpec
 
 FEED = "feed_path"
 
@@ -115,6 +115,17 @@ def placeholder_parents(raw: dict[str, DataFrame]) -> DataFrame:
     return refs.groupBy(FEED, "kind", "ref_id").agg(F.count(F.lit(1)).alias("referencing_rows"))
 
 
+def classify_feed_info(raw_info: DataFrame) -> DataFrame:
+    """Deduplicated feed information; a date that is given must be one."""
+    rows = first_rows(raw_info, INFO_FILE.key)
+
+    def bad(column: str) -> Column:
+        return ~is_blank(column) & parse_gtfs_date(F.trim(column)).isNull()
+
+    return rows.withColumn("reject_reason", F.coalesce(*[
+        F.when(bad(c), F.lit(f"bad {c}")) for c in ("feed_start_date", "feed_end_date")]))
+
+
 def feed_names(raw_agency: DataFrame, raw_calendar: DataFrame) -> DataFrame:
     """Default feed name: first agency's name and the first service's start date."""
     agency = raw_agency.groupBy(FEED).agg(F.min_by("agency_name", "row_num").alias("agency_name"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators import feeds, geometry
 from tramline.plans.timetable import Timetable
-from tramline.plans.workspace import read_written, run_concurrently, write_parquet
+from tramline.plans.workspace import Workspace, read_written, run_concurrently, write_parquet
 from tramline.sources.catalog import ARCHIVE_TABLE, FILES
 from tramline.sources.gtfs_files import archive_cells, archive_records
 
@@ -181,6 +181,13 @@ def filter_tables_job(spark: SparkSession, source_dir: str, feed_paths: list[str
     return feeds.filter_tables(kept_raw_rows(tt), in_feed, BROWSED if criteria is None else criteria)
 
 
+def published_records(ws: Workspace) -> DataFrame:
+    """Header and cells of every record in the published feeds; feeds that could not be opened are listed as well."""
+    records = ws.staged("archives/records", lambda: archive_records(ws.raw(ARCHIVE_TABLE)))
+    ws.staged("archives/unopened", lambda: records.where(F.col("file").isNull()).select("feed_path"))
+    return records
+
+
 def archive_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every cell of every timetable file in the published feeds, zips and folders alike.
 
@@ -188,8 +195,7 @@ def archive_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     opened are listed in a table of their own.
     """
     ws = Timetable.of(spark, source_dir).ws
-    records = ws.staged("archives/records", lambda: archive_records(ws.raw(ARCHIVE_TABLE)))
-    ws.staged("archives/unopened", lambda: records.where(F.col("file").isNull()).select("feed_path"))
+    records = published_records(ws)
     cells = ws.staged("archives/cells", lambda: archive_cells(records), ("file",),
                       cluster_by=("file", "feed_path", "row_num"))
     return cells.select("feed_path", "file", "row_num", "column_name", "value")

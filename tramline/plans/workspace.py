@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tramline.session import stage_root
-from tramline.sources.catalog import (ARCHIVE_TABLE, FARE_FILES, FILES, REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE,
+from tramline.sources.catalog import (ALL_FILES, ARCHIVE_TABLE, REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE,
                                       read_table)
 
 SCHEMA_FILE = "_schema.json"
@@ -80,7 +80,7 @@ class Workspace:
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.stage_dir = (stage_dir or stage_root(
-            spark, self.source_dir, [f.table for f in (*FILES.values(), *FARE_FILES.values())]
+            spark, self.source_dir, [f.table for f in ALL_FILES.values()]
             + [ARCHIVE_TABLE, REALTIME_TABLE, SITE_TABLE, VOLUME_TABLE])).rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
@@ -89,6 +89,10 @@ class Workspace:
             self._frames[table] = read_table(self.spark, self.source_dir, table)
         return self._frames[table]
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds a raw table; some are optional."""
+        return path_exists(self.spark, f"{self.source_dir}/{table}.parquet")
+
     def path(self, name: str) -> str:
         return f"{self.stage_dir}/{name}"
 
