@@ -52,13 +52,14 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def string_names(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each string of bytes, some strings at a time."""
+    """A 64-bit hash of each string of bytes, some strings at a time; every place has a factor of its own."""
     names = np.zeros(len(starts), np.uint64)
+    page = mixed(np.arange(sizes.max(initial=0) // 4096 + 1, dtype=np.uint64), 27) | np.uint64(1)
     for first, last in row_blocks(np.append(0, np.cumsum(sizes))):
         at, begins = spread(starts[first:last], sizes[first:last])
         place = np.arange(len(at)) - np.repeat(begins, sizes[first:last])
         names[first:last] = np.add.reduceat(
-            _BYTE[text[at]] * _PLACE[place % 4096] + (place // 4096).astype(np.uint64), begins)
+            _BYTE[text[at]] * _PLACE[place % 4096] * page[place // 4096], begins)
     return names
 
 
