@@ -21,6 +21,8 @@ from pyspark.sql.window import Window
 SEGMENTS = (2, 8)
 TILE_ROWS = 4096
 QUERY_ROWS = 1024
+TILES_PER_TASK = 64
+NONE = np.iinfo(np.int64).min
 TILE = "ids binary, width int, vectors binary"
 
 
@@ -61,33 +63,37 @@ class Nearest:
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int):
         self.ids, self.queries, self.k = ids, queries, k
-        self.scores = np.full((len(ids), k), -np.inf)
+        self.scores = np.full((len(ids), k), NONE)
         self.found = np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def offer(self, ids: np.ndarray, block: np.ndarray) -> None:
         width = max(self.queries.shape[1], block.shape[1])
-        queries, block = (np.pad(x, ((0, 0), (0, width - x.shape[1]))).astype(np.float64)
-                          for x in (self.queries, block))
-        least = self.scores[:, -1:]
+        exact = [np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (self.queries, block)]
+        queries, block = (x.astype(np.float64) for x in exact)
+        least, left = self.scores[:, -1:], np.arange(len(ids))
         for segments in SEGMENTS:
-            bound = summary(queries, segments) @ summary(block, segments).T
-            left = (bound * (1 + 1e-9) + 1e-6 >= least).any(axis=0)
-            ids, block = ids[left], block[left]
-            if not len(ids):
+            bound = summary(queries, segments) @ summary(block[left], segments).T
+            left = left[(bound + np.abs(bound) * 1e-9 + 1e-6 >= least).any(axis=0)]
+            if not len(left):
                 return
-        scores = queries @ block.T
-        if np.abs(queries).max(initial=0) * np.abs(block).max(initial=0) * width >= 2.0 ** 53:
-            raise ValueError("inner products of 2^53 or more are not exact")
-        scores[self.ids[:, None] == ids[None, :]] = -np.inf
-        if len(ids) > self.k:
-            edge = -np.partition(-scores, self.k - 1, axis=1)[:, self.k - 1:self.k]
+        ids = ids[left]
+        largest = np.abs(queries).max(initial=0) * np.abs(block).max(initial=0) * width
+        if largest < 2.0 ** 53:
+            scores = (queries @ block[left].T).astype(np.int64)
+        elif largest < 2.0 ** 62:
+            scores = exact[0] @ exact[1][left].T
         else:
-            edge = np.full((len(self.ids), 1), -np.inf)
-        for q in np.flatnonzero((scores >= np.maximum(edge, least)).any(axis=1)):
-            better = np.flatnonzero((scores[q] >= max(edge[q, 0], least[q, 0])) & (scores[q] > -np.inf))
+            raise ValueError("inner products of 2^62 or more do not fit")
+        scores[self.ids[:, None] == ids[None, :]] = NONE
+        edge = np.full((len(self.ids), 1), NONE)
+        if len(ids) > self.k:
+            edge = np.partition(scores, len(ids) - self.k, axis=1)[:, len(ids) - self.k][:, None]
+        worth = (scores >= np.maximum(edge, least)) & (scores > NONE)
+        for q in np.flatnonzero(worth.any(axis=1)):
+            better = np.flatnonzero(worth[q])
             all_scores = np.concatenate((self.scores[q], scores[q, better]))
             all_ids = np.concatenate((self.found[q], ids[better]))
-            best = np.lexsort((all_ids, -all_scores))[:self.k]
+            best = np.lexsort((all_ids, ~all_scores))[:self.k]
             self.scores[q], self.found[q] = all_scores[best], all_ids[best]
 
 
@@ -103,7 +109,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     different lengths are compared as if the shorter one ended in zeros.
 
     Blocks of queries meet blocks of candidates: every block of candidates
-    goes to each block of queries once, and tasks keep only the best k.
+    goes to each block of queries once.  The candidates are dealt into parts, so
+    that a block of queries is worked on by several tasks, which keep only the
+    best k each.
     """
     ready = lambda rows: (rows.select(F.col(key).cast("long").alias("id"), scaled(F.col(vector), factor).alias("v"))
                           .where(F.col("id").isNotNull() & F.col("v").isNotNull()))
@@ -118,10 +126,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
         return pa.table({"block": table["block"][:1], "query_ids": [table["id"].to_numpy().tobytes()],
                          "query_width": pa.array([width], pa.int32()), "queries": [block.tobytes()]})
 
+    parts = max(-(-vectors.count() // (TILE_ROWS * TILES_PER_TASK)), vectors.sparkSession.sparkContext.defaultParallelism // groups, 1)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     query_tiles = spread.groupBy("block").applyInArrow(
-        pack_queries, "block long, query_ids binary, query_width int, queries binary")
-    candidate_tiles = tiles(ready(vectors), TILE_ROWS).withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
+        pack_queries, "block long, query_ids binary, query_width int, queries binary").withColumn("part", every(parts))
+    candidate_tiles = (tiles(ready(vectors), TILE_ROWS).withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)))
+                       .withColumn("block", every(groups)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, Nearest] = {}
@@ -134,12 +144,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
                                                  read(row["queries"], row["query_width"]), k)
                 held[row["block"]].offer(np.frombuffer(row["ids"], np.int64), read(row["vectors"], row["width"]))
         for best in held.values():
-            real = best.scores > -np.inf
+            real = best.scores > NONE
             yield pa.RecordBatch.from_pydict({
                 "query_id": np.repeat(best.ids, k)[real.ravel()], "vec_id": best.found[real],
-                "score": best.scores[real].astype(np.int64)})
+                "score": best.scores[real]})
 
-    found = candidate_tiles.join(query_tiles, "block").mapInArrow(search, "query_id long, vec_id long, score long")
+    found = candidate_tiles.join(query_tiles, ["block", "part"]).mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
