@@ -7,12 +7,14 @@ is confident become training examples for the other, unless that one is
 confident of the opposite.  Labelled documents held back from training then
 calibrate both views and weigh them into one score for all documents.
 
-Only fitting uses a sample; its bounds are the parameters ``label_rows`` and
-``pool_rows``.  Scoring covers every document.
+Only the labelled rows that serve for fitting are a sample, of ``label_rows``.
+In every round both views score all documents, and those that one view is most
+confident of are taken from all unlabelled ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramline.llm.text import text_blocks, utf8
+from tramline.llm.text import text_blocks, utf8, written
 
 CONTENT_BITS, METADATA_BITS = 18, 10
 ROUNDS = 3
@@ -132,50 +134,54 @@ class QualityModel:
         return sigmoid(stacked(self.content.score(data[0], rows), self.page.score(data[1], rows)) @ self.blend)
 
 
-def co_train(data: tuple[Features, Features], good: np.ndarray, rounds: int = ROUNDS) -> QualityModel | None:
-    """Fit on rows labelled 1 or 0 in ``good`` and unlabelled ones (nan); None without both labels."""
+@dataclass(frozen=True)
+class Lesson:
+    """Documents that one view teaches the other: how many at most, and with which label."""
+
+    teacher: int
+    pupil: int
+    label: float
+    most: int
+
+
+def joined(data: Features, more: Features, rows: int) -> Features:
+    """Features of both, those of ``more`` numbered after the ``rows`` of the others."""
+    return np.append(data[0], more[0]), np.append(data[1], more[1] + rows)
+
+
+def co_train(data: tuple[Features, Features], good: np.ndarray, examples: Callable,
+             rounds: int = ROUNDS) -> QualityModel | None:
+    """Fit on rows labelled 1 or 0 in ``good``; None without both labels.
+
+    ``examples(views, lessons)`` gives, for each lesson, the features of the
+    unlabelled documents that the teacher is most confident of.
+    """
     rows, bits = len(good), (CONTENT_BITS, METADATA_BITS)
-    labelled = np.flatnonzero(~np.isnan(good))
-    held, known = labelled[3::4], np.delete(labelled, np.s_[3::4])
+    held, known = np.arange(rows)[3::4], np.delete(np.arange(rows), np.s_[3::4])
     if len(set(good[held])) < 2 or len(set(good[known])) < 2:
         return None
-    taught = [(known, good[known]), (known, good[known])]
-    pool = np.isnan(good)
+    labelled, taught = data, [(known, good[known]), (known, good[known])]
+    data = list(data)
     for left in range(rounds, -1, -1):
         views = [View.fit(data[v], *taught[v], bits[v]) for v in (0, 1)]
         if not left:
             break
-        sure = [sigmoid(views[v].score(data[v], rows)) for v in (0, 1)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            for label, belief in ((1.0, sure[teacher]), (0.0, 1 - sure[teacher])):
-                other = sure[pupil] if label else 1 - sure[pupil]
-                able = np.flatnonzero(pool & (belief >= CONFIDENT) & (other > 1 - CONFIDENT))
-                most = int(TAUGHT_SHARE * (taught[pupil][1] == label).sum()) + 1
-                new = able[np.argsort(-belief[able], kind="stable")[:most]]
-                taught[pupil] = (np.append(taught[pupil][0], new),
-                                 np.append(taught[pupil][1], np.full(len(new), label)))
-                pool[new] = False
-    x = stacked(*[views[v].score(data[v], rows)[held] for v in (0, 1)])
+        lessons = [Lesson(teacher, 1 - teacher, label, int(TAUGHT_SHARE * (taught[1 - teacher][1] == label).sum()) + 1)
+                   for teacher in (0, 1) for label in (1.0, 0.0)]
+        for lesson, (number, found) in zip(lessons, examples(views, lessons)):
+            new = np.arange(rows, rows + number)
+            data = [joined(data[v], found[v], rows) for v in (0, 1)]
+            rows += number
+            old = taught[lesson.pupil]
+            taught[lesson.pupil] = np.append(old[0], new), np.append(old[1], np.full(number, lesson.label))
+    x = stacked(*[views[v].score(labelled[v], len(good))[held] for v in (0, 1)])
     y = good[held]
     blend = descend(lambda w: x.T @ (sigmoid(x @ w) - y) / len(y) + 1e-3 * w, x.shape[1], steps=500)
     return QualityModel(*views, blend)
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, label_rows: int = 8000,
-                        pool_rows: int = 4000) -> QualityModel | None:
-    """Fit on up to ``label_rows`` labelled and ``pool_rows`` other documents, chosen by a hash of their id.
-
-    ``labels`` has ``doc_id`` and ``good`` (0 or 1); the worst label of a
-    repeated id counts.  Returns None if the sample lacks good or bad ones.
-    """
-    worst = labels.where(F.col("doc_id").isNotNull() & F.col("good").isNotNull()).groupBy("doc_id").agg(
-        F.min(F.col("good").cast("double")).alias("good"))
-    first = lambda ids, n: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    others = docs.select("doc_id").where(F.col("doc_id").isNotNull()).join(worst, "doc_id", "left_anti")
-    chosen = first(worst, label_rows).unionByName(
-        first(others, pool_rows).withColumn("good", F.lit(None).cast("double")))
-    kind = "content array<int>, page array<int>"
-
+def extracted(docs: DataFrame) -> DataFrame:
+    """``docs`` with the buckets of both views in ``content`` and ``page`` instead of text, source and lang."""
     def extract(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
         texts, out = texts.fill_null(""), []
         for start, end in text_blocks(texts, BLOCK_BYTES):
@@ -184,20 +190,64 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, label_rows: int = 80
             out += [{"content": c, "page": p} for c, p in zip(np.split(content, cuts), page.reshape(end - start, -1))]
         return pa.array(out, pa.struct([("content", pa.list_(pa.int32())), ("page", pa.list_(pa.int32()))]))
 
-    sample = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "good", F.arrow_udf(extract, kind)("text", "source", "lang").alias("f"))
-              .select("doc_id", "good", "f.*").toArrow())
+    kind = "content array<int>, page array<int>"
+    found = F.arrow_udf(extract, kind)("text", "source", "lang")
+    return docs.withColumn("f", found).select("*", "f.*").drop("text", "source", "lang", "f")
+
+
+def as_features(lists: pa.ChunkedArray) -> Features:
+    lists = [np.asarray(x.as_py(), np.int64) for x in lists]
+    return (np.concatenate(lists or [np.zeros(0, np.int64)]),
+            np.repeat(np.arange(len(lists)), np.array([len(x) for x in lists], np.int64)))
+
+
+def train_quality_model(docs: DataFrame, labels: DataFrame, label_rows: int = 8000) -> QualityModel | None:
+    """Fit on up to ``label_rows`` labelled documents, chosen by a hash of their id, and all unlabelled ones.
+
+    ``labels`` has ``doc_id`` and ``good`` (0 or 1); the worst label of a
+    repeated id counts.  Returns None if the sample lacks good or bad ones.
+    """
+    worst = labels.where(F.col("doc_id").isNotNull() & F.col("good").isNotNull()).groupBy("doc_id").agg(
+        F.min(F.col("good").cast("double")).alias("good"))
+    chosen = worst.orderBy(F.xxhash64("doc_id"), "doc_id").limit(label_rows)
+    docs = docs.select("doc_id", "text", "source", "lang").where(F.col("doc_id").isNotNull())
+    sample = extracted(docs.join(F.broadcast(chosen), "doc_id")).toArrow()
     if not sample.num_rows:
         return None
     sample = sample.sort_by("doc_id")
-    order = np.random.default_rng(5).permutation(sample.num_rows)
-    good = sample["good"].to_numpy().astype(float)[order]
-    data = []
-    for name in ("content", "page"):
-        lists = [np.asarray(x.as_py(), np.int64) for x in sample[name]]
-        lists = [lists[i] for i in order]
-        data.append((np.concatenate(lists), np.repeat(np.arange(len(lists)), [len(x) for x in lists])))
-    return co_train(tuple(data), good)
+    sample = sample.take(np.random.default_rng(5).permutation(sample.num_rows))
+    used: set[int] = set()
+
+    def examples(views: list[View], lessons: list[Lesson]) -> list[tuple[int, tuple[Features, Features]]]:
+        sent = docs.sparkSession.sparkContext.broadcast(views)
+
+        def beliefs(texts: pa.Array, sources: pa.Array, langs: pa.Array) -> pa.Array:
+            texts, out = texts.fill_null(""), []
+            for start, end in text_blocks(texts, BLOCK_BYTES):
+                data = features(texts, sources, langs, start, end)
+                out.append(sigmoid(np.stack([sent.value[v].score(data[v], end - start) for v in (0, 1)])))
+            both = np.concatenate(out, axis=1) if out else np.zeros((2, 0))
+            return pa.StructArray.from_arrays([pa.array(both[0]), pa.array(both[1])], ["b0", "b1"])
+
+        scored = written(docs.select("doc_id", F.arrow_udf(beliefs, "b0 double, b1 double")("text", "source", "lang").alias("b"))
+                         .select("doc_id", "b.*").join(worst, "doc_id", "left_anti"))
+        found = []
+        for lesson in lessons:
+            own, other = (F.col(f"b{v}") if lesson.label else 1 - F.col(f"b{v}") for v in (lesson.teacher, lesson.pupil))
+            # documents that taught before are at most len(used), so enough others are left
+            best = (scored.where((own >= CONFIDENT) & (other > 1 - CONFIDENT)).orderBy(own.desc(), "doc_id")
+                    .limit(lesson.most + len(used)).select("doc_id").collect())
+            new = [i for i in dict.fromkeys(row.doc_id for row in best) if i not in used][:lesson.most]
+            used.update(new)
+            found.append(new)
+        place = docs.sparkSession.createDataFrame(
+            [(i, k) for k, ids in enumerate(found) for i in ids], "doc_id long, lesson int")
+        taken = extracted(docs.join(F.broadcast(place), "doc_id")).toArrow().sort_by([("lesson", "ascending"), ("doc_id", "ascending")])
+        of = taken["lesson"].to_numpy()
+        parts = [taken.filter(pa.array(of == k)) for k in range(len(lessons))]
+        return [(part.num_rows, (as_features(part["content"]), as_features(part["page"]))) for part in parts]
+
+    return co_train((as_features(sample["content"]), as_features(sample["page"])), sample["good"].to_numpy(), examples)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, score: str = "quality_score") -> DataFrame:
