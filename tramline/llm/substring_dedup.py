@@ -30,7 +30,7 @@ from tramline.llm.text import mixed, row_blocks
 ANCHOR = 16
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_BUCKET = 3
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 18
 NO_ID = np.iinfo(np.int64).max
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64), 21)
 _PLACE = mixed(np.arange(1, 4097, dtype=np.uint64), 22) | np.uint64(1)
@@ -184,14 +184,14 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndar
     suffixes with one first symbol when a border lay between what follows it.
     Only suffixes without a border yet are looked at again.
     """
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
     following = place[(order + 1) % len(order)]
     first = text[order]
     border = np.append(True, first[1:] != first[:-1])
     left = np.flatnonzero(~border)
     for _ in range(length - 1):
-        interval = np.cumsum(border)
+        interval = np.cumsum(border, dtype=np.int32)
         new = interval[following[left]] != interval[following[left - 1]]
         if not len(left):
             break
