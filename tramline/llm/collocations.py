@@ -99,15 +99,19 @@ def bits_at(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
 
 
-def bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
-    """A bitmap of 2 ** ``bits`` bits for the column ``hash``; its size does not depend on the rows."""
+def bitmap(hashes: DataFrame, bits: int) -> bytes:
+    """A compressed bitmap of 2 ** ``bits`` bits for the column ``hash``; its size does not depend on the rows."""
     bit = F.shiftrightunsigned("hash", 64 - bits).alias("bit")
     parts = (hashes.select(bit).groupBy(F.shiftright("bit", 15).alias("part"))
              .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND((1 << 15) - 1)).alias("set")).collect())
     out = np.zeros(1 << (bits - 3), np.uint8)
     for row in parts:
         out[row["part"] << 12:(row["part"] + 1) << 12] = np.frombuffer(row["set"], np.uint8)
-    return out
+    return pa.compress(out, codec="zstd", asbytes=True)
+
+
+def unpacked(packed: bytes, bits: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 1 << (bits - 3), codec="zstd"), np.uint8)
 
 
 def phrase_hashes(phrases: pa.Array) -> np.ndarray:
@@ -153,9 +157,10 @@ def extended(relation: DataFrame, read: Reader, often: DataFrame, frequent: int,
     known = spark.sparkContext.broadcast(bitmap(often.select(F.arrow_udf(hashed, "long")("phrase").alias("hash")), bits))
 
     def hash_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = unpacked(known.value, bits)
         for batch in read(batches):
             for _, phrases, offsets in phrase_blocks(batch):
-                found, n = np.unique(Neighbours(phrases, offsets, known.value).hashes, return_counts=True)
+                found, n = np.unique(Neighbours(phrases, offsets, often).hashes, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     suspects = (relation.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -163,11 +168,15 @@ def extended(relation: DataFrame, read: Reader, often: DataFrame, frequent: int,
     suspected = spark.sparkContext.broadcast(bitmap(suspects, bits))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, maybe = (unpacked(x.value, bits) for x in (known, suspected))
         for batch in read(batches):
             for langs, phrases, offsets in phrase_blocks(batch):
-                yield Neighbours(phrases, offsets, known.value).merged(suspected.value, langs)
+                yield Neighbours(phrases, offsets, often).merged(maybe, langs)
 
-    return written(relation.mapInArrow(merged, RELATION).where(F.size("phrases") > 0))
+    longer = written(relation.mapInArrow(merged, RELATION).where(F.size("phrases") > 0))
+    for sent in (known, suspected):
+        sent.destroy()
+    return longer
 
 
 def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", frequent: int = FREQUENT,
