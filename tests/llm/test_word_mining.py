@@ -115,7 +115,8 @@ def plain_phrases(docs, frequent, reported):
 
 
 @pytest.mark.parametrize("bits", [28, 15])
-def test_phrases(spark, texts, bits):
+def test_phrases(spark, texts, bits, monkeypatch):
+    monkeypatch.setattr("tramline.llm.collocations.COUNTS_HELD", 1 << (bits - 8))
     docs = documents(spark, texts + ["to be, to be or not to be. New York City\nnew york city; York"] * 9)
     expected = plain_phrases([(r.lang, r.text) for r in docs.collect()], 9, 40)
     found = collocations(docs, frequent=9, reported=40, bits=bits).collect()

@@ -30,6 +30,7 @@ FREQUENT = 100
 REPORTED = 2000
 FILTER_BITS = 28
 PHRASES_PER_BLOCK = 1 << 21
+COUNTS_HELD = 1 << 20
 RELATION = "lang string, phrases array<string>"
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 LOWER = np.arange(256, dtype=np.uint8)
@@ -80,17 +81,30 @@ def phrase_blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array, n
 
 
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each phrase of the relation occurs per language, within each block of rows."""
+    """How often each phrase of the relation occurs per language, within a task as far as memory allows."""
+    held, rows = [], 0
+
+    def summed() -> pa.Table:
+        return (pa.concat_tables(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+                .select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]))
+
     for batch in batches:
         for langs, phrases, offsets in phrase_blocks(batch):
             names = langs.dictionary_encode()
             lang = np.repeat(names.indices.to_numpy(), np.diff(offsets))
             for k, name in enumerate(names.dictionary.to_pylist()):
-                own = pc.drop_null(phrases.filter(pa.array(lang == k)))
-                found = pc.value_counts(own)
+                found = pc.value_counts(pc.drop_null(phrases.filter(pa.array(lang == k))))
                 phrase, n = found.flatten()
-                yield pa.RecordBatch.from_arrays([pa.array([name] * len(phrase), pa.string()), phrase, n],
-                                                 ["lang", "phrase", "n"])
+                held.append(pa.table({"lang": pa.array([name] * len(phrase), pa.string()), "phrase": phrase, "n": n}))
+                rows += len(phrase)
+            if rows > COUNTS_HELD:
+                held = [summed()]
+                rows = held[0].num_rows
+                if rows > COUNTS_HELD // 2:
+                    yield from held[0].to_batches()
+                    held, rows = [], 0
+    if held:
+        yield from summed().to_batches()
 
 
 def bits_at(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
