@@ -29,7 +29,8 @@ LONGEST = 5
 FREQUENT = 100
 REPORTED = 2000
 FILTER_BITS = 28
-PHRASES_PER_BLOCK = 1 << 21
+TEXT_PER_BLOCK = 1 << 21
+PHRASES_PER_BLOCK = 1 << 19
 COUNTS_HELD = 1 << 20
 RELATION = "lang string, phrases array<string>"
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -55,7 +56,7 @@ def words_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The relation of single words, from rows of (lang, text)."""
     for batch in batches:
         langs, texts = batch.columns
-        for first, last in text_blocks(texts, 1 << 23):
+        for first, last in text_blocks(texts, TEXT_PER_BLOCK):
             data, ends = utf8(texts, first, last)
             words, row, starts = runs_of(data, ends, IN_WORD[data])
             if len(words):
