@@ -31,7 +31,7 @@ REPORTED = 2000
 FILTER_BITS = 28
 TEXT_PER_BLOCK = 1 << 21
 PHRASES_PER_BLOCK = 1 << 19
-COUNTS_HELD = 1 << 20
+COUNTS_HELD = 1 << 17
 RELATION = "lang string, phrases array<string>"
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 LOWER = np.arange(256, dtype=np.uint8)
