@@ -103,7 +103,9 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: list[str], values: l
 def refresh_lines(trips: DataFrame, routes: DataFrame, stop_times: DataFrame,
                   stops_before: DataFrame, stops_after: DataFrame,
                   points_before: DataFrame, points_after: DataFrame) -> DataFrame:
-    """Lines that change after edits to stops or shape points: (kind, feed_path, entity_id).
+    """Lines that change after edits to stops or shape points: (kind, feed_path, entity_id, lines).
+
+    ``lines`` holds the new lines (one for a shape or trip), or null where none is left.
 
     Only entities downstream of an edit are recomputed: edited shape points
     reach their shape, its trips and their routes; edited stops reach only
@@ -143,7 +145,9 @@ def refresh_lines(trips: DataFrame, routes: DataFrame, stop_times: DataFrame,
     def diff(kind, before, after, key, value):
         j = before.select(FEED, F.col(key).alias("entity_id"), F.col(value).alias("_b")).join(
             after.select(FEED, F.col(key).alias("entity_id"), F.col(value).alias("_a")), [FEED, "entity_id"], "full")
-        return j.where(~F.col("_b").eqNullSafe(F.col("_a"))).select(F.lit(kind).alias("kind"), FEED, "entity_id")
+        new = F.col("_a") if kind == "route" else F.when(F.col("_a").isNotNull(), F.array("_a"))
+        return j.where(~F.col("_b").eqNullSafe(F.col("_a"))).select(
+            F.lit(kind).alias("kind"), FEED, "entity_id", new.alias("lines"))
 
     return (diff("shape", s0.join(shapes_hit, [FEED, "shape_id"], "left_semi"),
                  s1.join(shapes_hit, [FEED, "shape_id"], "left_semi"), "shape_id", "line")
@@ -151,6 +155,16 @@ def refresh_lines(trips: DataFrame, routes: DataFrame, stop_times: DataFrame,
             .unionByName(diff("route", r0, r1, "route_id", "lines")))
 
 
+def with_changes(stored: DataFrame, changed: DataFrame, kind: str) -> DataFrame:
+    """Stored shape, trip or route lines with the changed ones of ``refresh_lines`` laid over them."""
+    key, value = f"{kind}_id", "lines" if kind == "route" else "line"
+    new = changed.where(F.col("kind") == kind).select(
+        FEED, F.col("entity_id").alias(key), F.lit(True).alias("_changed"), F.col("lines").alias("_new"))
+    after = F.col("_new") if kind == "route" else F.get("_new", F.lit(0))
+    return stored.join(new, [FEED, key], "left").withColumn(
+        value, F.when(F.col("_changed"), after).otherwise(F.col(value))).select(*stored.columns)
+
+
 def trip_shape_points(trips: DataFrame, points: DataFrame) -> DataFrame:
     """Counted shape vertices of every trip that names a shape."""
     return (trips.where(F.col("shape_id").isNotNull()).select(FEED, "trip_id", "shape_id")

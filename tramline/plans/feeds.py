@@ -145,11 +145,11 @@ def trip_geojson_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_lines_for_edits(spark: SparkSession, source_dir: str, stops_after: DataFrame,
                             points_after: DataFrame) -> DataFrame:
-    """Lines changed by edited stops and shape points; the changed lines are saved."""
+    """Which lines edited stops and shape points change; the new lines are saved, to be laid over the stored ones."""
     tt = Timetable.of(spark, source_dir)
     changed = geometry.refresh_lines(tt.trips(keep_row_num=True), tt.routes(), tt.stop_times(),
                                      tt.stops(), stops_after, tt.points(), points_after)
-    return tt.ws.staged("lines/changed", lambda: changed, reuse=False)
+    return tt.ws.staged("lines/changed", lambda: changed, reuse=False).select("kind", "feed_path", "entity_id")
 
 
 def kept_raw_rows(tt: Timetable) -> dict[str, DataFrame]:
