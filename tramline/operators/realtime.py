@@ -27,7 +27,8 @@ _UPDATE = T.StructType(
     _both("stop_sequence", "stopSequence", S) + _both("stop_id", "stopId", S)
     + [T.StructField("arrival", _DELAY), T.StructField("departure", _DELAY)])
 _TRIP = T.StructType(_both("trip_id", "tripId", S) + _both("route_id", "routeId", S)
-                     + _both("start_time", "startTime", S) + _both("start_date", "startDate", S))
+                     + _both("start_time", "startTime", S) + _both("start_date", "startDate", S)
+                     + _both("schedule_relationship", "scheduleRelationship", S))
 _TRIP_UPDATE = T.StructType([T.StructField("trip", _TRIP)]
                             + _both("stop_time_update", "stopTimeUpdate", T.ArrayType(_UPDATE)))
 _ENTITY = T.StructType([T.StructField("id", S)] + _both("trip_update", "tripUpdate", _TRIP_UPDATE))
@@ -70,6 +71,7 @@ def _normal_entity(e: Column) -> Column:
         F.coalesce(trip["route_id"], trip["routeId"]).alias("route_id"),
         F.coalesce(trip["start_time"], trip["startTime"]).alias("start_time"),
         F.coalesce(trip["start_date"], trip["startDate"]).alias("start_date"),
+        F.coalesce(trip["schedule_relationship"], trip["scheduleRelationship"]).alias("schedule_relationship"),
         F.transform(updates, _normal_update).alias("updates")))
     return F.struct(e["id"].alias("id"), trip_update.alias("trip_update"))
 
@@ -139,6 +141,7 @@ def trip_update_entities(parsed: DataFrame) -> DataFrame:
         F.col("e.trip_update.trip_id").alias("trip_id"), F.col("e.trip_update.route_id").alias("route_id"),
         F.col("e.trip_update.start_date").alias("start_date"),
         F.col("e.trip_update.start_time").alias("start_time"),
+        F.col("e.trip_update.schedule_relationship").alias("schedule_relationship"),
         F.col("e.trip_update.updates").alias("updates"))
 
 
