@@ -19,7 +19,7 @@ from tramline.llm.chat_format import conversation_digests, format_conversations,
 from tramline.llm.jaccard_join import runs_for, sampled_paths, similar_documents
 from tramline.llm.language_id import identify_languages, learn_languages
 from tramline.llm.line_dedup import dedup_lines
-from tramline.llm.mixing import fixed_weights, mix_sources, training_order
+from tramline.llm.mixing import drifting_weights, fixed_weights, mix_sources, training_order
 from tramline.llm.quality_classifier import score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules
 from tramline.llm.queries import judge_documents
@@ -78,6 +78,29 @@ def test_mix_meets_targets_and_follows_schedules(spark):
     assert mix_sources(docs.limit(0), ramps).count() == 0
 
 
+def test_targets_stop_at_three_times_the_source(spark):
+    """The excess of small sources is shared again until none is above, whatever the drift."""
+    sizes = {"a": 10, "b": 20, "c": 3000, "d": 400, None: 70}
+    docs = spark.createDataFrame([(10 * k + i, s, n // 10) for k, (s, n) in enumerate(sizes.items()) for i in range(10)],
+                                 "doc_id long, source string, size long")
+    weights = dict(zip(sizes, (5, 2, 1, 5, 2)))
+    target, total = {}, sum(sizes.values())
+    while True:
+        free = [s for s in sizes if s not in target]
+        share = {s: (total - sum(target.values())) * weights[s] / sum(weights[f] for f in free) for s in free}
+        above = [s for s in free if share[s] > 3 * sizes[s]]
+        if not above:
+            break
+        target |= {s: 3.0 * sizes[s] for s in above}
+    target |= share
+    mixed = mix_sources(docs, drifting_weights(docs, (5.0, 2.0, 1.0), (-0.5, 0.25, 0.75))).collect()
+    assert {r.source: pytest.approx(r.target) for r in mixed} == target
+    for source in sizes:
+        assert abs(sum(r.taken for r in mixed if r.source == source) - target[source]) <= 3
+    first = {s: sum(u.words for r in mixed if r.source == s for u in r.uses if u.position < 0.5) / target[s] for s in ("c", "d")}
+    assert first["d"] > 0.55 and first["c"] < 0.5
+
+
 def test_shared_lines_stay_in_the_largest_id(spark, documents):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate({c: c + 32 for c in range(65, 91)})
     rows = texts_of(documents)

@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, size: str = "size", key:
     starts = parts.select(
         "_source", "_range", F.coalesce(F.sum("words").over(
             Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_start")).join(targets, "_source")
+        .alias("_start")).join(targets.withColumnRenamed("pieces", "_pieces"), "_source")
     within = Window.partitionBy("_source", "_range").orderBy("_order", key, size).rowsBetween(
         Window.unboundedPreceding, -1)
     first = F.col("_start") + F.coalesce(F.sum(size).over(within), F.lit(0))
@@ -112,12 +112,12 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, size: str = "size", key:
     uses = F.transform(F.sequence(F.lit(0), passes - 1), lambda i: F.struct(
         i.alias("repeat"),
         F.greatest(F.lit(0), F.least(F.col(size), F.round(F.col("target") - begins(i)).cast("long"))).alias("words"),
-        time_of(F.col("pieces"), begins(i) / F.col("target")).alias("position")))
+        time_of(F.col("_pieces"), begins(i) / F.col("target")).alias("position")))
     return (rows.join(starts, ["_source", "_range"]).withColumn("_first", first)
             .withColumn("uses", F.when((F.col("target") > 0) & (F.col(size) > 0),
                                        F.filter(uses, lambda u: u["words"] > 0)).otherwise(F.array()))
             .withColumn("taken", F.aggregate("uses", F.lit(0).cast("long"), lambda total, u: total + u["words"]))
-            .drop("_source", "_range", "_order", "_start", "_first", "pieces"))
+            .drop("_source", "_range", "_order", "_start", "_first", "_pieces"))
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
@@ -126,13 +126,23 @@ def training_order(mixed: DataFrame) -> DataFrame:
     return rows.repartitionByRange("position").sortWithinPartitions("position")
 
 
-def fixed_weights(docs: DataFrame, weights: tuple[float, ...], source: str = "source") -> DataFrame:
-    """Constant schedules: sources in code-point order, null last, get ``weights`` over and over.
+def drifting_weights(docs: DataFrame, weights: tuple[float, ...], drifts: tuple[float, ...],
+                     source: str = "source") -> DataFrame:
+    """Schedules that change over the run: sources in code-point order, null last, get ``weights`` over and over.
 
-    The numbering window holds one row per source.
+    A source's weight moves in a straight line from ``1 - drift`` to
+    ``1 + drift`` times its value, so it counts as much over the whole run as
+    without drift; ``drifts`` from -1 to 1 repeat in the same way.  The
+    numbering window holds one row per source.
     """
     numbered = docs.select(F.col(source).alias("source")).distinct().withColumn(
         "n", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
-    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.col("n") % len(weights))
-    return numbered.select("source", F.array(
-        *[F.struct(F.lit(t).alias("time"), weight.alias("weight")) for t in (0.0, 1.0)]).alias("knots"))
+    own = lambda values: F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("n") % len(values))
+    return numbered.select("source", F.array(*[
+        F.struct(F.lit(t).alias("time"), (own(weights) * (1 + side * own(drifts))).alias("weight"))
+        for t, side in ((0.0, -1), (1.0, 1))]).alias("knots"))
+
+
+def fixed_weights(docs: DataFrame, weights: tuple[float, ...], source: str = "source") -> DataFrame:
+    """Constant schedules; see ``drifting_weights``."""
+    return drifting_weights(docs, weights, (0.0,), source)

@@ -17,7 +17,7 @@ from tramline.llm.collocations import collocations
 from tramline.llm.jaccard_join import similar_documents
 from tramline.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from tramline.llm.line_dedup import dedup_lines
-from tramline.llm.mixing import fixed_weights, mix_sources
+from tramline.llm.mixing import drifting_weights, mix_sources
 from tramline.llm.quality_classifier import score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules, toxic_terms
 from tramline.llm.simhash import link_fingerprints
@@ -27,6 +27,7 @@ from tramline.llm.text import words
 from tramline.llm.topk_search import nearest
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
+SOURCE_DRIFTS = (-0.5, 0.25, 0.75)
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,10 +35,13 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a weighted mix of all sources takes, in training order."""
+    """How many words of each document a weighted mix of all sources takes, in training order.
+
+    The source that weighs most leads early on and gives way to the others.
+    """
     docs = table(spark, source_dir, "documents").select(
         "doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
-    mixed = mix_sources(docs, fixed_weights(docs, SOURCE_WEIGHTS))
+    mixed = mix_sources(docs, drifting_weights(docs, SOURCE_WEIGHTS, SOURCE_DRIFTS))
     return (mixed.select("doc_id", "size", "source_size", "target", "taken",
                          F.get("uses", F.lit(0))["position"].alias("position"))
             .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"))

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from tramline.llm.bpe import tokenize
 from tramline.llm.jaccard_join import similar_documents
 from tramline.llm.line_dedup import dedup_lines
-from tramline.llm.mixing import fixed_weights, mix_sources, training_order
+from tramline.llm.mixing import drifting_weights, mix_sources, training_order
 from tramline.llm.quality_classifier import score_quality, train_quality_model
-from tramline.llm.queries import good_labels
+from tramline.llm.queries import SOURCE_DRIFTS, SOURCE_WEIGHTS, good_labels
 from tramline.llm.text import words
 
-SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 GOOD_FROM = 0.5
 
 
@@ -51,9 +50,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     Training takes whole documents here: where the demand for a source ends
     inside a document, the document counts as taken from half of it on.
     """
-    sized = docs.withColumn("_size", F.size(words(F.col("text"))).cast("long"))
-    mixed = mix_sources(sized, fixed_weights(docs, SOURCE_WEIGHTS), size="_size")
-    return training_order(mixed).where(2 * F.col("words") >= F.col("_size")).select(docs.columns)
+    sized = docs.select(F.struct("*").alias("document"), "doc_id", "source",
+                        F.size(words(F.col("text"))).cast("long").alias("size"))
+    mixed = mix_sources(sized, drifting_weights(docs, SOURCE_WEIGHTS, SOURCE_DRIFTS))
+    return training_order(mixed).where(2 * F.col("words") >= F.col("size")).select("document.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
