@@ -22,6 +22,7 @@ from tramline.llm.text import BLANKS, flat, written
 
 FILTER_BITS = 28
 SEGMENTS = 64
+HOT_PARTS = 64
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -105,6 +106,13 @@ def repeated_filter(hashes: DataFrame, bits: int = FILTER_BITS) -> bytes:
     return b"".join(again.get(k, bytes(width)) for k in range(SEGMENTS))
 
 
+def frequent_hashes(suspects: DataFrame, share: int = 1000) -> list[int]:
+    """Hashes of lines that take more than one in ``share`` of all rows, so fewer than ``share`` of them."""
+    rows = suspects.count()
+    counts = suspects.groupBy(F.xxhash64("line").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    return [r["hash"] for r in counts.where(F.col("n") * share > rows).select("hash").collect()]
+
+
 def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", documents: int = 3, length: int = 20,
                 filter_bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and their number in ``n_dropped``.
@@ -114,7 +122,8 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", docume
     from the row with the largest ``key`` (an integer; null counts as smallest)
     that holds it, which keeps all its occurrences.  Rows that repeat a key and
     a text count as documents of their own and are treated alike.  A null or
-    empty text stays as it is.
+    empty text stays as it is, and so do all other columns but one named
+    ``n_dropped``.  Very frequent lines are spread over ``HOT_PARTS`` tasks.
     """
     keys = F.array_distinct(F.filter(F.transform(F.split(F.col(text), "\n", -1), line_key),
                                      lambda k: F.char_length(k) >= length))
@@ -138,7 +147,11 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", docume
         .select("_doc", "_text", F.col("line.keys").alias("line")))
     shared = (suspects.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("_doc").alias("keeper"))
               .where(F.col("n") >= documents).drop("n"))
-    losses = (suspects.join(shared, "line").where(F.col("_doc") < F.col("keeper"))
+    hot = F.xxhash64("line").isin(frequent_hashes(suspects))
+    spread = suspects.withColumn("part", F.when(hot, F.pmod(F.xxhash64("_doc", "_text"), F.lit(HOT_PARTS))).otherwise(0))
+    keepers = shared.withColumn("part", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.when(hot, HOT_PARTS - 1).otherwise(0).cast("long"))))
+    losses = (spread.join(keepers, ["line", "part"]).where(F.col("_doc") < F.col("keeper"))
               .groupBy("_doc", "_text").agg(F.collect_set("line").alias("_lost")))
 
     def without(texts: pa.Array, lost: pa.Array) -> pa.Array:
@@ -152,9 +165,9 @@ def dedup_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", docume
             rows.append({"text": "\n".join(kept), "n": len(all_lines) - len(kept)})
         return pa.array(rows, pa.struct([("text", pa.string()), ("n", pa.int64())]))
 
-    lost = F.arrow_udf(without, "text string, n long")(F.when(F.col("_lost").isNotNull(), F.col(text)), F.col("_lost"))
-    return (docs.withColumns({"_doc": number, "_text": F.xxhash64(text)}).join(losses, ["_doc", "_text"], "left")
-            .withColumn("_new", lost)
-            .withColumns({text: F.coalesce("_new.text", text),
-                          "n_dropped": F.coalesce("_new.n", F.lit(0).cast("long"))})
-            .drop("_doc", "_text", "_lost", "_new"))
+    own = {c: F.col(f"_row.`{c}`") for c in docs.columns}
+    new = F.arrow_udf(without, "text string, n long")(F.when(F.col("_lost").isNotNull(), own[text]), F.col("_lost"))
+    rows = docs.select(F.struct("*").alias("_row"), number.alias("_doc"), F.xxhash64(text).alias("_text"))
+    return rows.join(losses, ["_doc", "_text"], "left").withColumn("_new", new).select(
+        *[(F.coalesce("_new.text", c) if name == text else c).alias(name) for name, c in own.items() if name != "n_dropped"],
+        F.coalesce("_new.n", F.lit(0).cast("long")).alias("n_dropped"))
