@@ -30,6 +30,7 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 STATES_KEPT = 200_000
+BORDERS_KEPT = 400_000
 PIECES_KEPT = 500_000
 DECODE_IDS = 65_536
 
@@ -65,8 +66,9 @@ class Transducer:
         self.forget()
 
     def forget(self) -> None:
-        """Drop all states but the first; they are rebuilt on demand."""
+        """Drop all states but the first, and what is known of borders; they are worked out again on demand."""
         self.states: dict[tuple, State] = {}
+        self.borders: dict[tuple[bytes, int], bool] = {}
         self.start = State(self, ((b"", b"", ()),))
 
     def merged(self, text: bytes, below: int | None = None) -> list[bytes]:
@@ -119,21 +121,28 @@ class Transducer:
         for since, before, pending in places:
             entry = since + byte
             rank = self.ranks.get(entry)
-            if rank is not None and self.stays(before, entry):
+            if rank is None:
+                continue
+            stays = self.borders.get((before, rank))
+            if stays is None:
+                stays = self.borders[before, rank] = self.stays(before, entry)
+            if stays:
                 return entry, (*pending, rank)
         raise ValueError(f"no entry for byte {byte!r}")
 
     def follow(self, places: tuple, byte: bytes) -> tuple[State, tuple[int, ...]]:
         """The state after one more byte, and the ids that are certain by then."""
         entry, ids = self.ending(places, byte)
-        going = [(since + byte, before, pending) for since, before, pending in places
-                 if since + byte in self.beginnings]
-        shared = len(ids)
-        for _, _, pending in going:
-            shared = min(shared, len(pending))
-            while pending[:shared] != ids[:shared]:
-                shared -= 1
-        key = (*((since, before, pending[shared:]) for since, before, pending in going), (b"", entry, ids[shared:]))
+        going, shared = [], len(ids)
+        for since, before, pending in places:
+            since += byte
+            if since in self.beginnings:
+                going.append((since, before, pending))
+                while shared and pending[:shared] != ids[:shared]:
+                    shared -= 1
+        if shared:
+            going = [(since, before, pending[shared:]) for since, before, pending in going]
+        key = (*going, (b"", entry, ids[shared:]))
         state = self.states.get(key)
         if state is None:
             state = self.states[key] = State(self, key)
@@ -141,7 +150,7 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of a piece of at least one byte."""
-        if len(self.states) > STATES_KEPT:
+        if len(self.states) > STATES_KEPT or len(self.borders) > BORDERS_KEPT:
             self.forget()
         state, ids = self.start, []
         for byte in piece[:-1]:
