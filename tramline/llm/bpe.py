@@ -33,6 +33,8 @@ STATES_KEPT = 200_000
 BORDERS_KEPT = 400_000
 PIECES_KEPT = 500_000
 DECODE_IDS = 65_536
+NOTHING = None, False
+BYTES = [bytes([value]) for value in range(256)]
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -47,13 +49,7 @@ class State(dict):
     read since then, the entry before it and the ids not emitted yet.
     """
 
-    def __init__(self, coder: Transducer, places: tuple):
-        super().__init__()
-        self.coder, self.places = coder, places
-
-    def __missing__(self, byte: int) -> tuple[State, tuple[int, ...]]:
-        self[byte] = step = self.coder.follow(self.places, bytes([byte]))
-        return step
+    __slots__ = ("places",)
 
 
 class Transducer:
@@ -61,7 +57,9 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.beginnings = {entry[:n] for entry in ranks for n in range(1, len(entry))}
+        beginnings = {entry[:n] for entry in ranks for n in range(1, len(entry))}
+        # of all bytes that are an entry or begin one: the entry's rank, and whether a longer entry begins so
+        self.known = {part: (ranks.get(part), part in beginnings) for part in beginnings | ranks.keys()}
         self.edges: dict[int, dict[bytes, list[tuple[bytes, int]]]] = {0: {}, -1: {}}
         self.forget()
 
@@ -69,7 +67,8 @@ class Transducer:
         """Drop all states but the first, and what is known of borders; they are worked out again on demand."""
         self.states: dict[tuple, State] = {}
         self.borders: dict[tuple[bytes, int], bool] = {}
-        self.start = State(self, ((b"", b"", ()),))
+        self.start = State()
+        self.start.places = ((b"", b"", ()),)
 
     def merged(self, text: bytes, below: int | None = None) -> list[bytes]:
         """``text`` merged from single bytes, lowest rank first, by ranks under ``below``."""
@@ -116,37 +115,47 @@ class Transducer:
                     return False
         return True
 
-    def ending(self, places: tuple, byte: bytes) -> tuple[bytes, tuple[int, ...]]:
-        """The entry that ``byte`` completes if the piece ends there, and all ids not emitted before."""
+    def fits(self, before: bytes, entry: bytes, rank: int) -> bool:
+        """Whether ``entry`` stays next to the entry ``before`` it."""
+        known = self.borders.get((before, rank))
+        if known is None:
+            known = self.borders[before, rank] = self.stays(before, entry)
+        return known
+
+    def ending(self, places: tuple, byte: bytes) -> tuple[int, ...]:
+        """All ids not emitted before, if the piece ends with ``byte``."""
         for since, before, pending in places:
             entry = since + byte
-            rank = self.ranks.get(entry)
-            if rank is None:
-                continue
-            stays = self.borders.get((before, rank))
-            if stays is None:
-                stays = self.borders[before, rank] = self.stays(before, entry)
-            if stays:
-                return entry, (*pending, rank)
+            rank = self.known.get(entry, NOTHING)[0]
+            if rank is not None and self.fits(before, entry, rank):
+                return *pending, rank
         raise ValueError(f"no entry for byte {byte!r}")
 
-    def follow(self, places: tuple, byte: bytes) -> tuple[State, tuple[int, ...]]:
+    def follow(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         """The state after one more byte, and the ids that are certain by then."""
-        entry, ids = self.ending(places, byte)
-        going, shared = [], len(ids)
-        for since, before, pending in places:
-            since += byte
-            if since in self.beginnings:
+        last, entry, ids, going = BYTES[byte], None, (), []
+        for since, before, pending in state.places:
+            since += last
+            rank, longer = self.known.get(since, NOTHING)
+            if longer:
                 going.append((since, before, pending))
-                while shared and pending[:shared] != ids[:shared]:
-                    shared -= 1
+            if entry is None and rank is not None and self.fits(before, since, rank):
+                entry, ids = since, (*pending, rank)
+        if entry is None:
+            raise ValueError(f"no entry for byte {last!r}")
+        shared = len(ids)
+        for _, _, pending in going:
+            while shared and pending[:shared] != ids[:shared]:
+                shared -= 1
         if shared:
             going = [(since, before, pending[shared:]) for since, before, pending in going]
         key = (*going, (b"", entry, ids[shared:]))
-        state = self.states.get(key)
-        if state is None:
-            state = self.states[key] = State(self, key)
-        return state, ids[:shared]
+        after = self.states.get(key)
+        if after is None:
+            after = self.states[key] = State()
+            after.places = key
+        state[byte] = step = after, ids[:shared]
+        return step
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of a piece of at least one byte."""
@@ -154,10 +163,10 @@ class Transducer:
             self.forget()
         state, ids = self.start, []
         for byte in piece[:-1]:
-            state, emitted = state[byte]
+            state, emitted = state.get(byte) or self.follow(state, byte)
             if emitted:
                 ids += emitted
-        ids += self.ending(state.places, piece[-1:])[1]
+        ids += self.ending(state.places, piece[-1:])
         return ids
 
 
