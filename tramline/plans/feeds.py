@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramline.operators import feeds, geometry
 from tramline.plans.timetable import Timetable
-from tramline.plans.workspace import Workspace, read_written, run_concurrently, write_parquet
+from tramline.plans.versions import FeedVersions
+from tramline.plans.workspace import Workspace, run_concurrently
 from tramline.sources.catalog import ARCHIVE_TABLE, FILES
 from tramline.sources.gtfs_files import archive_cells, archive_records
 
@@ -80,41 +81,32 @@ def export_columns_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.export_columns({file: tt.deduped(file) for file in FILES})
 
 
-def _write_version(tt: Timetable, bundle: dict[str, DataFrame], label: str) -> dict[str, DataFrame]:
-    """Write a bundle as a new version of the feeds (files written concurrently) and read it back.
-
-    Every call has a folder of its own, so earlier versions stay readable.
-    """
-    version = uuid.uuid4().hex
-    paths = {file: tt.ws.path(f"versions/{label}-{version}/{file}") for file in bundle}
-    run_concurrently([lambda f=file, df=df: write_parquet(df, paths[f], ("feed_path",), ("feed_path", *FILES[f].key))
-                      for file, df in bundle.items()])
-    return {file: read_written(tt.ws.spark, paths[file]).select(*df.columns) for file, df in bundle.items()}
+def _kept_after(tt: Timetable, edit: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],
+                files: tuple[str, ...]) -> DataFrame:
+    """Save the imported feeds without the rows that ``edit`` removes as a new version, and count what is left."""
+    versions = FeedVersions(tt.ws.spark, tt.ws.path("versions/kept"), tt.kept_bundle())
+    left = versions.manifest(versions.remove(edit))
+    return left.where(F.col("file").isin(*files) & (F.col("rows_after") > 0)).select("feed_path", "file", "rows_after")
 
 
 def drop_feeds_job(spark: SparkSession, source_dir: str, feed_paths: list[str] | None = None) -> DataFrame:
     """Remove whole feeds (default: every rail feed) and count the raw rows that remain."""
     tt = Timetable.of(spark, source_dir)
     pred = F.col("feed_path").endswith("/rail/") if feed_paths is None else F.col("feed_path").isin(feed_paths)
-    remaining = _write_version(tt, feeds.drop_feeds(tt.raw_bundle(), pred), "without_dropped_feeds")
-    return feeds.union_all(
-        df.groupBy("feed_path").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(file).alias("file"), "feed_path", "rows") for file, df in remaining.items())
+    versions = FeedVersions(spark, tt.ws.path("versions/raw"), tt.raw_bundle())
+    remaining = versions.manifest(versions.remove(lambda bundle: feeds.drop_feeds(bundle, pred)))
+    return remaining.where("rows_after > 0").select("file", "feed_path", F.col("rows_after").alias("rows"))
 
 
 def prune_orphans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Prune rows nothing uses and count what each file keeps."""
-    tt = Timetable.of(spark, source_dir)
-    pruned = _write_version(tt, feeds.prune_orphans(tt.kept_bundle()), "pruned")
-    return feeds.rows_after(pruned, PRUNE_FILES)
+    return _kept_after(Timetable.of(spark, source_dir), feeds.prune_orphans, PRUNE_FILES)
 
 
 def remove_agency_job(spark: SparkSession, source_dir: str, agency_ids: list[str] | None = None) -> DataFrame:
     """Remove agencies (default: ids ending in 'X') with their routes, trips and stop times, then prune."""
-    tt = Timetable.of(spark, source_dir)
     pred = F.col("agency_id").endswith("X") if agency_ids is None else F.col("agency_id").isin(agency_ids)
-    changed = _write_version(tt, feeds.remove_agency(tt.kept_bundle(), pred), "without_agency")
-    return feeds.rows_after(changed, AGENCY_FILES)
+    return _kept_after(Timetable.of(spark, source_dir), lambda bundle: feeds.remove_agency(bundle, pred), AGENCY_FILES)
 
 
 def shape_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
