@@ -3,6 +3,7 @@
 The feed files here are made up for the test.
 """
 
+import io
 import os
 import random
 import tempfile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tramline.operators.dedupe import first_rows
 from tramline.plans.round_trip import count_differences
-from tramline.sources.gtfs_files import raw_tables, scan_feeds
+from tramline.sources.gtfs_files import archive_records, raw_tables, scan_feeds
 from tramline.sources.gtfs_text import cell_rows, read_feeds, write_feeds
 from tramline.sources.traffic_files import scan_sites, scan_volumes
 from tramline.operators import feeds
@@ -93,6 +94,36 @@ def test_folder_and_zip_of_one_feed_give_the_same_rows(spark):
     assert [r.feed_publisher_name for r in folder["feed_info"]] == ["City\nBus"]
 
 
+def test_members_of_a_zip_are_read_by_several_tasks_and_damage_drops_the_whole_zip(spark):
+    files = {f"part{i}/{name}.txt": "trip_id,note\n" + "".join(f"t{i},{n}\n" for n in range(200))
+             for i in range(4) for name in ("trips", "stop_times", "frequencies")}
+
+    def packed(method):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", method) as archive:
+            archive.writestr("empty/", "")
+            archive.writestr("readme.md", "a text that is no table\n" * 20)
+            archive.writestr("agency.txt", "")
+            for name, text in files.items():
+                archive.writestr(name, text)
+        return out.getvalue()
+
+    whole, plain = packed(zipfile.ZIP_DEFLATED), packed(zipfile.ZIP_STORED)
+    changed = plain.replace(b"no table", b"no t4ble", 1)
+    cut = bytearray(whole)
+    cut[len(whole) // 3] ^= 255
+    rows = [("whole.zip", whole), ("plain.zip", plain), ("changed.zip", changed), ("cut.zip", bytes(cut)),
+            ("short.zip", whole[:-40]), ("none.zip", b"")]
+    records = archive_records(spark.createDataFrame([(name, name, content) for name, content in rows],
+                                                    "feed_path string, file_path string, content binary"))
+    damaged = {r.feed_path for r in records.where("file IS NULL").collect()}
+    assert damaged == {"changed.zip", "cut.zip", "short.zip", "none.zip"}
+    good = records.where("file IS NOT NULL")
+    assert {(r.feed_path, r["count"]) for r in good.groupBy("feed_path").count().collect()} == {
+        ("whole.zip", 2400), ("plain.zip", 2400)}
+    assert good.where("feed_path = 'whole.zip'").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_written_feeds_read_back_the_same(spark):
     raw = bundle(spark)
     rows = feeds.union_all(cell_rows(f, first_rows(df, feeds.FILES[f].key)) for f, df in raw.items())
