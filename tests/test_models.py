@@ -5,6 +5,7 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tramline.ml import delay_model, traffic_model
@@ -77,3 +78,24 @@ def test_delay_model_beats_mean_and_reloads(spark, delays):
     b = [r.prediction for r in PipelineModel.load(path).transform(test).select("prediction").collect()]
     assert a == b
     assert len(delay_model.DELAY_FEATURES) == 28
+
+
+class Recorder:
+    """Stands in for the boosted trees and keeps the rows it is given to fit."""
+
+    def fit(self, rows):
+        self.sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+        return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+
+def test_model_rows_from_one_partition_are_dealt_over_all_cores(spark):
+    train = spark.range(0, 400, 1, 1).selectExpr(
+        "concat('r', id % 3) AS route_id", "'s' AS stop_id", "20240318 AS start_date", "'07:00:00' AS start_time",
+        "'07:10:00' AS arrival_time", "timestamp_seconds(1710745200 + id) AS timestamp", "int(id % 9) AS stop_sequence",
+        "0 AS direction", "0 AS arr_dow", "7 AS arr_hour", "double(id % 11) AS arrival", "double(id) AS shape_dist_traveled",
+        "double(id % 5) AS shape_dist_between", "53.0 + id / 1000 AS lat", "-6.0D AS lon", "90.0D AS direction_angle",
+        "double(id % 7) AS arrival_mean", "double(id % 13) AS p_mean_vol")
+    recorder = Recorder()
+    delay_model.fit_delay_model(train, {"mean_lat": 53.0, "mean_lon": -6.0, "axes": [(1.0, 0.0), (0.0, 1.0)]}, recorder)
+    assert sum(recorder.sizes) == 400
+    assert len(recorder.sizes) == spark.sparkContext.defaultParallelism and min(recorder.sizes) > 0
