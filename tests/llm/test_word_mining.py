@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from tramline.llm import simhash
-from tramline.llm.collocations import collocations
+from tramline.llm.collocations import collocations, hash_totals, phrase_hashes
 from tramline.llm.simhash import link_fingerprints, near_fingerprints
 from tramline.llm.spelling import spelling_variants
 
@@ -171,3 +172,14 @@ def test_spelling_of_empty_tables_and_missing_keys(spark):
     assert spelling_variants(docs.limit(0)).count() == 0
     assert [tuple(r) for r in spelling_variants(docs.selectExpr("cast(null as long) doc_id", "text")).collect()] == [
         ("window", None, "window", 6, 0, None)]
+
+
+def test_phrase_hashes_depend_on_the_phrase_alone():
+    phrases = ["to be", "be to", "x", "xx", "caf\u00e9 noir", "to be", "a" * 64 + "b", "b" + "a" * 64]
+    hashes = phrase_hashes(pa.array(phrases))
+    assert len(set(hashes.tolist())) == len(set(phrases)) and hashes[0] == hashes[5]
+    assert phrase_hashes(pa.array(phrases).slice(3, 3)).tolist() == hashes[3:6].tolist()
+    assert len(phrase_hashes(pa.array([], pa.string()))) == 0
+    found, n = hash_totals(hashes)
+    assert dict(zip(found.tolist(), n.tolist())) == Counter(hashes.tolist())
+    assert [len(x) for x in hash_totals(hashes[:0])] == [0, 0]

@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +28,14 @@ LONGEST = 5
 FREQUENT = 100
 REPORTED = 2000
 FILTER_BITS = 28
-TEXT_PER_BLOCK = 1 << 21
-PHRASES_PER_BLOCK = 1 << 19
+TEXT_PER_BLOCK = 1 << 20
+PHRASES_PER_BLOCK = 1 << 18
 COUNTS_HELD = 1 << 17
 RELATION = "lang string, phrases array<string>"
 Reader = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
+BYTE_AT = np.random.default_rng(12).integers(0, 1 << 64, (64, 256), dtype=np.uint64)
 CUT = np.zeros(256, bool)
 CUT[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 IN_WORD = ~CUT
@@ -130,7 +130,21 @@ def unpacked(packed: bytes, bits: int) -> np.ndarray:
 
 
 def phrase_hashes(phrases: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, phrases.to_pylist()), np.uint64, len(phrases))
+    """A 64-bit hash of each phrase: the sum of a random number for each byte and its place."""
+    if not len(phrases):
+        return np.zeros(0, np.uint64)
+    data, ends = utf8(phrases, 0, len(phrases))
+    starts = np.append(0, ends[:-1])
+    place = np.arange(len(data)) - np.repeat(starts, ends - starts)
+    further = (2 * (place // 64) + 1).astype(np.uint64)
+    return mixed(np.add.reduceat(BYTE_AT[place % 64, data] * further, starts), 3)
+
+
+def hash_totals(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes and how often each occurs; sorting them is faster than looking each up."""
+    hashes = np.sort(hashes)
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    return hashes[first], np.diff(first, append=len(hashes))
 
 
 class Neighbours:
@@ -138,8 +152,8 @@ class Neighbours:
 
     def __init__(self, phrases: pa.Array, offsets: np.ndarray, frequent: np.ndarray):
         coded = phrases.dictionary_encode()
-        self.phrases, self.dictionary = phrases, coded.dictionary
-        hashes = phrase_hashes(self.dictionary)
+        self.phrases = phrases
+        hashes = phrase_hashes(coded.dictionary)
         often = np.append(bits_at(frequent, hashes), False)
         self.code = coded.indices.fill_null(len(hashes)).to_numpy()
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -152,9 +166,9 @@ class Neighbours:
         """The longer phrases whose hash is suspected, as rows of the relation."""
         chosen = bits_at(suspected, self.hashes)
         at, row = self.at[chosen], self.row[chosen]
-        last_words = pa.array([p.rsplit(" ", 1)[-1] for p in self.dictionary.to_pylist()], pa.string())
-        longer = pc.binary_join_element_wise(
-            self.phrases.take(pa.array(at)), last_words.take(pa.array(self.code[at + 1])), " ")
+        following = self.phrases.take(pa.array(at + 1)).dictionary_encode()
+        last_words = pa.array([p.rsplit(" ", 1)[-1] for p in following.dictionary.to_pylist()], pa.string())
+        longer = pc.binary_join_element_wise(self.phrases.take(pa.array(at)), last_words.take(following.indices), " ")
         gap = (np.diff(at, prepend=at[:1]) > 1) & (np.diff(row, prepend=row[:1]) == 0)
         return pa.RecordBatch.from_arrays([langs, with_gaps(longer, row, gap, len(langs))], ["lang", "phrases"])
 
@@ -175,7 +189,7 @@ def extended(relation: DataFrame, read: Reader, often: DataFrame, frequent: int,
         often = unpacked(known.value, bits)
         for batch in read(batches):
             for _, phrases, offsets in phrase_blocks(batch):
-                found, n = np.unique(Neighbours(phrases, offsets, often).hashes, return_counts=True)
+                found, n = hash_totals(Neighbours(phrases, offsets, often).hashes)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     suspects = (relation.mapInArrow(hash_counts, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
