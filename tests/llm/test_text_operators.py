@@ -7,9 +7,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -20,11 +22,11 @@ from tramline.llm.jaccard_join import runs_for, sampled_paths, similar_documents
 from tramline.llm.language_id import identify_languages, learn_languages
 from tramline.llm.line_dedup import dedup_lines
 from tramline.llm.mixing import drifting_weights, fixed_weights, mix_sources, training_order
-from tramline.llm.quality_classifier import score_quality, train_quality_model
+from tramline.llm.quality_classifier import BLOCK_BYTES, features, score_quality, train_quality_model
 from tramline.llm.quality_rules import apply_rules
 from tramline.llm.queries import judge_documents
 from tramline.llm.substring_dedup import cut_repeats
-from tramline.llm.text import mixed
+from tramline.llm.text import mixed, text_blocks
 from tramline.llm.topk_search import nearest
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_dropped string"
@@ -236,3 +238,14 @@ def test_classifier_finds_held_out_junk(spark):
     assert np.mean(right) > 0.97 and scores[900] == 0
     assert train_quality_model(docs, labels.limit(0)) is None
     assert score_quality(docs, None).where("quality_score = 1").count() == 400
+
+
+def test_quality_features_of_many_texts_take_little_memory():
+    texts, same = pa.array(["Some words, 12 of them. " * 80] * 2000), pa.array(["x"] * 2000)
+    tracemalloc.start()
+    try:
+        for first, last in text_blocks(texts, BLOCK_BYTES):
+            features(texts, same, same, first, last)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()

@@ -28,7 +28,7 @@ CONTENT_BITS, METADATA_BITS = 18, 10
 ROUNDS = 3
 CONFIDENT = 0.95
 TAUGHT_SHARE = 0.1
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 _KIND = np.array([0 if b <= 32 else 1 if chr(b).isalpha() or b >= 128 else 2 if 48 <= b <= 57 else 3
                   for b in range(256)], np.uint8)
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.int64)
