@@ -102,6 +102,28 @@ def test_schedule_profile_distances_and_bearing(spark):
     assert abs(prof[1].direction_angle - 45.0) < 1e-9
 
 
+def test_profile_deals_stop_times_anew_only_by_stop_and_by_trip(spark, capsys):
+    days = ", ".join(f"true AS {d}" for d in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"))
+    one = spark.range(3)
+    tables = [one.selectExpr(*columns.split(", ")) for columns in (
+        "string(id % 1) AS feed_path, string(id % 2) AS trip_id, int(id) AS stop_sequence, string(id) AS stop_id, int(id) AS arrival_secs, "
+        "0 AS departure_secs, double(id) AS shape_dist_traveled",
+        "string(id % 1) AS feed_path, string(id) AS trip_id, string(id) AS route_id, string(id) AS service_id, '1' AS direction_id",
+        "string(id % 1) AS feed_path, string(id) AS stop_id, 53.0D AS stop_lat, -6.0D AS stop_lon",
+        "string(id % 1) AS feed_path, string(id) AS route_id", f"string(id % 1) AS feed_path, string(id) AS service_id, {days}")]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        history.schedule_profile(*tables).explain("formatted")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert len([part for part in exchanges if "arrival_secs" in part]) == 2
+
+
 def test_slice_and_combine(spark):
     from tramline.operators.feeds import combine_batches
     a = spark.createDataFrame([("1.y.r.1.I", "20240301", 5)], "trip_id string, start_date string, arrival int")
