@@ -203,3 +203,12 @@ def test_honor_added_and_cross_midnight(spark, tt):
     late = board.departure_board(tt["stop_times"], tt["trips"], tt["routes"], active, "2024-03-12 23:55:00",
                                  cross_midnight=True)
     assert {r.trip_id for r in late.collect()} == {"t3"}
+
+
+def test_stop_times_are_dealt_once_by_trip(spark):
+    raw = bundle(spark)
+    stops = F.broadcast(timetable.typed_stops(timetable.classify_stops(raw["stops"])).localCheckpoint())
+    trips = F.broadcast(timetable.typed_trips(timetable.classify_trips(raw["trips"], raw["routes"])).localCheckpoint())
+    typed = timetable.classify_stop_times(raw["stop_times"], trips, stops)
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
