@@ -8,6 +8,7 @@ from tramline.operators import history
 from tramline.operators.ranking import global_positions
 from tramline.ml.metrics import regression_metrics
 from tramline.ml.splits import sample_and_split
+from tramline.plans.delays import Delays
 
 
 def test_arrival_rolls_over_midnight(spark):
@@ -154,3 +155,9 @@ def test_trip_stop_means_join_back(spark):
     assert got == {("t", 0): (1.5, 2), ("u", 1): (-1.0, 1)}
     joined = history.with_trip_stop_means(cal, means).collect()
     assert len(joined) == 4 and {r.arrival_mean for r in joined} == {1.5, -1.0}
+
+
+def test_profile_is_written_as_its_trips_were_dealt(spark, tmp_path, monkeypatch):
+    delays = Delays.of(spark, str(tmp_path))
+    monkeypatch.setattr(delays.ws, "staged", lambda name, build, **how: how)
+    assert delays.profile() == {}
