@@ -16,7 +16,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tramline.llm.bpe import BpeColumns, parse_ranks
+from tramline.llm.bpe import BpeColumns, Transducer, parse_ranks
 from tramline.llm.chat_format import conversation_digests, format_conversations, parsed_turns
 from tramline.llm.jaccard_join import runs_for, sampled_paths, similar_documents
 from tramline.llm.language_id import identify_languages, learn_languages
@@ -63,6 +63,25 @@ def test_bpe_equals_the_library_and_round_trips(spark, documents):
         assert row.back == (row.text or "")
 
 
+def test_bpe_looks_up_an_ending_once_for_all_texts_that_end_so():
+    class Counted(dict):
+        lookups = 0
+
+        def __contains__(self, part):
+            self.lookups += 1
+            return super().__contains__(part)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = parse_ranks(f.read())
+    transducer = Transducer(ranks)
+    transducer.ranks = counted = Counted(ranks)
+    rnd = random.Random(5)
+    words = [("".join(rnd.choices(["th", "an", "er", "ing", "ou", "ti", "on"], k=5))).encode() for _ in range(3000)]
+    for word in words:
+        assert transducer.encode(word) == [ranks[part] for part in transducer.merged(word)]
+    assert 0 < counted.lookups < len(words)
+
+
 def test_mix_meets_targets_and_follows_schedules(spark):
     rows = [(i, "abc"[i % 3] if i % 7 else None, 1 + i % 50) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")

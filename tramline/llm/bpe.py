@@ -31,9 +31,9 @@ SPLIT_PATTERN = (
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 STATES_KEPT = 200_000
 BORDERS_KEPT = 400_000
+STEPS_KEPT = 200_000
 PIECES_KEPT = 500_000
 DECODE_IDS = 65_536
-NOTHING = None, False
 BYTES = [bytes([value]) for value in range(256)]
 
 
@@ -42,14 +42,39 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(entry): int(rank) for entry, rank in map(bytes.split, content.splitlines()) if entry}
 
 
+class Ending(dict):
+    """What the bytes read may end with of an unfinished entry, longest first and the empty part last.
+
+    It leads from each next byte to the ``Ending`` after it, the places whose
+    parts become entries, with their ranks, and the places that go on.  Filled in
+    on first use and shared by all states that end so.
+    """
+
+    __slots__ = ("parts", "transducer")
+
+    def __init__(self, parts: tuple[bytes, ...], transducer: Transducer):
+        self.parts, self.transducer = parts, transducer
+
+    def __missing__(self, byte: int) -> tuple[Ending, list[tuple[int, int]], list[int]]:
+        self[byte] = step = self.transducer.lengthen(self.parts, BYTES[byte])
+        return step
+
+
 class State(dict):
-    """Transitions by byte, filled in on first use.
+    """The states that follow, by byte, filled in on first use.
 
-    ``places`` lists, longest first, where an entry may still begin: the bytes
-    read since then, the entry before it and the ids not emitted yet.
+    ``before`` names, for each part of ``ending``, the entry before it (-1: none).
+    The last part is empty, so its entry is the one that ends the bytes read.
     """
 
-    __slots__ = ("places",)
+    __slots__ = ("before", "ending", "transducer")
+
+    def __init__(self, ending: Ending, before: tuple[int, ...], transducer: Transducer):
+        self.ending, self.before, self.transducer = ending, before, transducer
+
+    def __missing__(self, byte: int) -> State:
+        self[byte] = after = self.transducer.follow(self, byte)
+        return after
 
 
 class Transducer:
@@ -57,18 +82,19 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        beginnings = {entry[:n] for entry in ranks for n in range(1, len(entry))}
-        # of all bytes that are an entry or begin one: the entry's rank, and whether a longer entry begins so
-        self.known = {part: (ranks.get(part), part in beginnings) for part in beginnings | ranks.keys()}
+        self.entries = {rank: entry for entry, rank in ranks.items()}
+        self.lengths = {rank: len(entry) for entry, rank in ranks.items()}
+        self.beginnings = {entry[:n] for entry in ranks for n in range(1, len(entry))}
         self.edges: dict[int, dict[bytes, list[tuple[bytes, int]]]] = {0: {}, -1: {}}
         self.forget()
 
     def forget(self) -> None:
         """Drop all states but the first, and what is known of borders; they are worked out again on demand."""
         self.states: dict[tuple, State] = {}
-        self.borders: dict[tuple[bytes, int], bool] = {}
-        self.start = State()
-        self.start.places = ((b"", b"", ()),)
+        self.borders: dict[int, bool] = {}
+        self.endings: dict[bytes, Ending] = {}
+        self.steps = 0
+        self.start = State(Ending((b"",), self), (-1,), self)
 
     def merged(self, text: bytes, below: int | None = None) -> list[bytes]:
         """``text`` merged from single bytes, lowest rank first, by ranks under ``below``."""
@@ -115,58 +141,57 @@ class Transducer:
                     return False
         return True
 
-    def fits(self, before: bytes, entry: bytes, rank: int) -> bool:
-        """Whether ``entry`` stays next to the entry ``before`` it."""
-        known = self.borders.get((before, rank))
-        if known is None:
-            known = self.borders[before, rank] = self.stays(before, entry)
-        return known
-
-    def ending(self, places: tuple, byte: bytes) -> tuple[int, ...]:
-        """All ids not emitted before, if the piece ends with ``byte``."""
-        for since, before, pending in places:
-            entry = since + byte
-            rank = self.known.get(entry, NOTHING)[0]
-            if rank is not None and self.fits(before, entry, rank):
-                return *pending, rank
-        raise ValueError(f"no entry for byte {byte!r}")
-
-    def follow(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after one more byte, and the ids that are certain by then."""
-        last, entry, ids, going = BYTES[byte], None, (), []
-        for since, before, pending in state.places:
-            since += last
-            rank, longer = self.known.get(since, NOTHING)
-            if longer:
-                going.append((since, before, pending))
-            if entry is None and rank is not None and self.fits(before, since, rank):
-                entry, ids = since, (*pending, rank)
-        if entry is None:
-            raise ValueError(f"no entry for byte {last!r}")
-        shared = len(ids)
-        for _, _, pending in going:
-            while shared and pending[:shared] != ids[:shared]:
-                shared -= 1
-        if shared:
-            going = [(since, before, pending[shared:]) for since, before, pending in going]
-        key = (*going, (b"", entry, ids[shared:]))
+    def last_entry(self, before: tuple[int, ...], entries: list[tuple[int, int]]) -> int:
+        """The longest of ``entries`` (place and rank) that stays next to the entry before its place."""
+        for place, rank in entries:
+            border = before[place] << 32 | rank
+            stays = self.borders.get(border)
+            if stays is None:
+                stays = self.borders[border] = self.stays(self.entries.get(before[place], b""), self.entries[rank])
+            if stays:
+                return rank
+        raise ValueError("the vocabulary has no entry for a byte")
+
+    def lengthen(self, parts: tuple[bytes, ...], byte: bytes) -> tuple[Ending, list[tuple[int, int]], list[int]]:
+        """One step of an ``Ending``."""
+        longer = [part + byte for part in parts]
+        entries = [(place, self.ranks[part]) for place, part in enumerate(longer) if part in self.ranks]
+        going = [place for place, part in enumerate(longer) if part in self.beginnings]
+        self.steps += 1
+        # shorter parts are ends of the longest, which therefore stands for all of them
+        parts = *[longer[place] for place in going], b""
+        after = self.endings.get(parts[0])
+        if after is None:
+            after = self.endings[parts[0]] = Ending(parts, self)
+        return after, entries, going
+
+    def follow(self, state: State, byte: int) -> State:
+        """The state after one more byte."""
+        before = state.before
+        ending, entries, going = state.ending[byte]
+        before = *[before[place] for place in going], self.last_entry(before, entries)
+        key = ending.parts[0], before
         after = self.states.get(key)
         if after is None:
-            after = self.states[key] = State()
-            after.places = key
-        state[byte] = step = after, ids[:shared]
-        return step
+            after = self.states[key] = State(ending, before, self)
+        return after
 
     def encode(self, piece: bytes) -> list[int]:
-        """The ids of a piece of at least one byte."""
-        if len(self.states) > STATES_KEPT or len(self.borders) > BORDERS_KEPT:
+        """The ids of a piece of at least one byte.
+
+        The entry that ends the piece tells where the one before it ends, and so on.
+        """
+        if len(self.states) > STATES_KEPT or len(self.borders) > BORDERS_KEPT or self.steps > STEPS_KEPT:
             self.forget()
-        state, ids = self.start, []
-        for byte in piece[:-1]:
-            state, emitted = state.get(byte) or self.follow(state, byte)
-            if emitted:
-                ids += emitted
-        ids += self.ending(state.places, piece[-1:])
+        state = self.start
+        passed = [state := state[byte] for byte in piece[:-1]]
+        rank = self.last_entry(state.before, state.ending[piece[-1]][1])
+        ids, end = [rank], len(piece) - self.lengths[rank]
+        while end:
+            rank = passed[end - 1].before[-1]
+            ids.append(rank)
+            end -= self.lengths[rank]
+        ids.reverse()
         return ids
 
 
@@ -190,7 +215,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
-        self.entries = {rank: entry for entry, rank in ranks.items()}
+        self.entries = self.transducer.entries
         self.pieces = Pieces(self.transducer)
 
     def encode(self, text: str) -> np.ndarray:
