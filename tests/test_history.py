@@ -125,6 +125,29 @@ def test_profile_deals_stop_times_anew_only_by_stop_and_by_trip(spark, capsys):
     assert len([part for part in exchanges if "arrival_secs" in part]) == 2
 
 
+def test_observations_are_grouped_where_reports_met_their_stops(spark, capsys):
+    updates = spark.range(3).selectExpr(
+        "'1.2.60-1-b12-1.3.I' AS trip_id", "'r' AS route_id", "'20240318' AS start_date", "'08:00:00' AS start_time", "int(id) AS stop_sequence",
+        "int(id) AS departure", "int(id) AS arrival", "'s' AS stop_id", "timestamp'2024-03-18 08:00:00' AS timestamp")
+    profile = spark.range(6).selectExpr(
+        "string(id) AS trip_id", "'r' AS route_id", "'s' AS stop_id", "id % 3 AS stop_sequence", "bigint(1) AS direction",
+        "'08:00:00' AS start_time", "'08:10:00' AS arrival_time", "'08:10:00' AS departure_time", "0.0D AS shape_dist_traveled",
+        "0.0D AS shape_dist_between", "53.0D AS lat", "-6.0D AS lon", "0.0D AS direction_angle",
+        "array_repeat(true, 7) AS service_days")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = history.delay_observations(updates, profile)
+        found.explain()
+        assert sorted((r.trip_id, r.stop_sequence) for r in found.collect()) == [("0", 0), ("1", 1), ("2", 2)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_slice_and_combine(spark):
     from tramline.operators.feeds import combine_batches
     a = spark.createDataFrame([("1.y.r.1.I", "20240301", 5)], "trip_id string, start_date string, arrival int")
