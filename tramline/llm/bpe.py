@@ -4,11 +4,12 @@ Applying merges in rank order is a left-to-right relation: for every prefix of
 a piece exactly one vocabulary entry can end its encoding, namely the one that
 stays next to the entry before it when both are merged from scratch.  A state
 therefore only holds the places where a longer entry may still begin, each
-with the ids that would precede it.  Ids on which all of these agree are
-emitted at once, so the lookahead never exceeds the longest entry.  States and
-their transitions are worked out when a text first needs them and reused.
+with the entry before it.  Every state passed names the entry that ends there,
+and the ids of a piece are read from these, last one first, which takes one
+reference for each byte of the piece.  States and their transitions are worked
+out when a text first needs them and reused.
 
-Decoding is a stream too: ids become bytes, and an incremental UTF-8 decoder
+Decoding is a stream: ids become bytes, and an incremental UTF-8 decoder
 holds back the bytes of a character that is not complete yet.
 """
 
